@@ -1,6 +1,7 @@
 """Equi-joins that hold up when one key has a large share of the rows.
 
-No side is broadcast by hint. Spark broadcasts a side whose size allows it and shuffles otherwise.
+Spark broadcasts a side whose size allows it and shuffles otherwise. Only ``sized_join`` gives a
+broadcast hint, and only for a side that the caller has measured.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from starmart.operators.filters import drop_nulls
 from starmart.operators.skew import HotKeys, find_hot_keys
 
+BROADCAST_BYTES = 32 * 2**20
+
 
 def skew_join(
     left: DataFrame,
@@ -36,6 +39,15 @@ def skew_join(
     return left.join(partners, same_key, how).drop(*twins.values())
 
 
+def sized_join(
+    left: DataFrame, right: DataFrame, key: str, right_bytes: int, how: str = "inner"
+) -> DataFrame:
+    """Broadcast ``right`` if its measured size is within ``BROADCAST_BYTES``, or else shuffle."""
+    if right_bytes <= BROADCAST_BYTES:
+        return left.join(F.broadcast(right), key, how)
+    return skew_join(left, right, key, how)
+
+
 def left_join(
     left: DataFrame, right: DataFrame, key: str, hot_on_right: HotKeys | None = None
 ) -> DataFrame:
