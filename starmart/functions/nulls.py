@@ -1,16 +1,16 @@
 """Expressions about missing values."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmart.functions.sql_text import identifier
+
 
 def any_null(columns: Iterable[str]) -> Column:
     """True where at least one of the columns is null."""
-    return reduce(or_, map(F.isnull, columns))
+    return F.expr(" OR ".join(f"{identifier(name)} IS NULL" for name in columns))
 
 
 def null_column_names(columns: Iterable[str]) -> Column:

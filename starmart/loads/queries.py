@@ -5,7 +5,6 @@ the jobs in the sibling modules, or use the command line.
 """
 
 from datetime import date
-from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +16,14 @@ from starmart.loads.orders import OrderStates
 from starmart.operators.columns import constant_table
 from starmart.operators.groups import row_counts
 from starmart.operators.joins import semi_join
-from starmart.plans.grains import Sales
 from starmart.plans.star import build_tables
 from starmart.quality.integrity import screen
-from starmart.reports.sales import ALL_METRICS, sales_by
+from starmart.reports.sales import warehouse_sales_by
 from starmart.schemas import BOOLEAN, DIMENSIONS, FATO_PAYMENTS, INTEGER, LONG, POSITION, TABLES, TEXT
 from starmart.sources.csv_records import Delivery
 from starmart.sources.exports import read_csv_file_table, read_export, read_exports
-from starmart.storage import files
-from starmart.storage.database import Database
-from starmart.storage.scratch import is_local, new_output_folder
+from starmart.storage.derby import Derby, connect
+from starmart.storage.scratch import new_output_folder
 from starmart.storage.warehouse import KeysAlreadyStored, Warehouse
 
 # The first day of the second period in the incremental sales load.
@@ -37,14 +34,6 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_output_folder(spark, "warehouse"), f"shop_{uuid4().hex[:12]}")
 
 
-def _new_embedded_database(spark: SparkSession) -> str:
-    """The URL of a new Derby database, which ships with Spark and only this process can open."""
-    folder = urlparse(files.qualified(spark, new_output_folder(spark, "database")))
-    if not is_local(spark) or folder.scheme != "file":
-        raise ValueError("executors cannot reach an embedded database; pass a JDBC url")
-    return f"jdbc:derby:{folder.path};create=true"
-
-
 def _two_deliveries(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """An export cut halfway between its lowest and its highest position."""
     lowest, highest = export.agg(F.min(POSITION), F.max(POSITION)).first()
@@ -76,7 +65,10 @@ def warehouse_database_load(
 
     Without a ``url`` the database is an embedded one, which works in local mode only.
     """
-    database = Database(spark, url or _new_embedded_database(spark), properties)
+    if url:
+        database = connect(spark, url, properties)
+    else:
+        database = Derby.embedded(spark, new_output_folder(spark, "database"))
     full.load_database(read_exports(spark, data_dir), database)
     return database.read("fato_sales")
 
@@ -116,9 +108,7 @@ def warehouse_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     full.load_with_quarantine(read_exports(spark, data_dir), warehouse)
     stored = {name: spark.table(f"{warehouse.database}.{name}") for name in TABLES}
-    star = Sales.from_tables(stored).with_dimensions(stored)
-    metrics = [metric for metric in ALL_METRICS if metric != "units"]
-    return sales_by(star, ["customer_state", "purchase_month"], metrics)
+    return warehouse_sales_by(stored, ["customer_state", "purchase_month"]).drop("units")
 
 
 def dim_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:

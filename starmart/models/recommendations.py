@@ -22,7 +22,7 @@ _PERSON = "customer_unique_id"
 _CATEGORY = "product_category_name"
 
 # A person's taste is pulled towards the shop's, as if by this many more purchases.
-_PRIOR_PURCHASES = 6.0
+PRIOR_PURCHASES = 6.0
 # A heavy buyer's shelf places are listed in pages of this size, which spread over tasks.
 _PAGE = 10_000
 
@@ -59,7 +59,7 @@ def recommend(purchases: DataFrame, length: int = 5) -> DataFrame:
     shelves = shelves.where(F.col("place") <= F.col("deepest"))
 
     own_taste = F.when(F.isnull("shelf"), 0).otherwise(F.col("bought") / F.col("shelf_purchases"))
-    score = F.col("buyers") * (own_taste + _PRIOR_PURCHASES / all_purchases)
+    score = F.col("buyers") * (own_taste + PRIOR_PURCHASES / all_purchases)
     read = skew_join(_places_to_read(interests, length), shelves, ["shelf", "place"], match_nulls=True)
     offers = read.select(_PERSON, "product_id", score.alias("score"))
 

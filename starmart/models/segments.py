@@ -17,6 +17,8 @@ _MEASURES = ("recency_days", "orders", "product_revenue")
 _CELL_WIDTH = 0.05
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _STARTS = 3
+# A measure with no more spread than this is the same for everyone, up to rounding.
+_CONSTANT = 1e-12
 
 
 def segment_customers(measures: DataFrame, segments: int = 5) -> DataFrame:
@@ -26,11 +28,11 @@ def segment_customers(measures: DataFrame, segments: int = 5) -> DataFrame:
     """
     logs = measures.select(*(log_size(name).alias(name) for name in _MEASURES))
     spreads = logs.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _MEASURES)).first()
-    if spreads[0][0] is None:
+    if all((deviation or 0) <= _CONSTANT for _, deviation in spreads):
         return measures.withColumn("segment", F.lit(0))
 
     axes = {
-        f"z_{name}": (log_size(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        f"z_{name}": (log_size(name) - mean) / deviation if deviation > _CONSTANT else F.lit(0.0)
         for name, (mean, deviation) in zip(_MEASURES, spreads)
     }
     points = measures.withColumns(axes)

@@ -4,12 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from starmart.functions.keys import key_digest
+from starmart.functions.keys import key_digest, key_parts
+from starmart.functions.sql_text import identifier, string_literal
 from starmart.schemas import struct_of
 
 # The shop's natural ids are this many hex digits long.
@@ -55,7 +56,17 @@ def hex_id(df: DataFrame, out: str, keys: Sequence[str]) -> DataFrame:
 
     The id is derived rather than drawn at random, so a retried task gives a row the same id.
     """
-    return truncate_string(df.withColumn(out, key_digest(keys)), out, ID_LENGTH)
+    return truncate_string(df.withColumn(out, key_digest(key_parts(keys))), out, ID_LENGTH)
+
+
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    After ``withColumns``, Spark would paste their expressions into every later filter on them. It
+    cannot do that through a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return df.select("*", F.inline(F.array(values)))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,7 +76,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """``stack``, with each frame's name in a new first column."""
-    return stack(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
+    return stack(
+        df.selectExpr(f"{string_literal(name)} AS {identifier(label)}", "*")
+        for name, df in frames.items()
+    )
 
 
 def constant_table(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, VarcharType
 
 from starmart.functions.nulls import any_null
+from starmart.operators.filters import drop_nulls
 from starmart.schemas import Table
 
 
@@ -24,33 +25,35 @@ def check_primary_key(
     return rows.groupBy(*keys).agg(_row_count()).where((F.col("row_count") > 1) | any_null(keys))
 
 
-def check_foreign_key(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The non-null values of a column that the parent's column of that name lacks, with counts."""
-    used = child.where(F.isnotnull(column)).groupBy(column).agg(_row_count())
-    return used.join(parent.select(column).distinct(), column, "left_anti")
+def check_foreign_key(
+    child: DataFrame, keys: Sequence[str], parent: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
+    """The non-null keys that the parent lacks, with their rows counted ``per`` further columns."""
+    used = drop_nulls(child, keys).groupBy(*per, *keys).agg(_row_count())
+    return used.join(parent.select(*keys).distinct(), list(keys), "left_anti").select(*used.columns)
 
 
-def limit_breaches(table: Table) -> dict[str, Column]:
-    """For each column with a declared limit, the condition that a value exceeds it."""
+def limit_breaches(table: Table) -> dict[str, str]:
+    """For each column with a declared limit, the SQL condition that a value exceeds it."""
     breaches = {}
     for name, kind in table.columns.items():
         if isinstance(kind, VarcharType):
-            breaches[name] = F.expr(f"char_length(string({name})) > {kind.length}")
+            # Bytes are counted for free, and characters then only in the few long values.
+            units = (f"{unit}_length(string({name})) > {kind.length}" for unit in ("octet", "char"))
+            breaches[name] = " AND ".join(units)
         elif isinstance(kind, DecimalType):
-            breaches[name] = F.expr(f"abs({name}) >= {10 ** (kind.precision - kind.scale)}")
+            breaches[name] = f"abs({name}) >= {10 ** (kind.precision - kind.scale)}"
     return breaches
 
 
 def check_limits(df: DataFrame, table: Table) -> DataFrame:
     """The values that are too long or too large for their declared type, as text, with counts."""
     breaches = limit_breaches(table)
-    offending = df.select(
-        *(F.when(over, F.col(name).cast("string")).alias(name) for name, over in breaches.items())
-    )
     return (
-        offending.dropna(how="all")
+        df.where(" OR ".join(breaches.values()))
+        .selectExpr(*(f"if({over}, string({name}), null) {name}" for name, over in breaches.items()))
         .unpivot([], list(breaches), "column_name", "bad_value")
-        .where(F.isnotnull("bad_value"))
+        .where("bad_value IS NOT NULL")
         .groupBy("column_name", "bad_value")
         .agg(_row_count())
     )
@@ -64,11 +67,11 @@ def conform_schema(df: DataFrame, table: Table) -> DataFrame:
     """
     breaches = limit_breaches(table)
 
-    def stored(name: str) -> Column:
-        value = F.col(name).cast(table.stored_types[name])
+    def stored(name: str) -> str:
+        value = f"CAST({name} AS {table.stored_types[name].simpleString()})"
         if name in breaches:
-            error = F.raise_error(f"{table.name}.{name}: a value exceeds the declared type")
-            value = F.when(breaches[name], error).otherwise(value)
-        return value.alias(name)
+            error = f"raise_error('{table.name}.{name}: a value exceeds the declared type')"
+            value = f"if({breaches[name]}, {error}, {value})"
+        return f"{value} AS {name}"
 
-    return df.select(*map(stored, table.columns))
+    return df.selectExpr(*map(stored, table.columns))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.nulls import any_null
+from starmart.functions.sql_text import identifier
 from starmart.operators.columns import stack_labelled
 from starmart.operators.filters import drop_nulls
 from starmart.operators.joins import skew_join
@@ -22,26 +23,27 @@ def distinct_rows(df: DataFrame, order: str = POSITION) -> DataFrame:
     return df.groupBy(*values).agg(F.min(order).alias(order))
 
 
-def _one_row_per_key(df: DataFrame, keys: Sequence[str], order: str, pick) -> DataFrame:
+def _one_row_per_key(df: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
     # One aggregate per column, rather than one over a struct, lets Spark prune unused columns.
-    picked = [pick(name, order).alias(name) for name in df.columns if name not in keys]
+    values = (identifier(name) for name in df.columns if name not in keys)
+    picked = (F.expr(f"{pick}({value}, {identifier(order)}) AS {value}") for value in values)
     return df.groupBy(*keys).agg(*picked)
 
 
 def dedupe_first(df: DataFrame, keys: Sequence[str], order: str = POSITION) -> DataFrame:
     """The whole row with the lowest ``order`` for each key. ``order`` must be unique in a key."""
-    return _one_row_per_key(df, keys, order, F.min_by)
+    return _one_row_per_key(df, keys, order, "min_by")
 
 
 def dedupe_last(df: DataFrame, keys: Sequence[str], order: str = POSITION) -> DataFrame:
     """The whole row with the highest ``order`` for each key. ``order`` must be unique in a key."""
-    return _one_row_per_key(df, keys, order, F.max_by)
+    return _one_row_per_key(df, keys, order, "max_by")
 
 
 def _totals(sums: Mapping[str, str], counts: Mapping[str, str]) -> dict[str, Column]:
     return {
-        **{out: F.coalesce(F.sum(name), F.lit(0)) for out, name in sums.items()},
-        **{out: F.count(name).cast("int") for out, name in counts.items()},
+        **{out: F.expr(f"coalesce(sum({identifier(name)}), 0)") for out, name in sums.items()},
+        **{out: F.expr(f"int(count({identifier(name)}))") for out, name in counts.items()},
     }
 
 

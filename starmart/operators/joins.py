@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.sql_text import identifier
 from starmart.operators.filters import drop_nulls
 from starmart.operators.skew import HotKeys, find_hot_keys
 
@@ -35,8 +36,8 @@ def skew_join(
     keys = [on] if isinstance(on, str) else on
     twins = {key: f"_right_{key}" for key in keys}
     partners = (right if match_nulls else drop_nulls(right, keys)).withColumnsRenamed(twins)
-    same_key = [F.equal_null(key, twin) for key, twin in twins.items()]
-    return left.join(partners, same_key, how).drop(*twins.values())
+    same_key = " AND ".join(f"{identifier(a)} <=> {identifier(b)}" for a, b in twins.items())
+    return left.join(partners, F.expr(same_key), how).drop(*twins.values())
 
 
 def sized_join(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.sql_text import identifier
 from starmart.operators.columns import stack
 
 # Session setting: a key with about this many rows, or more, is spread over several tasks.
@@ -41,7 +42,7 @@ def find_hot_keys(*probes: tuple[DataFrame, str]) -> list[HotKeys]:
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(_SIGHTINGS, hot_rows)
     keys = stack(
-        df.select(F.lit(number).alias("probe"), F.col(key).cast("string").alias("value"))
+        df.selectExpr(f"{number} AS probe", f"string({identifier(key)}) AS value")
         for number, (df, key) in enumerate(probes)
     )
     found = (

@@ -9,18 +9,18 @@ without ever multiplying out the facts; both ways give the same answers.
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import or_zero
 from starmart.functions.dates import day_of, month_of
 from starmart.operators.filters import drop_nulls
-from starmart.operators.groups import dedupe_first, group_totals
+from starmart.operators.groups import dedupe_first
 from starmart.operators.joins import semi_join, skew_join, star_join
 from starmart.plans.dimensions import purchase_times
 from starmart.plans.facts import order_lines, payments_by_type
 from starmart.plans.star import dimension_tables
-from starmart.schemas import INTEGER, LOW_SCORE
+from starmart.schemas import INTEGER, LOW_SCORE, POSITION
 from starmart.sources.exports import Exports
 
 _PERSON = ["customer_id", "customer_unique_id"]
@@ -35,40 +35,33 @@ class Sales:
 
     The parts may hold further rows that find no partner; inner joins leave those out.
 
-    orders: one row per order, with ``customer_id``, ``paid_value``, ``score_sum`` and ``reviews``.
-    persons: one row per customer record and the person behind it.
+    orders: one row per order, with ``customer_id``, ``paid_value``, and the sum and the number of
+        both its review scores and its installment counts.
+    persons: each customer record with the person behind it, possibly more than once.
     lines: one row per order and product, with its unit count and totals.
-    payments: one row per order and payment type, with its amount and installments.
     """
 
     orders: DataFrame
     persons: DataFrame
     lines: DataFrame
-    payments: DataFrame
 
     @classmethod
     def from_exports(cls, exports: Exports) -> "Sales":
         """The parts of the sales fact that these exports would build."""
-        first_rows = dedupe_first(exports.orders, ["order_id"]).select("order_id", "customer_id")
-        paid = group_totals(exports.payments, ["order_id"], sums={"paid_value": "payment_value"})
-        orders = (
-            first_rows.join(order_scores(exports.reviews), "order_id")
-            .join(paid, "order_id", "left")
-            .withColumn("paid_value", or_zero("paid_value"))
-        )
-        lines = drop_nulls(order_lines(exports.order_items)).select(*_LINE)
-        lines = semi_join(lines, categorised_products(exports), "product_id")
-        return cls(orders, known_persons(exports), lines, _complete_payments(exports))
+        sales = _sales_of_any_product(exports)
+        lines = semi_join(sales.lines, categorised_products(exports), "product_id")
+        return replace(sales, lines=lines)
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> "Sales":
         """The parts of built or stored warehouse tables."""
         fact = tables["fato_sales"].withColumn("review_score", F.col("review_score").cast(INTEGER))
+        installments = payments_from_tables(tables).groupBy("order_id").agg(*_installment_totals())
+        orders = order_scores(fact, "customer_id", "paid_value")
         return cls(
-            order_scores(fact, "customer_id", "paid_value"),
+            orders.join(installments, "order_id", "left"),
             fact.select(*_PERSON).distinct(),
             fact.select(*_LINE).distinct(),
-            payments_from_tables(tables),
         )
 
     def with_dimensions(self, tables: Mapping[str, DataFrame]) -> "Sales":
@@ -92,14 +85,41 @@ class Sales:
             lines=star_join(self.lines, {"product_id": tables["dim_products"]}),
         )
 
-    def with_order_columns(self, per_order: DataFrame) -> "Sales":
-        """These sales with the columns of a table that has at most one row per ``order_id``."""
-        return replace(self, orders=self.orders.join(per_order, "order_id", "left"))
+
+def _installment_totals() -> list[Column]:
+    """Aggregates over rows that hold each of an order's payment types once."""
+    return [
+        F.sum("payment_installments").alias("payment_installments"),
+        F.count("payment_installments").alias("payment_types"),
+    ]
+
+
+def _sales_of_any_product(exports: Exports) -> Sales:
+    """The parts of the sales fact, before asking whether the products are known."""
+    first_installments = F.min_by("payment_installments", POSITION)
+    paid = (
+        exports.payments.groupBy("order_id", "payment_type")
+        .agg(
+            F.sum("payment_value").alias("paid_value"),
+            F.when(F.isnotnull("payment_type"), first_installments).alias("payment_installments"),
+        )
+        .groupBy("order_id")
+        .agg(F.sum("paid_value").alias("paid_value"), *_installment_totals())
+    )
+    orders = (
+        dedupe_first(exports.orders.select(POSITION, "order_id", "customer_id"), ["order_id"])
+        .drop(POSITION)
+        .join(order_scores(exports.reviews), "order_id")
+        .join(paid, "order_id", "left")
+        .withColumn("paid_value", or_zero("paid_value"))
+    )
+    lines = drop_nulls(order_lines(exports.order_items)).select(*_LINE)
+    return Sales(orders, known_persons(exports), lines)
 
 
 def star_sales(exports: Exports) -> Sales:
     """The sales of these exports that all three dimensions know, with their attributes."""
-    return Sales.from_exports(exports).with_dimensions(dimension_tables(exports))
+    return _sales_of_any_product(exports).with_dimensions(dimension_tables(exports))
 
 
 def order_scores(reviews: DataFrame, *per_order: str) -> DataFrame:
@@ -113,8 +133,8 @@ def order_scores(reviews: DataFrame, *per_order: str) -> DataFrame:
 
 
 def known_persons(exports: Exports) -> DataFrame:
-    """The distinct pairs of a customer record and a person."""
-    return drop_nulls(exports.customers.select(*_PERSON)).distinct()
+    """The customer record and the person of each customer row that names both."""
+    return drop_nulls(exports.customers.select(*_PERSON))
 
 
 def categorised_products(exports: Exports) -> DataFrame:
@@ -122,17 +142,14 @@ def categorised_products(exports: Exports) -> DataFrame:
     return drop_nulls(exports.products, ["product_category_name"])
 
 
-def _complete_payments(exports: Exports) -> DataFrame:
-    return drop_nulls(payments_by_type(exports.payments).select(*_PAYMENT))
-
-
 def payments_from_exports(exports: Exports) -> DataFrame:
     """The payment fact that these exports would build, once per order and payment type."""
     with_person = semi_join(exports.orders, known_persons(exports), "customer_id")
     with_product = semi_join(exports.order_items, categorised_products(exports), "product_id")
     known_orders = [rows.select("order_id").distinct() for rows in (with_person, with_product)]
     complete_orders = known_orders[0].join(known_orders[1], "order_id")
-    return skew_join(_complete_payments(exports), complete_orders, "order_id")
+    payments = drop_nulls(payments_by_type(exports.payments).select(*_PAYMENT))
+    return skew_join(payments, complete_orders, "order_id")
 
 
 def payments_from_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import key_text
+from starmart.functions.keys import key_parts, key_text
 from starmart.operators.columns import constant_table, stack, stack_labelled
 from starmart.operators.filters import drop_nulls
 from starmart.schemas import EXPORT_COLUMNS, INTEGER, MONEY, POSITION, TEXT, TIME
@@ -87,8 +87,8 @@ def _repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
         F.sum("copies").alias("row_count"),
         F.count("*").alias("versions"),
     )
-    repeated = per_key.where(F.col("row_count") > 1)
-    return repeated.select(key_text(key).alias("key_value"), "first_pos", "row_count", "versions")
+    key_value = key_text(key_parts(key)).alias("key_value")
+    return per_key.where("row_count > 1").select(key_value, "first_pos", "row_count", "versions")
 
 
 def repeated_keys(exports: Exports) -> DataFrame:

@@ -16,7 +16,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons, order records and products that a fact names and their dimension lacks."""
-    return integrity.foreign_key_violations(build_tables(read_exports(spark, data_dir)))
+    return integrity.foreign_key_violations(unnumbered_tables(read_exports(spark, data_dir)))
 
 
 def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:

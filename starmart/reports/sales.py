@@ -1,16 +1,26 @@
 """Orders, units, revenue, shipping, amount paid, score and installments from any perspective."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import money_sum, ratio
 from starmart.operators.joins import semi_join, skew_join
-from starmart.plans.grains import Sales
+from starmart.plans.grains import Sales, payments_from_tables
 
 # The perspectives that belong to an order's lines. All others belong to its buyer.
 _LINE_ATTRIBUTES = ("product_id", "product_category_name")
+PERSPECTIVES = (
+    *_LINE_ATTRIBUTES,
+    "customer_unique_id",
+    "customer_city",
+    "customer_state",
+    "purchase_month",
+    "purchase_date",
+    "purchase_hour",
+    "payment_type",
+)
 
 ITEM_METRICS = ("orders", "units", "product_revenue", "shipping_cost")
 ALL_METRICS = (*ITEM_METRICS, "paid_value", "avg_score", "avg_installments")
@@ -39,11 +49,13 @@ def orders_by(sales: Sales, by: Sequence[str]) -> DataFrame:
     of_lines = [name for name in by if name in _LINE_ATTRIBUTES]
     of_buyer = [name for name in by if name not in _LINE_ATTRIBUTES]
     buyers = sales.persons.select("customer_id", *of_buyer).distinct()
-    orders = skew_join(sales.orders, buyers, "customer_id")
     lines = sales.lines
     if "product_id" not in of_lines:
         lines = lines.groupBy("order_id", *of_lines).agg(*_line_totals())
-    return skew_join(lines, orders, "order_id")
+    if not of_lines:
+        # Both sides now have one row per order and are partitioned by it, so this join is free.
+        return skew_join(sales.orders.join(lines, "order_id"), buyers, "customer_id")
+    return skew_join(lines, skew_join(sales.orders, buyers, "customer_id"), "order_id")
 
 
 def sales_by(sales: Sales, by: Sequence[str], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
@@ -52,12 +64,6 @@ def sales_by(sales: Sales, by: Sequence[str], metrics: Sequence[str] = ALL_METRI
     An order's whole ``paid_value`` counts for every group it falls in, so across products or
     categories that column does not add up. Units, revenue and shipping do.
     """
-    installments = sales.payments.groupBy("order_id").agg(
-        F.sum("payment_installments").alias("payment_installments"),
-        F.count("*").alias("payment_types"),
-    )
-    if "avg_installments" in metrics:
-        sales = sales.with_order_columns(installments)
     return orders_by(sales, by).groupBy(*by).agg(*_metrics(metrics))
 
 
@@ -68,12 +74,24 @@ def sales_by_payment_type(sales: Sales, payments: DataFrame) -> DataFrame:
     across rows and the item sums do not.
     """
     lines = sales.lines.groupBy("order_id").agg(*_line_totals())
-    orders = semi_join(sales.orders.drop("paid_value"), sales.persons, "customer_id")
-    paid = payments.withColumns({"paid_value": F.col("value_type_payment"), "payment_types": F.lit(1)})
-    rows = skew_join(paid, orders.join(lines, "order_id"), "order_id", "left")
+    scores = sales.orders.select("order_id", "customer_id", "score_sum", "reviews")
+    orders = semi_join(scores.join(lines, "order_id"), sales.persons, "customer_id")
+    paid = payments.withColumnRenamed("value_type_payment", "paid_value")
+    paid = paid.withColumn("payment_types", F.lit(1))
+    rows = skew_join(paid, orders, "order_id", "left")
     return rows.groupBy("payment_type").agg(*_metrics(ALL_METRICS))
 
 
+def warehouse_sales_by(tables: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    """All metrics of a loaded warehouse by some ``PERSPECTIVES``; payment type stands alone."""
+    sales = Sales.from_tables(tables)
+    if "payment_type" not in by:
+        return sales_by(sales.with_dimensions(tables), by)
+    if len(by) > 1:
+        raise ValueError("payment_type cannot be combined with other perspectives")
+    return sales_by_payment_type(sales, payments_from_tables(tables))
+
+
 def sales_cube(sales: Sales) -> DataFrame:
     """Totals for every subset of state, category and month. Null stands for "all".
 
@@ -86,9 +104,7 @@ def sales_cube(sales: Sales) -> DataFrame:
     def and_all(df: DataFrame, column: str) -> DataFrame:
         return df.withColumn(column, F.explode(F.array(column, F.lit(None))))
 
-    widened = Sales(
-        sales.orders, and_all(sales.persons, state), and_all(sales.lines, category), sales.payments
-    )
+    widened = Sales(sales.orders, and_all(sales.persons, state), and_all(sales.lines, category))
     monthly = sales_by(widened, [state, category, month], metrics)
     sums = [F.sum(name).cast(monthly.schema[name].dataType).alias(name) for name in metrics]
     return and_all(monthly, month).groupBy(state, category, month).agg(*sums)

@@ -6,11 +6,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings. Joins on hot keys count on the two adaptive ones.
+# Results do not depend on these settings.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Joins on hot keys count on these two, which are Spark's defaults.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skip a join's sorts when every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load compiles more than the default 100 classes, and declares thousands of expressions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

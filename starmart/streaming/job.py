@@ -32,9 +32,13 @@ def stream_parquet(
 
 @contextmanager
 def held(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch while it is written to several tables, so it is computed once."""
+    """Compute a micro-batch once and keep it cached while it is written to several tables.
+
+    It is computed even if a replay then skips every write, because that is what saves its state.
+    """
     try:
-        yield df.persist()
+        df.persist().count()
+        yield df
     finally:
         df.unpersist()
 

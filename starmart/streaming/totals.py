@@ -57,7 +57,8 @@ class HourlyOrders(StreamJob):
         return new.select(hour_start("order_purchase_timestamp").alias("window_start"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._counts.add(rows.withColumn("orders", F.lit(1)), batch)
+        with held(rows.groupBy("window_start").agg(F.count("*").alias("orders"))) as increments:
+            self._counts.add(increments, batch)
 
     def result(self) -> DataFrame:
         window_end = F.col("window_start") + F.make_dt_interval(hours=F.lit(1))
@@ -92,9 +93,13 @@ class PaymentTotals(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        keyless = rows.where(F.isnotnull("keyless")).select("keyless.*")
         with held(rows):
-            self._totals.upsert(rows.where(F.isnull("keyless")), batch)
-            self.quarantine.append(rows.where(F.isnotnull("keyless")).select("keyless.*"), batch)
+            side_by_side(
+                self.spark,
+                partial(self._totals.upsert, rows.where(F.isnull("keyless")), batch),
+                partial(self.quarantine.append, keyless, batch),
+            )
 
     def result(self) -> DataFrame:
         return self._totals.read()
