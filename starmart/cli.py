@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 from configparser import ConfigParser
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,7 +63,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
-    return all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    if not args.target:
+        return query(spark, args.data_dir)
+    if "target" not in signature(query).parameters:
+        raise SystemExit(f"{args.name} takes no --target")
+    return query(spark, args.data_dir, target=args.target)
 
 
 _ARGUMENTS = {
@@ -75,6 +81,7 @@ _ARGUMENTS = {
     "--mode": {"choices": MODES, "default": "append"},
     "--resume": {"action": "store_true", "help": "finish a load that stopped"},
     "--by": {"nargs": "+", "choices": PERSPECTIVES, "required": True},
+    "--target": {"help": "folder for the job's stored tables; a stream resumes from it"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
 }
 
@@ -84,7 +91,7 @@ _COMMANDS = {
     "load": (_load, ["data_dir", "warehouse", "--database", "--mode", "--resume"]),
     "to-database": (_to_database, ["data_dir", "config", "--resume"]),
     "report": (_report, ["warehouse", "--database", "--by"]),
-    "query": (_query, ["name", "data_dir"]),
+    "query": (_query, ["name", "data_dir", "--target"]),
 }
 
 

@@ -39,7 +39,8 @@ def address_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """
     (hot,) = find_hot_keys((drop_nulls(customers, [_PERSON]), _PERSON))
     order = ["valid_from", POSITION]
-    dated = skew_join(drop_nulls(customers), purchase_times(dim_orders(orders)), "customer_id").select(
+    times = purchase_times(dim_orders(orders))
+    dated = skew_join(drop_nulls(customers), times, "customer_id").select(
         _PERSON,
         POSITION,
         F.col("order_purchase_timestamp").alias("valid_from"),

@@ -19,7 +19,16 @@ from starmart.operators.joins import semi_join
 from starmart.plans.star import build_tables
 from starmart.quality.integrity import screen
 from starmart.reports.sales import warehouse_sales_by
-from starmart.schemas import BOOLEAN, DIMENSIONS, FATO_PAYMENTS, INTEGER, LONG, POSITION, TABLES, TEXT
+from starmart.schemas import (
+    BOOLEAN,
+    DIMENSIONS,
+    FATO_PAYMENTS,
+    INTEGER,
+    LONG,
+    POSITION,
+    TABLES,
+    TEXT,
+)
 from starmart.sources.csv_records import Delivery
 from starmart.sources.exports import read_csv_file_table, read_export, read_exports
 from starmart.storage.derby import Derby, connect

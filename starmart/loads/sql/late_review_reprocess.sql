@@ -1,7 +1,8 @@
 -- uses: sales_before_reviews, sale_candidates
 WITH late AS (
     SELECT * FROM shop_reviews
-    WHERE order_id IS NOT NULL AND review_answer_timestamp > review_creation_date + INTERVAL 168 HOUR
+    WHERE order_id IS NOT NULL
+        AND review_answer_timestamp > review_creation_date + INTERVAL 168 HOUR
 ), timely AS (
     SELECT * FROM shop_reviews ANTI JOIN late USING (row_pos)
 ), both_builds AS (

@@ -8,7 +8,8 @@ WITH loaded (table_name, amount) AS (
     UNION ALL
     SELECT
         table_name,
-        (any_value(cell) FILTER (column_name IN ('price_total', 'value_type_payment')))::DECIMAL(20, 2)
+        any_value(try_cast(cell AS DECIMAL(20, 2)))
+            FILTER (column_name IN ('price_total', 'value_type_payment'))
     FROM warehouse_cells ANTI JOIN oversized_cells USING (row_no)
     WHERE ends_with(table_name, '_null')
     GROUP BY table_name, row_no

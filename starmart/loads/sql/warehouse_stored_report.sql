@@ -19,7 +19,9 @@ WITH sales AS (
     GROUP BY ALL
 ), of_reviews AS (
     SELECT customer_state, purchase_month, avg(review_score) AS avg_score
-    FROM (SELECT DISTINCT customer_state, purchase_month, order_id, review_id, review_score FROM sales)
+    FROM (
+        SELECT DISTINCT customer_state, purchase_month, order_id, review_id, review_score FROM sales
+    )
     GROUP BY ALL
 ), of_payments AS (
     SELECT customer_state, purchase_month, avg(payment_installments) AS avg_installments

@@ -1,8 +1,9 @@
 """Which products share orders, counted exactly without writing out the pairs of a huge order.
 
-Ordinary orders have a bounded number of products, and only their pairs are listed. Bulk orders are
-handled through *classes*: products that are in exactly the same bulk orders form one class, and
-shared bulk orders are counted between classes. One order of any size is a single class.
+An ordinary order has a bounded number of products, and its pairs are listed. Among the *bulk*
+orders, each product's largest is its *home*. A home is never expanded into pairs: it is only asked
+whether it holds a partner met elsewhere. That loses nothing, since a pair that shares two orders
+shares one that is not the home. So one order of any size costs no more than its own rows.
 """
 
 from dataclasses import dataclass
@@ -16,60 +17,58 @@ from starmart.storage.scratch import stage
 
 # An order with more item rows than this is a bulk order. Results do not depend on the value.
 BULK_ORDER_ROWS = 200
+# A bulk order meets its visitors in blocks of about this many products, spread over tasks.
+_PRODUCTS_PER_BLOCK = 500
 
 PAIR = ["product_a", "product_b"]
 
 
-def _side(df: DataFrame, side: str) -> DataFrame:
-    """A per-product table with its columns named for one side of a pair."""
-    return df.toDF(*(f"{name.removesuffix('_id')}_{side}" for name in df.columns))
-
-
 @dataclass(frozen=True)
 class BulkOrders:
     """The bulk orders.
 
-    members: the distinct ``order_id`` and ``product_id`` pairs.
-    classes: each of those products with its ``class``.
-    overlaps: each ordered pair of classes with the number of bulk orders that is ``shared``.
+    members: each ``order_id`` with its ``size`` and, once each, its ``product_id`` values.
+    homes: each of those products with its ``home`` order and that order's ``home_size``.
     """
 
     members: DataFrame
-    classes: DataFrame
-    overlaps: DataFrame
+    homes: DataFrame
 
     @classmethod
     def of(cls, items: DataFrame) -> "BulkOrders":
         """Index the item rows of the bulk orders."""
-        members = stage(items.distinct(), "bulk-members")
-        # 128 bits stand for the product's set of orders, which then never has to be gathered.
-        halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "order_id"))) for half in range(2))
-        classes = members.groupBy("product_id").agg(F.concat_ws(":", *halves).alias("class"))
-        classes = stage(classes, "bulk-classes")
-        present = skew_join(members, classes, "product_id").select("order_id", "class").distinct()
-        sides = (present.withColumnRenamed("class", f"class_{side}") for side in "ab")
-        overlaps = skew_join(*sides, "order_id").groupBy("class_a", "class_b")
-        return cls(members, classes, stage(overlaps.agg(F.count("*").alias("shared")), "overlaps"))
-
-    def with_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add ``shared``, the number of bulk orders that hold both products of a pair."""
-        for side in "ab":
-            pairs = skew_join(pairs, _side(self.classes, side), f"product_{side}", "left")
-        classed = skew_join(pairs, self.overlaps, ["class_a", "class_b"], "left")
-        return classed.drop("class_a", "class_b").fillna(0, "shared")
-
-    def pairs_sharing(self, orders: int) -> DataFrame:
-        """The product pairs that at least this many bulk orders hold, with their ``shared``."""
-        pairs = self.overlaps.where(F.col("shared") >= orders)
-        for side in "ab":
-            pairs = skew_join(pairs, _side(self.classes, side), f"class_{side}")
-        return pairs.where(F.col("product_a") < F.col("product_b")).select(*PAIR, "shared")
-
-    def partner_counts(self) -> DataFrame:
-        """Each product with its ``partners``: the other products in any of its bulk orders."""
-        sizes = self.classes.groupBy(F.col("class").alias("class_b")).count()
-        reach = skew_join(self.overlaps, sizes, "class_b").groupBy(F.col("class_a").alias("class"))
-        return skew_join(self.classes, reach.agg((F.sum("count") - 1).alias("partners")), "class")
+        distinct = items.distinct()
+        sizes = distinct.groupBy("order_id").agg(F.count("*").alias("size"))
+        members = stage(skew_join(distinct, sizes, "order_id"), "bulk-members")
+        homes = members.groupBy("product_id").agg(
+            F.max_by("order_id", F.struct("size", "order_id")).alias("home"),
+            F.max("size").alias("home_size"),
+        )
+        return cls(members, stage(homes, "bulk-homes"))
+
+    def pairs_away_from_home(self) -> DataFrame:
+        """One row, with ``orders`` 1, each time ``product_a`` meets a partner outside its home."""
+        blocks = F.ceil(F.col("size") / _PRODUCTS_PER_BLOCK)
+        away = skew_join(self.members, self.homes, "product_id").where("order_id != home")
+        visitors = away.select(
+            "order_id",
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+            F.col("product_id").alias("product_a"),
+        )
+        partners = self.members.select(
+            "order_id",
+            F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
+            F.col("product_id").alias("product_b"),
+        )
+        met = skew_join(visitors, partners, ["order_id", "block"]).where("product_a != product_b")
+        return met.select(*PAIR, F.lit(1).alias("orders"))
+
+    def with_at_home(self, pairs: DataFrame) -> DataFrame:
+        """Add ``at_home``: 1 if ``product_b`` is in the home of ``product_a``, and otherwise 0."""
+        homes = self.homes.selectExpr("product_id AS product_a", "home")
+        held = self.members.selectExpr("order_id home", "product_id product_b", "1 at_home")
+        asked = skew_join(pairs, homes, "product_a", "left")
+        return skew_join(asked, held, ["home", "product_b"], "left").fillna(0, "at_home")
 
 
 @dataclass(frozen=True)
@@ -90,7 +89,8 @@ class Baskets:
             bulk = BulkOrders.of(skew_join(sold, bulk_ids, "order_id", "left_semi"))
             sold = skew_join(sold, bulk_ids, "order_id", "left_anti")
         products = F.sort_array(F.collect_set("product_id")).alias("products")
-        return cls(stage(sold.groupBy("order_id").agg(products).select("products"), "baskets"), bulk)
+        ordinary = sold.groupBy("order_id").agg(products).select("products")
+        return cls(stage(ordinary, "baskets"), bulk)
 
     def ordinary_pairs(self) -> DataFrame:
         """Product pairs, lesser id first, with the number of ordinary ``orders`` that hold both."""
@@ -112,22 +112,20 @@ class Baskets:
         return self.ordinary.count() + bulk_orders
 
 
-def bought_together(baskets: Baskets, min_orders: int = 2) -> DataFrame:
-    """Every pair of products that shares at least ``min_orders`` orders, with its lift.
+def bought_together(baskets: Baskets) -> DataFrame:
+    """Every pair of products that shares at least two orders, with its lift.
 
     Lift is how many times more often the two meet than they would if bought independently.
     """
     pairs = baskets.ordinary_pairs()
     if baskets.bulk:
-        # A pair that qualifies by bulk orders alone is in both parts; the larger count is whole.
-        whole = baskets.bulk.with_shared(pairs).select(*PAIR, F.col("orders") + F.col("shared"))
-        both = whole.toDF(*PAIR, "shared").unionByName(baskets.bulk.pairs_sharing(min_orders))
-        pairs = both.groupBy(*PAIR).agg(F.max("shared").alias("orders"))
+        away = baskets.bulk.pairs_away_from_home().where("product_a < product_b")
+        met = pairs.unionByName(away).groupBy(*PAIR).agg(F.sum("orders").alias("orders"))
+        pairs = baskets.bulk.with_at_home(met).selectExpr(*PAIR, "orders + at_home AS orders")
 
-    pairs = pairs.where(F.col("orders") >= min_orders).withColumnRenamed("orders", "orders_both")
+    pairs = pairs.where("orders >= 2").withColumnRenamed("orders", "orders_both")
     popularity = baskets.orders_per_product()
-    for side in "ab":
-        pairs = skew_join(pairs, _side(popularity, side), f"product_{side}")
+    for product, orders in zip(PAIR, ["orders_a", "orders_b"]):
+        pairs = skew_join(pairs, popularity.toDF(product, orders), product)
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    lift = F.col("orders_both") * float(baskets.order_count()) / by_chance
-    return pairs.select(*PAIR, "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+    return pairs.withColumn("lift", F.col("orders_both") * float(baskets.order_count()) / by_chance)

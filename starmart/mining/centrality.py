@@ -7,7 +7,8 @@ acts as a pool instead: every member pays in once and receives the sum, less its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.mining.baskets import Baskets, BulkOrders
+from starmart.mining.baskets import PAIR, Baskets, BulkOrders
+from starmart.operators.columns import stack
 from starmart.operators.joins import sized_join, skew_join
 from starmart.storage.scratch import stage
 
@@ -15,63 +16,71 @@ _BYTES_PER_SCORE = 32
 _ITERATIONS_PER_STAGE = 5
 
 
-def _both_directions(pairs: DataFrame) -> DataFrame:
-    ends = F.array(
-        F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("partner")),
-        F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("partner")),
-    )
-    return pairs.select("*", F.inline(ends))
-
-
 def _nodes(pairs: DataFrame, bulk: BulkOrders | None) -> DataFrame:
     """Each linked product with its ``neighbours``, total link ``weight`` and a compact ``node``."""
-    # A partner met in a bulk order too is counted there, and so not here.
-    pairs = bulk.with_shared(pairs) if bulk else pairs.withColumn("shared", F.lit(0))
-    parts = _both_directions(pairs).select(
-        "product_id", "orders", (F.col("shared") == 0).cast("long").alias("partners")
-    )
+
+    def part(df: DataFrame, product: str, neighbours: str = "0", weight: str = "0") -> DataFrame:
+        return df.selectExpr(product, neighbours, weight).toDF("product_id", "neighbours", "weight")
+
     if bulk:
-        others = bulk.members.groupBy("order_id").agg((F.count("*") - 1).alias("orders"))
-        for part in skew_join(bulk.members, others, "order_id"), bulk.partner_counts():
-            parts = parts.unionByName(part, allowMissingColumns=True)
-    nodes = parts.groupBy("product_id").agg(
-        F.sum("partners").alias("neighbours"), F.sum("orders").alias("weight")
-    )
-    linked = nodes.where(F.col("weight") > 0)
+        met = pairs.unionByName(bulk.pairs_away_from_home()).select(*PAIR).distinct()
+        parts = [
+            part(bulk.homes, "product_id", neighbours="home_size - 1"),
+            part(bulk.with_at_home(met), "product_a", neighbours="1 - at_home"),
+            part(bulk.members, "product_id", weight="size - 1"),
+            part(pairs, "product_a", weight="orders"),
+        ]
+    else:
+        parts = [part(pairs, "product_a", neighbours="1", weight="orders")]
+    sums = (F.sum(name).alias(name) for name in ("neighbours", "weight"))
+    linked = stack(parts).groupBy("product_id").agg(*sums).where("weight > 0")
     return stage(linked.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
+class _Network:
+    """The staged network. A link or a pool membership carries a ``part`` of its node's score."""
+
+    def __init__(self, baskets: Baskets):
+        both_ways = "stack(2, product_a, product_b, product_b, product_a) AS (product_a, product_b)"
+        pairs = stage(baskets.ordinary_pairs(), "pairs").selectExpr(both_ways, "orders")
+        self.nodes = _nodes(pairs, baskets.bulk)
+        self.size = self.nodes.count()
+
+        sources = self.nodes.selectExpr("product_id AS product_a", "node", "weight")
+        targets = self.nodes.selectExpr("product_id AS product_b", "node AS target")
+        links = skew_join(skew_join(pairs, sources, "product_a"), targets, "product_b")
+        links = links.selectExpr("node", "target", "orders / weight AS part")
+        self.pools = None
+        if baskets.bulk:
+            members = skew_join(baskets.bulk.members, self.nodes, "product_id")
+            self.pools = stage(members.selectExpr("order_id", "node", "1 / weight part"), "pools")
+            links = links.union(self.pools.selectExpr("node", "node", "-part"))
+        self.links = stage(links, "links")
+
+    def flows(self, scores: DataFrame) -> DataFrame:
+        """Rows of ``node`` and ``flow`` that add up to what each node receives from the others."""
+        flows = self._carried(self.links, scores, "target").toDF("node", "flow")
+        if self.pools is None:
+            return flows
+        pooled = self._carried(self.pools, scores, "order_id").groupBy("order_id")
+        paid_out = skew_join(self.pools, pooled.agg(F.sum("flow").alias("flow")), "order_id")
+        return flows.union(paid_out.select("node", "flow"))
+
+    def _carried(self, channels: DataFrame, scores: DataFrame, to: str) -> DataFrame:
+        scored = sized_join(channels, scores, "node", self.size * _BYTES_PER_SCORE)
+        return scored.selectExpr(to, "score * part AS flow")
+
+
 def copurchase_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked product with its number of neighbours and its score. Scores add up to 1."""
-    pairs = stage(baskets.ordinary_pairs(), "pairs")
-    nodes = _nodes(pairs, baskets.bulk)
-    node_count = max(nodes.count(), 1)
-
-    # A link or pool membership passes on the fraction ``part`` of its node's score.
-    targets = nodes.select(F.col("product_id").alias("partner"), F.col("node").alias("target"))
-    links = skew_join(skew_join(_both_directions(pairs), nodes, "product_id"), targets, "partner")
-    links = links.select("node", "target", (F.col("orders") / F.col("weight")).alias("part"))
-    pools = None
-    if baskets.bulk:
-        pools = skew_join(baskets.bulk.members, nodes, "product_id")
-        pools = stage(pools.select("order_id", "node", (1 / F.col("weight")).alias("part")), "pools")
-        links = links.union(pools.select("node", "node", -F.col("part")))
-    links = stage(links, "links")
-
-    def passed_on(channels: DataFrame, scores: DataFrame, to: str) -> DataFrame:
-        scored = sized_join(channels, scores, "node", node_count * _BYTES_PER_SCORE)
-        return scored.select(to, (F.col("score") * F.col("part")).alias("flow"))
-
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    new_score = ((1 - damping) / node_count + damping * F.sum("flow")).alias("score")
+    network = _Network(baskets)
+    even_share = 1 / max(network.size, 1)
+    new_score = ((1 - damping) * even_share + damping * F.sum("flow")).alias("score")
+
+    scores = network.nodes.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        flows = passed_on(links, scores, "target")
-        if pools is not None:
-            pooled = passed_on(pools, scores, "order_id").groupBy("order_id")
-            paid_out = skew_join(pools, pooled.agg(F.sum("flow").alias("flow")), "order_id")
-            flows = flows.union(paid_out.select("node", "flow"))
-        scores = flows.groupBy(F.col("target").alias("node")).agg(new_score)
+        scores = network.flows(scores).groupBy("node").agg(new_score)
         # Pools use the scores a second time, which would double the plan with every iteration.
-        if pools is not None or iteration % _ITERATIONS_PER_STAGE == 0:
+        if baskets.bulk or iteration % _ITERATIONS_PER_STAGE == 0:
             scores = stage(scores, "scores")
-    return nodes.join(scores, "node").select("product_id", "neighbours", "score")
+    return network.nodes.join(scores, "node").select("product_id", "neighbours", "score")

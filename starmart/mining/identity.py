@@ -19,7 +19,9 @@ def _least_holders(holdings: DataFrame, thing: str) -> DataFrame:
 
 def _links_through(holdings: DataFrame, thing: str) -> DataFrame:
     """Link everyone who holds a thing to its least holder, which connects them without pairs."""
-    holders = holdings.groupBy(thing).agg(F.min(_PERSON).alias("least"), F.max(_PERSON).alias("most"))
+    holders = holdings.groupBy(thing).agg(
+        F.min(_PERSON).alias("least"), F.max(_PERSON).alias("most")
+    )
     shared = holders.where(F.col("least") != F.col("most"))
     return skew_join(holdings, shared, thing).select(_PERSON, "least")
 

@@ -32,9 +32,8 @@ def _review_clauses(reviews: DataFrame) -> DataFrame:
     """The latest version of each scored review, with the distinct clauses of its whole text."""
     latest = dedupe_last(drop_nulls(reviews, [*_REVIEW, "review_score"]), _REVIEW)
     text = F.lower(F.concat_ws(".", "review_comment_title", "review_comment_message"))
-    clauses = F.transform(
-        F.split(text, _CLAUSE_END), lambda clause: F.trim(F.regexp_replace(clause, _NOT_A_WORD, " "))
-    )
+    raw_clauses = F.split(text, _CLAUSE_END)
+    clauses = F.transform(raw_clauses, lambda raw: F.trim(F.regexp_replace(raw, _NOT_A_WORD, " ")))
     return latest.select(
         *_REVIEW,
         (F.col("review_score") <= LOW_SCORE).alias("is_low"),
@@ -67,7 +66,9 @@ def _clause_themes(mentions: DataFrame, min_reviews: int, min_contrast: float) -
     all_low, all_other = (total or 0 for total in clauses.agg(F.sum("low"), F.sum("other")).first())
 
     phrases = _with_phrases(clauses)
-    usage = phrases.groupBy("phrase").agg(F.sum("low").alias("in_low"), F.sum("other").alias("rest"))
+    usage = phrases.groupBy("phrase").agg(
+        F.sum("low").alias("in_low"), F.sum("other").alias("rest")
+    )
     contrast = (F.col("in_low") / max(all_low, 1)) / ((F.col("rest") + 1) / (all_other + 1))
     complaints = usage.where((F.col("in_low") >= min_reviews) & (contrast >= min_contrast))
     coverage = F.col("in_low") * F.size(F.split("phrase", " "))
@@ -97,8 +98,9 @@ def complaint_themes(
     # The null theme counts all reviews. Counting per order first keeps the join from multiplying.
     counted = raised.unionByName(reviewed.select(*_REVIEW), allowMissingColumns=True)
     per_order = counted.groupBy("order_id", "theme").count()
-    per_category = skew_join(per_order, order_categories, "order_id", "left").groupBy("theme", _CATEGORY)
-    per_category = stage(per_category.agg(F.sum("count").alias("reviews")), "theme-categories")
+    categorised = skew_join(per_order, order_categories, "order_id", "left")
+    per_category = categorised.groupBy("theme", _CATEGORY).agg(F.sum("count").alias("reviews"))
+    per_category = stage(per_category, "theme-categories")
 
     example = F.max_by("clause", F.struct("low", "clause")).alias("example")
     themes = raised.groupBy("theme").agg(F.count("*").alias("theme_reviews"))
@@ -108,8 +110,8 @@ def complaint_themes(
     categories = categories.select(_CATEGORY, F.col("reviews").alias("category_reviews"))
 
     rate = ratio("reviews", "category_reviews")
-    rows = skew_join(skew_join(per_category, themes, "theme"), categories, _CATEGORY, match_nulls=True)
-    return rows.select(
+    rows = skew_join(per_category, themes, "theme")
+    return skew_join(rows, categories, _CATEGORY, match_nulls=True).select(
         "theme",
         "example",
         "theme_reviews",

@@ -46,7 +46,8 @@ def _class_model(shop: Row) -> Column:
         prior = _PRIOR_PRODUCTS / max(shop[n], 1)
         mean = (F.col(total) + prior * shop[total]) / weight
         means.append(mean)
-        variances.append((F.col(squares) + prior * shop[squares]) / weight - mean**2 + _MIN_VARIANCE)
+        mean_square = (F.col(squares) + prior * shop[squares]) / weight
+        variances.append(mean_square - mean**2 + _MIN_VARIANCE)
     return F.struct(
         _CATEGORY,
         F.log("products").alias("log_prior"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 def log_size(column: str) -> Column:
     """ln(1 + x), a negative x counting as 0, which tames long tails. Null stays null."""
-    return F.when(F.isnotnull(column), F.log1p(F.greatest(F.col(column).cast("double"), F.lit(0.0))))
+    size = F.col(column).cast("double")
+    return F.log1p(F.when(size < 0, 0.0).otherwise(size))
 
 
 def with_feature_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:

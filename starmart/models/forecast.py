@@ -7,6 +7,7 @@ whole shop's daily totals, and the shop's forecast is shared out by each state's
 from datetime import date
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +15,32 @@ from starmart.storage.scratch import stage
 
 _STATE = "customer_state"
 
-_HISTORY_DAYS = 364
-_SHARE_HALF_LIFE_DAYS = 90
+# All history trains, but a day counts half as much as one this many days later.
+_HALF_LIFE_DAYS = 90
 # A trend is fitted only to at least this much history.
 _TREND_DAYS = 56
 
 
+def _weight(day):
+    return 2.0 ** (day / _HALF_LIFE_DAYS)
+
+
 def forecast_totals(history: np.ndarray, days: int) -> np.ndarray:
     """Continue daily totals by a weekday pattern times a linear trend, ignoring sale days."""
     past, future = np.arange(-len(history), 0), np.arange(days)
-    median = np.median(history)
-    is_usual = history <= 2 * median + 4 * np.sqrt(median + 1)
+    typical = pd.Series(history).rolling(29, center=True, min_periods=1).median().to_numpy()
+    is_usual = history <= 2 * typical + 4 * np.sqrt(typical + 1)
     past, history = past[is_usual], history[is_usual]
-    level = history.mean()
-    if level == 0:
+    weights = _weight(past)
+    level = np.average(history, weights=weights)
+    if level < 1e-9:
         return np.zeros(days)
 
-    # Each weekday also counts one average day, so that an unseen weekday is an average one.
-    totals, seen = np.bincount(past % 7, history, 7), np.bincount(past % 7, minlength=7)
-    weekday = (totals + level) / (seen + 1) / level
-    trend = np.polyfit(past, history / weekday[past % 7], int(len(past) >= _TREND_DAYS))
+    # Each weekday also counts a tenth of an average day, so an unseen weekday is an average one.
+    totals, seen = (np.bincount(past % 7, values, 7) for values in (weights * history, weights))
+    weekday = (totals / level + 0.1) / (seen + 0.1)
+    degree = int(len(past) >= _TREND_DAYS)
+    trend = np.polyfit(past, history / weekday[past % 7], degree, w=np.sqrt(weights))
     return np.maximum(np.polyval(trend, future), 0) * weekday[future % 7]
 
 
@@ -46,16 +53,13 @@ def forecast_daily_orders(daily: DataFrame, first_day: date, days: int = 28) ->
     daily = stage(daily.withColumn("day", F.datediff("purchase_date", start)), "daily-orders")
     past = daily.where(F.col("day") < 0)
 
-    is_recent = F.col("day") >= -_HISTORY_DAYS
-    totals = dict(past.where(is_recent).groupBy("day").agg(F.sum("orders")).collect())
+    # One number per calendar day, however large the shop.
+    totals = dict(past.groupBy("day").agg(F.sum("orders")).collect())
     history = np.array([totals.get(day, 0) for day in range(min(totals, default=-1), 0)], float)
     shop_forecast = F.lit(forecast_totals(history, days).tolist())
 
-    def weighted(day, orders):
-        return orders * 2 ** (day / _SHARE_HALF_LIFE_DAYS)
-
-    shop_weight = sum(weighted(day, orders) for day, orders in totals.items()) or 1.0
-    state_weight = F.sum(F.when(is_recent, weighted(F.col("day"), F.col("orders"))).otherwise(0.0))
+    shop_weight = sum(orders * _weight(day) for day, orders in totals.items()) or 1.0
+    state_weight = F.sum(F.col("orders") * _weight(F.col("day")))
     shares = past.groupBy(_STATE).agg((state_weight / shop_weight).alias("share"))
     horizon = shares.select("*", F.posexplode(shop_forecast).alias("day", "shop_orders"))
     return horizon.join(daily, [_STATE, "day"], "left").select(

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight
@@ -14,35 +14,56 @@ from starmart.schemas import POSITION
 from starmart.sources.exports import Exports
 from starmart.storage.scratch import stage
 
+_CATEGORY = "product_category_name"
+_STATE = "customer_state"
+
 # A state's tariff is pulled towards the shop's, as if by this many more units.
 _PRIOR_UNITS = 10
 
 
 def _product_sizes(products: DataFrame) -> DataFrame:
     """Each product's ``kilos`` and ``litres``, with its category's mean where it lacks one."""
-    length, height, width = (F.col(f"product_{side}_cm") / 10 for side in ("length", "height", "width"))
-    sized = dedupe_first(products, ["product_id"]).select(
+    sized = dedupe_first(products, ["product_id"]).selectExpr(
+        "product_id",
+        _CATEGORY,
+        "product_weight_g / 1000 AS kilos",
+        "product_length_cm / 1000 * product_height_cm * product_width_cm AS litres",
+    )
+    usual = sized.groupBy(_CATEGORY).agg(
+        F.avg("kilos").alias("usual_kilos"), F.avg("litres").alias("usual_litres")
+    )
+    return skew_join(sized, usual, _CATEGORY, match_nulls=True).select(
         "product_id",
-        "product_category_name",
-        (F.col("product_weight_g") / 1000).alias("kilos"),
-        (length * height * width).alias("litres"),
+        F.coalesce("kilos", "usual_kilos").alias("kilos"),
+        F.coalesce("litres", "usual_litres").alias("litres"),
     )
-    sizes = ("kilos", "litres")
-    usual = sized.groupBy("product_category_name").agg(*(F.avg(s).alias(f"usual_{s}") for s in sizes))
-    filled = skew_join(sized, usual, "product_category_name", match_nulls=True)
-    return filled.select("product_id", *(F.coalesce(s, f"usual_{s}").alias(s) for s in sizes))
 
 
 def _described_units(exports: Exports, cutoff: date) -> DataFrame:
+    """Every sold unit with its size and destination, and whether it ``trains`` the model."""
     orders = dedupe_first(exports.orders, ["order_id"]).select("order_id", "customer_id")
-    records = dedupe_first(exports.customers, ["customer_id"]).select("customer_id", "customer_state")
-    units = skew_join(exports.order_items, skew_join(orders, records, "customer_id"), "order_id", "left")
+    records = dedupe_first(exports.customers, ["customer_id"]).select("customer_id", _STATE)
+    destinations = skew_join(orders, records, "customer_id")
+    units = skew_join(exports.order_items, destinations, "order_id", "left")
     units = skew_join(units, _product_sizes(exports.products), "product_id", "left")
     trains = F.isnotnull("freight_value") & (F.col("shipping_limit_date") < midnight(cutoff))
-    known = [POSITION, "freight_value", "price", "kilos", "litres", "customer_state"]
+    known = [POSITION, "freight_value", "price", "kilos", "litres", _STATE]
     return units.select(*known, F.coalesce(trains, F.lit(False)).alias("trains"))
 
 
+def _features() -> dict[str, Column]:
+    tariff = F.coalesce("tariff", F.lit(1.0))
+    return {
+        "tariff": tariff,
+        "kilos": F.col("kilos"),
+        "tariff_kilos": tariff * F.col("kilos"),
+        "tariff_log_kilos": tariff * log_size("kilos"),
+        "tariff_log_litres": tariff * log_size("litres"),
+        "log_price": log_size("price"),
+        "size_unknown": F.isnull("kilos").cast("double"),
+    }
+
+
 def estimate_freight(exports: Exports, cutoff: date) -> DataFrame:
     """Learn from units due before ``cutoff`` whose freight is known, and estimate all the others.
 
@@ -50,29 +71,17 @@ def estimate_freight(exports: Exports, cutoff: date) -> DataFrame:
     the cost per kilo. The model therefore keeps its size however many states there are.
     """
     units = stage(_described_units(exports, cutoff), "unit-features")
-    states = units.where("trains").groupBy("customer_state")
-    states = states.agg(F.sum(F.col("freight_value").cast("double")).alias("cost"), F.count("*").alias("n"))
-    states = stage(states, "state-freight")
-    mean = states.agg(F.sum("cost") / F.sum("n")).first()[0]
+    totals = F.sum("freight_value").cast("double").alias("cost"), F.count("*").alias("units")
+    states = stage(units.where("trains").groupBy(_STATE).agg(*totals), "state-freight")
+    mean = states.agg(F.sum("cost") / F.sum("units")).first()[0]
     if not mean:
         flat = F.lit(mean).cast("double").alias("predicted_freight")
-        return units.where(~F.col("trains")).select(POSITION, "freight_value", flat)
+        return units.where("NOT trains").select(POSITION, "freight_value", flat)
 
-    smoothed = (F.col("cost") / mean + _PRIOR_UNITS) / (F.col("n") + _PRIOR_UNITS)
-    tariffs = states.select("customer_state", smoothed.alias("tariff"))
-    tariff = F.coalesce("tariff", F.lit(1.0))
-    features = {
-        "tariff": tariff,
-        "kilos": F.col("kilos"),
-        "tariff_kilos": tariff * F.col("kilos"),
-        "tariff_log_kilos": tariff * log_size("kilos"),
-        "tariff_log_litres": tariff * log_size("litres"),
-        "log_price": log_size("price"),
-        "size_unknown": F.isnull("kilos").cast("double"),
-    }
-    priced = skew_join(units, tariffs, "customer_state", "left").withColumns(features)
-    priced = with_feature_vector(priced, list(features))
-    regression = LinearRegression(labelCol="freight_value", regParam=1e-4)
-    estimated = regression.fit(priced.where("trains")).transform(priced.where(~F.col("trains")))
+    tariff = (F.col("cost") / mean + _PRIOR_UNITS) / (F.col("units") + _PRIOR_UNITS)
+    priced = skew_join(units, states.select(_STATE, tariff.alias("tariff")), _STATE, "left")
+    features = _features()
+    priced = with_feature_vector(priced.withColumns(features), list(features))
+    model = LinearRegression(labelCol="freight_value", regParam=1e-4).fit(priced.where("trains"))
     predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_freight")
-    return estimated.select(POSITION, "freight_value", predicted)
+    return model.transform(priced.where("NOT trains")).select(POSITION, "freight_value", predicted)

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +74,9 @@ def predict_low_scores(exports: Exports, cutoff: date) -> DataFrame:
 
     base_rate = training.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0.0, 1.0):
-        probability = F.lit(base_rate).cast("double")
+        predicted = targets.withColumn("prediction", F.lit(base_rate).cast("double"))
     else:
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
-        targets, probability = model.transform(targets), vector_to_array(F.col("probability"))[1]
-    return targets.select("order_id", "is_low", probability.alias("low_probability"))
+        # With a dozen features, Newton steps need far fewer passes than gradient steps.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
+        predicted = regression.fit(training).transform(targets)
+    return predicted.select("order_id", "is_low", F.col("prediction").alias("low_probability"))

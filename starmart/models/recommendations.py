@@ -60,7 +60,8 @@ def recommend(purchases: DataFrame, length: int = 5) -> DataFrame:
 
     own_taste = F.when(F.isnull("shelf"), 0).otherwise(F.col("bought") / F.col("shelf_purchases"))
     score = F.col("buyers") * (own_taste + PRIOR_PURCHASES / all_purchases)
-    read = skew_join(_places_to_read(interests, length), shelves, ["shelf", "place"], match_nulls=True)
+    places = _places_to_read(interests, length)
+    read = skew_join(places, shelves, ["shelf", "place"], match_nulls=True)
     offers = read.select(_PERSON, "product_id", score.alias("score"))
 
     # An owned product joins the offers as a row without a score, which rules the product out.

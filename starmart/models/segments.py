@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +41,10 @@ def segment_customers(measures: DataFrame, segments: int = 5) -> DataFrame:
     )
     cells = with_feature_vector(stage(cells.select("persons", *axes), "cells"), list(axes))
 
-    starts = (KMeans(k=segments, weightCol="persons", maxIter=60, seed=n) for n in range(_STARTS))
-    models = side_by_side(measures.sparkSession, *(partial(start.fit, cells) for start in starts))
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="persons", maxIter=60, tol=0.01, seed=seed).fit(cells)
+
+    models = side_by_side(measures.sparkSession, *(partial(fit, seed) for seed in range(_STARTS)))
     best = min(models, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(reversed(centre)) for centre in best.clusterCenters()]

@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = stage(links.where(F.col("high") != F.col("low")).distinct(), "links")
     while True:
-        stepped = _small_star(_large_star(links))
-        links = stage(stepped.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")), "links")
+        stepped = _small_star(_large_star(links)).groupBy("high", "low")
+        links = stage(stepped.agg(F.bool_or("moved").alias("moved")), "links")
         if links.where("moved").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -49,9 +49,10 @@ def limit_breaches(table: Table) -> dict[str, str]:
 def check_limits(df: DataFrame, table: Table) -> DataFrame:
     """The values that are too long or too large for their declared type, as text, with counts."""
     breaches = limit_breaches(table)
+    bad_values = (f"if({over}, string({name}), null) AS {name}" for name, over in breaches.items())
     return (
         df.where(" OR ".join(breaches.values()))
-        .selectExpr(*(f"if({over}, string({name}), null) {name}" for name, over in breaches.items()))
+        .selectExpr(*bad_values)
         .unpivot([], list(breaches), "column_name", "bad_value")
         .where("bad_value IS NOT NULL")
         .groupBy("column_name", "bad_value")

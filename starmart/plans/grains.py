@@ -85,6 +85,10 @@ class Sales:
             lines=star_join(self.lines, {"product_id": tables["dim_products"]}),
         )
 
+    def with_order_addresses(self, order_customers: DataFrame) -> "Sales":
+        """These sales with the address each order went to, in place of the person's first."""
+        return replace(self, persons=skew_join(self.persons, order_customers, _PERSON))
+
 
 def _installment_totals() -> list[Column]:
     """Aggregates over rows that hold each of an order's payment types once."""

@@ -34,12 +34,13 @@ LINKS = {
     "product_id": [("order_items", "products")],
 }
 
-# Every value as a pair of text and whole number, so that all columns can share one shuffle.
+# Every value goes to one of three slots, so that all columns can share one shuffle.
+_CELL = ["text", "number", "time"]
 _AS_CELL = {
-    TEXT: "{0}, bigint(null)",
-    INTEGER: "string(null), bigint({0})",
-    MONEY: "string(null), bigint({0} * 100)",
-    TIME: "string(null), timestampdiff(microsecond, timestamp_ntz '1970-01-01 00:00:00', {0})",
+    TEXT: "{}, bigint(null), CAST(null AS timestamp_ntz)",
+    INTEGER: "null, bigint({}), null",
+    MONEY: "null, bigint({} * 100), null",
+    TIME: "null, null, {}",
 }
 
 
@@ -52,13 +53,13 @@ def column_profile(exports: Exports) -> DataFrame:
             f"{columns.index((source, name))}, {_AS_CELL[kind].format(name)}"
             for name, kind in EXPORT_COLUMNS[source].items()
         ]
-        unpivoted = f"stack({len(values)}, {', '.join(values)}) AS (column_no, text, number)"
+        unpivoted = f"stack({len(values)}, {', '.join(values)}) AS (column_no, {', '.join(_CELL)})"
         return exports[source].selectExpr(unpivoted)
 
-    is_null = F.isnull("text") & F.isnull("number")
+    is_null = F.isnull("text") & F.isnull("number") & F.isnull("time")
     figures = (
         stack(map(cells, EXPORT_COLUMNS))
-        .groupBy("column_no", "text", "number")
+        .groupBy("column_no", *_CELL)
         .count()
         .groupBy("column_no")
         .agg(
@@ -93,14 +94,16 @@ def _repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def repeated_keys(exports: Exports) -> DataFrame:
     """The business keys found in several rows. One version means the row was only sent again."""
-    repeats = {table_name(name): _repeats(exports[name], key) for name, key in BUSINESS_KEYS.items()}
+    repeats = {
+        table_name(source): _repeats(exports[source], key) for source, key in BUSINESS_KEYS.items()
+    }
     return stack_labelled(repeats, "table_name")
 
 
 def _orphans_by(exports: Exports, key: str) -> DataFrame:
     """All links along one key column from a single count of each key's rows in each export."""
     sources = sorted({source for link in LINKS[key] for source in link})
-    keys = stack_labelled({name: drop_nulls(exports[name].select(key)) for name in sources}, "source")
+    keys = stack_labelled({name: exports[name].select(key).dropna() for name in sources}, "source")
     counts = keys.groupBy(F.col(key).alias("key_value")).agg(
         *(F.count_if(F.col("source") == name).alias(name) for name in sources)
     )

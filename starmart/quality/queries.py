@@ -24,6 +24,12 @@ def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.limit_violations(build_tables(read_exports(spark, data_dir)))
 
 
+def set_aside_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: how many rows of each table it would set aside, and for which rule."""
+    _, set_aside = integrity.screen(build_tables(read_exports(spark, data_dir)))
+    return set_aside.groupBy("table_name", "reason").count().withColumnRenamed("count", "row_count")
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every export and built table, as a sanity check on a run."""
     exports = read_exports(spark, data_dir)
@@ -60,3 +66,9 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All item revenue: what reached the sales fact, what was rejected and what vanished."""
     return reconciliation.revenue_outcomes(read_exports(spark, data_dir))
+
+
+def resent_row_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose totals count re-sent item or payment rows, and by how much."""
+    exports = read_exports(spark, data_dir)
+    return reconciliation.resent_amounts(exports.order_items, exports.payments)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import money_sum, or_zero
 from starmart.functions.nulls import any_null, null_column_names
 from starmart.operators.columns import stack_labelled
+from starmart.operators.filters import drop_nulls
 from starmart.operators.groups import dedupe_first
 from starmart.operators.joins import skew_join
 from starmart.plans.grains import categorised_products, known_persons, order_scores
@@ -52,6 +53,33 @@ def payment_differences(items: DataFrame, payments: DataFrame) -> DataFrame:
     return findings.where(F.isnotnull("finding")).drop("some_items", "only_items")
 
 
+def resent_amounts(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders whose totals are inflated by item or payment rows that were merely sent again.
+
+    The facts count every row. This shows the surplus copies and the money that they add.
+    """
+
+    def surplus(df: DataFrame, rows: str) -> DataFrame:
+        values = [name for name in df.columns if name != POSITION]
+        copies = drop_nulls(df, ["order_id"]).groupBy(*values).agg((F.count("*") - 1).alias(rows))
+        return copies.where(F.col(rows) > 0)
+
+    units, paid = F.col("units"), F.col("payments")
+    return (
+        surplus(items, "units")
+        .unionByName(surplus(payments, "payments"), allowMissingColumns=True)
+        .fillna(0, ["units", "payments"])
+        .groupBy("order_id")
+        .agg(
+            F.sum(units).alias("resent_units"),
+            money_sum(units * F.col("price")).alias("excess_price"),
+            money_sum(units * F.col("freight_value")).alias("excess_freight"),
+            F.sum(paid).alias("resent_payments"),
+            money_sum(paid * F.col("payment_value")).alias("excess_paid"),
+        )
+    )
+
+
 def _mark_found(df: DataFrame, known: DataFrame, key: str, out: str) -> DataFrame:
     """Add ``out``: true where the key occurs in ``known``, null elsewhere."""
     return skew_join(df, known.select(key, F.lit(True).alias(out)).distinct(), key, "left")

@@ -23,7 +23,8 @@ def cohort_retention(sales: Sales) -> DataFrame:
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     active = (
-        persons.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        persons.withColumn("cohort_month", F.array_min("months"))
+        .select("cohort_month", F.explode("months").alias("month"))
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active_customers"))
         .select("cohort_month", months_since, "active_customers")
@@ -68,8 +69,8 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
     # Every measure has one value per person, so the running count starts anew at multiples of that.
     laid_out = running_totals(counts, ["score", "merit"], {"end": "count"})
     worse = (F.col("end") - F.col("count")) % persons
-    fifths_worse = F.call_function("div", worse * _GRADES, F.lit(persons))
-    cut_points = laid_out.groupBy("score", fifths_worse.alias("fifths")).agg(F.min("merit")).collect()
+    fifths_worse = F.call_function("div", worse * _GRADES, F.lit(persons)).alias("fifths")
+    cut_points = laid_out.groupBy("score", fifths_worse).agg(F.min("merit")).collect()
 
     def graded(score: str) -> Column:
         grade = F.lit(1)

@@ -40,7 +40,7 @@ def distinct_buyers(sales: Sales) -> DataFrame:
 def paid_value_quantiles(
     payment_totals: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimated percentiles of the amount per order for each payment type; each is a real amount."""
+    """Estimated percentiles of each payment type's amounts per order; each is a real amount."""
     fractions = [percentile / 100 for percentile in percentiles]
     summaries = payment_totals.groupBy("payment_type").agg(
         F.count("*").alias("orders"),

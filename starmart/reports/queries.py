@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.grains import Sales, payments_from_exports, star_sales
-from starmart.plans.order_model import dim_payments
+from starmart.plans.order_model import dim_order_customers, dim_payments
 from starmart.reports import customers, estimates, fulfilment, payments, products, sales, trends
 from starmart.sources.exports import read_export, read_exports
 
@@ -42,6 +42,13 @@ def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by(_star(spark, data_dir), ["customer_state"])
 
 
+def sales_by_shipping_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales metrics per state that the order itself was sent to."""
+    addresses = dim_order_customers(read_export(spark, data_dir, "customers"))
+    shipped = _fact(spark, data_dir).with_order_addresses(addresses)
+    return sales.sales_by(shipped, ["customer_state"])
+
+
 def sales_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales metrics per purchase date."""
     return sales.sales_by(_star(spark, data_dir), ["purchase_date"])

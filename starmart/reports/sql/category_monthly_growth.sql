@@ -1,6 +1,7 @@
 -- uses: dated_sales
 WITH monthly AS (
-    SELECT product_category_name, purchase_month, sum(price_total)::DECIMAL(20, 2) AS product_revenue
+    SELECT product_category_name, purchase_month,
+        sum(price_total)::DECIMAL(20, 2) AS product_revenue
     FROM (SELECT DISTINCT ON (order_id, product_id) * FROM dated_sales)
     GROUP BY ALL
 )

@@ -143,7 +143,7 @@ class Table:
 
     @property
     def built_types(self) -> dict[str, DataType]:
-        """The types before loading, when numbers are still numbers and totals have room to spare."""
+        """The types before loading, when numbers are still numbers and totals are wider."""
         roomier = {self.surrogate_id: LONG, **_BUILT_TYPES}
         return {name: roomier.get(name, kind) for name, kind in self.stored_types.items()}
 

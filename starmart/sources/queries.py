@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.filters import key_lookup
-from starmart.sources.csv_records import Delivery, good_records, judge_records, split_files
+from starmart.sources.csv_records import (
+    Delivery,
+    good_records,
+    judge_records,
+    quarantined_records,
+    split_files,
+)
 from starmart.sources.exports import read_csv_file_table
 from starmart.storage.scratch import new_output_folder
 
@@ -19,3 +25,8 @@ def csv_scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of the review files, typed, with their free text unchanged."""
     files = key_lookup(read_csv_file_table(spark, data_dir), "source_name", "reviews")
     return good_records(judge_records(split_files(files), ["reviews"]), "reviews")
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record that cannot be used, as it came and with the reason, to send back."""
+    return quarantined_records(judge_records(split_files(read_csv_file_table(spark, data_dir))))

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.filters import key_lookup
 from starmart.schemas import EXPORT_COLUMNS, LONG, TEXT
 from starmart.session import side_by_side
-from starmart.sources import csv_records
+from starmart.sources.csv_records import (
+    good_records,
+    judge_records,
+    quarantined_records,
+    split_files,
+)
 from starmart.storage.batches import BatchTable
 from starmart.streaming.job import StreamJob, held
 
@@ -31,12 +36,11 @@ class CsvIngest(StreamJob):
         return key_lookup(stream, "source_name", self._source)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        records = csv_records.split_files(rows)
-        with held(csv_records.judge_records(records, [self._source])) as judged:
+        with held(judge_records(split_files(rows), [self._source])) as judged:
             side_by_side(
                 self.spark,
-                partial(self._records.append, csv_records.good_records(judged, self._source), batch),
-                partial(self.quarantine.append, csv_records.quarantined_records(judged), batch),
+                partial(self._records.append, good_records(judged, self._source), batch),
+                partial(self.quarantine.append, quarantined_records(judged), batch),
             )
 
     def result(self) -> DataFrame:

@@ -62,7 +62,8 @@ class HourlyOrders(StreamJob):
 
     def result(self) -> DataFrame:
         window_end = F.col("window_start") + F.make_dt_interval(hours=F.lit(1))
-        return self._counts.table.read().select("window_start", window_end.alias("window_end"), "orders")
+        counts = self._counts.table.read()
+        return counts.select("window_start", window_end.alias("window_end"), "orders")
 
 
 class PaymentTotals(StreamJob):
@@ -84,7 +85,7 @@ class PaymentTotals(StreamJob):
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", set_aside)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The totals that changed. A keyless payment passes through whole, as a group of its own."""
+        """The totals that changed. A keyless payment passes through whole, as its own group."""
         keyless = F.when(any_null(self._KEY), F.struct(*self.quarantine.columns))
         return stream.groupBy(*self._KEY, keyless.alias("keyless")).agg(
             money_sum("payment_value").alias("value_type_payment"),

@@ -153,7 +153,7 @@ def as_csv_files(bodies: list[tuple[str, str]]) -> list[dict]:
 
 
 def dirty_shop(seed: int = 7) -> dict[str, list[dict]]:
-    """Few keys, so they repeat and collide; one hot value per key; nulls and extremes everywhere."""
+    """Few keys, so that they repeat; one hot value per key; nulls and extremes everywhere."""
     rng = random.Random(seed)
 
     def ids(prefix: str, count: int):
@@ -167,11 +167,13 @@ def dirty_shop(seed: int = 7) -> dict[str, list[dict]]:
 
     def money():
         extremes = [0, -500, 9_999_999_999]
-        return Decimal(rng.choice(extremes) if rng.random() < 0.1 else rng.randrange(900)).scaleb(-2)
+        cents = rng.choice(extremes) if rng.random() < 0.1 else rng.randrange(900)
+        return Decimal(cents).scaleb(-2)
 
     def time():
-        # The first is an hour that New York's clocks skip.
-        edges = [datetime(2023, 3, 12, 2, 30), datetime(2023, 10, 1), datetime(2022, 10, 31, 23, 59)]
+        # New York's clocks skip the first, so a conversion would merge it with the second.
+        edges = [datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 12, 3, 30)]
+        edges += [datetime(2023, 10, 1), datetime(2022, 10, 31, 23, 59)]
         spread = datetime(2023, 8, 1) + timedelta(hours=12 * rng.randrange(300))
         return rng.choice(edges) if rng.random() < 0.2 else spread
 

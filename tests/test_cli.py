@@ -51,7 +51,8 @@ def test_ingested_files_serve_as_a_data_folder(spark, csv_folder, tmp_path, caps
     database = Derby.embedded(spark, str(tmp_path / "derby"))
     config = tmp_path / "database.ini"
     # The credentials are made up for the test.
-    config.write_text(f"[database]\nurl = jdbc:derby:{tmp_path}/derby\nuser = app\npassword = 100%\n")
+    url = f"jdbc:derby:{tmp_path}/derby"
+    config.write_text(f"[database]\nurl = {url}\nuser = app\npassword = 100%\n")
     assert main(["to-database", data_dir, str(config)]) == 0
     assert as_lines(database.read("fato_payments")) == TINY_WAREHOUSE["fato_payments"]
 

@@ -18,7 +18,8 @@ def data_dir(request):
 def test_distinct_buyers_are_within_five_percent(spark, data_dir):
     buyers = defaultdict(set)
     for sale in sql(data_dir, definition("dated_sales")).to_pylist():
-        buyers[sale["product_category_name"], sale["purchase_month"]].add(sale["customer_unique_id"])
+        group = sale["product_category_name"], sale["purchase_month"]
+        buyers[group].add(sale["customer_unique_id"])
 
     result = sorted(queries.approx_distinct_buyers(spark, data_dir).collect())
     assert [row[:2] for row in result] == sorted(buyers)

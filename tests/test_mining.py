@@ -11,7 +11,16 @@ from starmart.mining.centrality import copurchase_rank
 from starmart.mining.identity import identity_groups
 from starmart.mining.themes import complaint_themes
 from starmart.sources.exports import read_export
-from tests.support import assert_as_defined, assert_same_rows, export, exports_of, read_shop, rows, sql, table
+from tests.support import (
+    assert_as_defined,
+    assert_same_rows,
+    export,
+    exports_of,
+    read_shop,
+    rows,
+    sql,
+    table,
+)
 
 
 def plain_rank(items: list[dict], iterations: int) -> list[tuple]:
@@ -46,7 +55,8 @@ def test_rank_equals_plain_power_iteration(spark, sample_dir):
 def test_results_do_not_depend_on_which_orders_count_as_bulk(spark, dirty_dir, bulk_order_rows):
     baskets = Baskets.of(read_export(spark, dirty_dir, "order_items"), bulk_order_rows)
     assert_as_defined(bought_together(baskets), "products_bought_together", dirty_dir)
-    assert_same_rows(copurchase_rank(baskets, 3), plain_rank(read_shop(dirty_dir, "order_items"), 3))
+    expected = plain_rank(read_shop(dirty_dir, "order_items"), 3)
+    assert_same_rows(copurchase_rank(baskets, 3), expected)
 
 
 def test_an_order_of_the_whole_catalogue_needs_no_pairs(spark):
@@ -57,7 +67,8 @@ def test_an_order_of_the_whole_catalogue_needs_no_pairs(spark):
 
     assert rows(bought_together(baskets)) == [("1", "2", 2, 2, 2, 1.0)]
     ranks = copurchase_rank(baskets, iterations=2)
-    assert sorted(ranks.groupBy("neighbours").count().collect()) == [(2, 1), (size - 1, size - 2), (size, 2)]
+    by_neighbours = dict(ranks.groupBy("neighbours").count().collect())
+    assert by_neighbours == {2: 1, size - 1: size - 2, size: 2}
     assert ranks.groupBy().sum("score").first()[0] == pytest.approx(1)
 
 
@@ -76,7 +87,10 @@ def test_only_things_that_a_person_holds_link_persons(spark):
             *("o6 cg", "o6 nobody", "o7 ch", "o7 nobody"),
         ),
         "reviews": named(
-            "order_id review_id", "o1", "o2 r2", "o3 r3", "o4 r4", "o5 r3", "o5 r4", "o6 r6", "o7 r7"
+            "order_id review_id",
+            *("o1", "o2 r2"),
+            *("o3 r3", "o4 r4", "o5 r3", "o5 r4"),
+            *("o6 r6", "o7 r7"),
         ),
     }
     groups = identity_groups(exports_of(spark, shop))
@@ -87,7 +101,7 @@ def test_only_things_that_a_person_holds_link_persons(spark):
 def test_planted_complaints_are_found_and_laid_at_the_right_category(spark):
     # The comments are made up for the test.
     comments = [
-        *[("vases", 1, f"Bom dia. O {thing} chegou quebrado!") for thing in ("vaso", "pote", "vaso")],
+        *[("vases", 1, f"Bom dia. O {it} chegou quebrado!") for it in ("vaso", "pote", "vaso")],
         ("vases", 2, "bom dia, " * 3_000 + "CHEGOU QUEBRADO 😠, chegou quebrado"),
         *[("books", 1, "Bom dia, não recebi")] * 3,
         ("unknown", 2, "não o recebi"),
@@ -98,10 +112,10 @@ def test_planted_complaints_are_found_and_laid_at_the_right_category(spark):
         ("books", 4, None),
     ]
     reviews = [
-        {"review_id": f"r{n}", "order_id": f"o{n}", "review_score": score, "review_comment_message": text}
+        dict(review_id=f"r{n}", order_id=f"o{n}", review_score=score, review_comment_message=text)
         for n, (_, score, text) in enumerate(comments)
     ]
-    known = [(f"o{n}", category) for n, (category, _, _) in enumerate(comments) if category != "unknown"]
+    known = [(f"o{n}", name) for n, (name, _, _) in enumerate(comments) if name != "unknown"]
     categories = table(spark, "order_id string, product_category_name string", *known)
 
     themes = complaint_themes(export(spark, "reviews", reviews + reviews[:2]), categories)

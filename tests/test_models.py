@@ -32,7 +32,8 @@ def shop(request):
 def test_categories(spark, shop):
     data_dir, learnable = shop
     last_first = sorted(read_shop(data_dir, "products"), key=lambda row: -row["row_pos"])
-    actual = {r["product_id"]: r["product_category_name"] for r in last_first if r["product_id"] is not None}
+    actual = {row["product_id"]: row["product_category_name"] for row in last_first}
+    actual.pop(None, None)
     targets = {key: c for key, c in actual.items() if c is None or key.endswith(("0", "1", "2"))}
     trained = Counter(c for key, c in actual.items() if key not in targets)
 
@@ -42,7 +43,8 @@ def test_categories(spark, shop):
     if learnable:
         tested = [row for row in result if row.actual_category is not None]
         naive = np.mean([row.actual_category == trained.most_common(1)[0][0] for row in tested])
-        assert np.mean([row.actual_category == row.predicted_category for row in tested]) > naive + 0.3
+        accuracy = np.mean([row.actual_category == row.predicted_category for row in tested])
+        assert accuracy > naive + 0.3
 
 
 def test_held_out_categories_do_not_train_and_blocks_change_nothing(spark, sample_dir, monkeypatch):
@@ -50,14 +52,16 @@ def test_held_out_categories_do_not_train_and_blocks_change_nothing(spark, sampl
     expected = categories.propose_categories(products, held_out).drop("actual_category")
     monkeypatch.setattr(categories, "_CATEGORIES_PER_BLOCK", 7)
     relabelled = F.when(held_out, "leak").otherwise(F.col("product_category_name"))
-    again = categories.propose_categories(products.withColumn("product_category_name", relabelled), held_out)
+    leaky = products.withColumn("product_category_name", relabelled)
+    again = categories.propose_categories(leaky, held_out)
     assert rows(again.drop("actual_category")) == rows(expected)
 
 
 def test_low_scores(spark, shop):
     data_dir, learnable = shop
     last_first = sorted(read_shop(data_dir, "reviews"), key=lambda row: -row["row_pos"])
-    is_low = {r["order_id"]: r["review_score"] <= 2 for r in last_first if r["review_score"] is not None}
+    scored = [row for row in last_first if row["review_score"] is not None]
+    is_low = {row["order_id"]: row["review_score"] <= 2 for row in scored}
     recent = f"{definition('last_order_rows')} WHERE order_purchase_timestamp >= '{CUTOFF}'"
 
     result = queries.low_score_prediction(spark, data_dir).collect()
@@ -65,7 +69,8 @@ def test_low_scores(spark, shop):
     assert rows(row[:2] for row in result) == rows(expected)
     assert all(0 <= row.low_probability <= 1 for row in result)
     if learnable:
-        low, fine = ([r.low_probability for r in result if r.is_low is flag] for flag in (True, False))
+        low = [row.low_probability for row in result if row.is_low]
+        fine = [row.low_probability for row in result if row.is_low is False]
         assert np.greater.outer(low, fine).mean() > 0.7
 
 
@@ -81,7 +86,8 @@ def test_freight(spark, shop):
     data_dir, learnable = shop
     training, targets = [], []
     for item in read_shop(data_dir, "order_items"):
-        trains = item["freight_value"] is not None and (item["shipping_limit_date"] or CUTOFF) < CUTOFF
+        is_past = (item["shipping_limit_date"] or CUTOFF) < CUTOFF
+        trains = is_past and item["freight_value"] is not None
         (training if trains else targets).append((item["row_pos"], item["freight_value"]))
 
     result = queries.freight_estimate(spark, data_dir).collect()
@@ -144,7 +150,8 @@ def test_recommendations(spark, shop):
 
     def best_five(person: str, taste: Counter) -> list[tuple]:
         unowned = buyers.keys() - owned[person]
-        scored = [(-buyers[p] * (taste[category[p]] / demand[category[p]] + prior), p) for p in unowned]
+        appeal = {name: taste[name] / demand[name] + prior for name in demand}
+        scored = [(-buyers[p] * appeal[category[p]], p) for p in unowned]
         return [(person, n, p, -score) for n, (score, p) in enumerate(sorted(scored)[:5], start=1)]
 
     def hits(lists: list[tuple]) -> int:
@@ -161,7 +168,8 @@ def test_forecast(spark, shop):
     data_dir, learnable = shop
     start = queries.FORECAST_START
     sales = pd.DataFrame(sql(data_dir, definition("dated_sales")).to_pylist())
-    counts = Counter(sales.groupby(["customer_state", "purchase_date"]).order_id.nunique().to_dict())
+    daily = sales.groupby(["customer_state", "purchase_date"]).order_id.nunique()
+    counts = Counter(daily.to_dict())
     states = {state for state, day in counts if day < start}
     horizon = [(state, start + timedelta(n)) for state in states for n in range(28)]
 
@@ -170,7 +178,7 @@ def test_forecast(spark, shop):
     assert all(0 <= row.forecast_orders < np.inf for row in result)
     if learnable:
         last_week = {day: start + timedelta((day - start).days % 7 - 7) for _, day in horizon}
-        naive = sum((counts[state, day] - counts[state, last_week[day]]) ** 2 for state, day in horizon)
+        naive = sum((counts[s, day] - counts[s, last_week[day]]) ** 2 for s, day in horizon)
         assert sum((row.actual_orders - row.forecast_orders) ** 2 for row in result) < 0.8 * naive
 
 

@@ -69,8 +69,9 @@ def test_excluding_values_keeps_nulls_and_looking_up_null_finds_nothing(sample):
 
 
 def test_dedupe_keeps_a_whole_row_even_if_it_holds_nulls(sample):
-    assert rows(groups.dedupe_first(sample, ["key"])) == [(None, 3, 4), ("a", 2, None), ("b", 7, None)]
-    assert rows(groups.dedupe_last(sample, ["key"])) == [(None, 4, 6), ("a", 9, 1), ("b", 7, None)]
+    first, last = groups.dedupe_first(sample, ["key"]), groups.dedupe_last(sample, ["key"])
+    assert rows(first) == [(None, 3, 4), ("a", 2, None), ("b", 7, None)]
+    assert rows(last) == [(None, 4, 6), ("a", 9, 1), ("b", 7, None)]
     assert positions(groups.distinct_rows(sample)) == [2, 3, 4, 5, 7]
 
 
@@ -92,7 +93,8 @@ def test_duplicates_include_the_first_occurrence_and_null_keys(sample):
 
 
 def test_null_keys_match_only_when_asked(spark, sample):
-    labels = table(spark, "key string, label string", (None, "none"), ("b", "x"), ("b", "y"), ("", "z"))
+    values = [(None, "none"), ("b", "x"), ("b", "y"), ("", "z")]
+    labels = table(spark, "key string, label string", *values)
     joined = joins.left_join(sample, labels, "key").where("row_pos < 8").select("row_pos", "label")
     assert rows(joined) == [(2, None), (3, "none"), (4, "none"), (5, None), (7, "x"), (7, "y")]
     assert positions(joins.star_join(sample, {"key": labels})) == [7, 7]

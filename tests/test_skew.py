@@ -41,15 +41,14 @@ def test_the_probe_finds_hot_keys_and_nothing_else(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_join_between_aggregations_on_its_key_is_still_split(spark, how):
+    def is_split(joined) -> bool:
+        return "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.hash(*joined.columns))))
+
     with settings(spark, AS_IF_LARGE):
         fact = third_in_one_key(spark)
         dimension = fact.groupBy("key").count()
-        plain, split = (
-            final_plan(joined.groupBy("key").agg(F.max(F.hash(*joined.columns))))
-            for joined in (fact.join(dimension, "key", how), joins.skew_join(fact, dimension, "key", how))
-        )
-    assert "skew=true" not in plain
-    assert "skew=true" in split
+        assert not is_split(fact.join(dimension, "key", how))
+        assert is_split(joins.skew_join(fact, dimension, "key", how))
 
 
 @pytest.mark.parametrize("hot", ["'0'", "null"])
@@ -71,10 +70,12 @@ def test_a_side_is_broadcast_only_within_the_size_limit(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["fato_sales", "sales_null", "fato_payments", "payments_null", "customer_address_history"]
+    "name",
+    ["fato_sales", "sales_null", "fato_payments", "payments_null", "customer_address_history"],
 )
 def test_results_are_the_same_when_many_keys_count_as_hot(spark, dirty_dir, name):
-    with settings(spark, AS_IF_LARGE | {HOT_KEY_ROWS_SETTING: "3", "spark.sql.shuffle.partitions": "3"}):
+    nearly_all_hot = {HOT_KEY_ROWS_SETTING: "3", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, AS_IF_LARGE | nearly_all_hot):
         assert_as_defined(all_queries()[name](spark, dirty_dir), name, dirty_dir)
 
 

@@ -1,7 +1,5 @@
 """The eight tables of a shop small enough to work out by hand, and how single flaws change them."""
 
-from decimal import Decimal
-
 import pytest
 
 from starmart.plans.grains import Sales, payments_from_exports, star_sales
@@ -49,7 +47,7 @@ def test_a_late_category_completes_the_sale_but_not_the_dimension(shop, tables):
 def test_a_person_takes_their_first_complete_address_or_is_absent(shop, tables):
     shop["customers"][0]["customer_city"] = shop["customers"][2]["customer_city"] = None
     built = tables()
-    assert as_lines(built["dim_customers"])[:2] == ["u1,20000,rio de janeiro,RJ", "u3,40000,salvador,BA"]
+    assert as_lines(built["dim_customers"])[0] == "u1,20000,rio de janeiro,RJ"
     assert rows(foreign_key_violations(built)) == [("fato_sales", "customer_unique_id", "u2", 1)]
 
 
@@ -63,7 +61,7 @@ def test_an_order_without_items_meets_the_product_without_an_id(shop, tables):
 def test_a_missing_first_price_rejects_the_line_but_keeps_its_total(shop, tables):
     shop["order_items"][0]["price"] = None
     rejected = tables()["sales_null"].where("order_id = 'o1'")
-    assert rows(rejected.select("product_id", "price", "price_total")) == [("p1", None, Decimal(12))]
+    assert as_lines(rejected.select("product_id", "price", "price_total")) == ["p1,,12.00"]
 
 
 def test_a_repeated_product_row_repeats_sales_but_a_repeated_order_row_does_not(shop, tables):

@@ -60,7 +60,8 @@ def run_with_a_crash(spark, name: str, sources: list[str], tmp_path: Path, monke
 @pytest.mark.parametrize("name", JOBS)
 def test_no_row_is_lost_or_doubled(spark, dirty_dir, tmp_path, monkeypatch, name):
     sources, rejected = JOBS[name]
-    assert_as_defined(run_with_a_crash(spark, name, sources, tmp_path, monkeypatch), name, dirty_dir)
+    stored = run_with_a_crash(spark, name, sources, tmp_path, monkeypatch)
+    assert_as_defined(stored, name, dirty_dir)
     if rejected:
         expected = sql(dirty_dir, rejected)
         quarantine = spark.read.parquet(str(tmp_path / "target" / "quarantine"))
