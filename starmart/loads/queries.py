@@ -108,7 +108,7 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped.store(load, sound, [FATO_PAYMENTS])
 
     restarted = Warehouse(spark, stopped.path, stopped.database)
-    restarted.resume(*screen(build_tables(read_exports(spark, data_dir))))
+    full.load_with_quarantine(read_exports(spark, data_dir), restarted, resume=True)
     return restarted.tables()["fato_payments"]
 
 

@@ -26,6 +26,8 @@ _NOT_A_WORD = r"[^\p{L}\p{M}]+"
 # Stop words that reverse a clause's meaning, and so are kept.
 _NEGATIONS = {"não", "nem", "sem"}
 _PHRASE_WORDS = (2, 3, 4)
+# However small the shop, fewer reviews than this make no theme.
+_MIN_REVIEWS = 3
 
 
 def _review_clauses(reviews: DataFrame) -> DataFrame:
@@ -80,16 +82,18 @@ def _clause_themes(mentions: DataFrame, min_reviews: int, min_contrast: float) -
 
 
 def complaint_themes(
-    reviews: DataFrame, order_categories: DataFrame, min_reviews: int = 3, min_contrast: float = 3.0
+    reviews: DataFrame, order_categories: DataFrame, one_in: int = 200, min_contrast: float = 3.0
 ) -> DataFrame:
     """One row per complaint theme and category of the orders whose reviews raise it.
 
-    A theme is raised by at least ``min_reviews`` low-scored reviews, and its phrase is at least
+    A theme is raised by at least one in ``one_in`` low-scored reviews, and its phrase is at least
     ``min_contrast`` times as common there as elsewhere. ``example`` is its commonest wording.
     ``complaint_rate`` is the fraction of all the category's reviews that raise it, and ``lift``
     compares that with the whole shop. Orders without a known category count under a null one.
     """
     reviewed = stage(_review_clauses(reviews), "review-clauses")
+    all_reviews, low_reviews = reviewed.agg(F.count("*"), F.count_if("is_low")).first()
+    min_reviews = max(_MIN_REVIEWS, low_reviews // one_in)
     mentions = reviewed.select(*_REVIEW, "is_low", F.explode("clauses").alias("clause"))
     clause_themes = stage(_clause_themes(mentions, min_reviews, min_contrast), "clause-themes")
     raised = skew_join(mentions.where("is_low"), clause_themes, "clause")
@@ -119,5 +123,5 @@ def complaint_themes(
         "reviews",
         "category_reviews",
         rate.alias("complaint_rate"),
-        (rate * reviewed.count() / F.col("theme_reviews")).alias("lift"),
+        (rate * all_reviews / F.col("theme_reviews")).alias("lift"),
     )

@@ -6,12 +6,12 @@ while rows are few, and no two consecutive joins share a key, so each can be spl
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import or_zero
 from starmart.functions.nulls import any_null
-from starmart.operators.filters import quarantine_split
+from starmart.operators.columns import with_costly_columns
 from starmart.operators.groups import collapse_groups, dedupe_first, distinct_rows, group_totals
 from starmart.operators.joins import left_join
 from starmart.operators.ordering import dense_id, split_with_dense_ids
@@ -34,30 +34,35 @@ class Candidates:
 
     def fact(self) -> DataFrame:
         """The fact alone, numbered from 1."""
-        return self._numbered(self._split()[0], self.fact_table)
+        return self._numbered(self.rows.where(~self._incomplete()), self.fact_table)
 
     def rejects(self) -> DataFrame:
         """The reject table alone, numbered from 1."""
-        return self._numbered(self._split()[1], self.reject_table)
+        return self._numbered(self.rows.where(self._incomplete()), self.reject_table)
 
     def tables(self) -> dict[str, DataFrame]:
         """Both tables by name, from one run of the joins and one sort."""
-        incomplete = any_null(self.reject_table.data_columns)
-        sides = split_with_dense_ids(self.rows, incomplete, "_id", self.order)
+        sides = split_with_dense_ids(self.rows, self._incomplete(), "_id", self.order)
         return {
             table.name: side.withColumnRenamed("_id", table.surrogate_id).select(*table.columns)
             for table, side in zip((self.fact_table, self.reject_table), sides)
         }
 
-    def unnumbered(self) -> dict[str, DataFrame]:
-        """Both tables by name without their surrogate ids, which spares the sort."""
+    def unnumbered(self, use_both: bool = False) -> dict[str, DataFrame]:
+        """Both tables by name without their surrogate ids, which spares the sort.
+
+        If one query will ``use_both``, the test for nulls is kept above the joins. The two tables
+        then share every shuffle, instead of each pushing its own filter down.
+        """
+        test = {"_incomplete": self._incomplete()}
+        rows = with_costly_columns(self.rows, test) if use_both else self.rows.withColumns(test)
         return {
-            table.name: side.select(*table.data_columns)
-            for table, side in zip((self.fact_table, self.reject_table), self._split())
+            table.name: rows.where(F.col("_incomplete") == is_rejected).select(*table.data_columns)
+            for table, is_rejected in ((self.fact_table, False), (self.reject_table, True))
         }
 
-    def _split(self) -> tuple[DataFrame, DataFrame]:
-        return quarantine_split(self.rows, self.reject_table.data_columns)
+    def _incomplete(self) -> Column:
+        return any_null(self.reject_table.data_columns)
 
     def _numbered(self, side: DataFrame, table: Table) -> DataFrame:
         rows = side.select(*table.data_columns, *self.order)

@@ -42,12 +42,15 @@ def build_tables(exports: Exports) -> dict[str, DataFrame]:
     return {name: df for tables in built for name, df in tables.items()}
 
 
-def unnumbered_tables(exports: Exports) -> dict[str, DataFrame]:
-    """The eight tables without surrogate ids, unsorted and unstaged, for a single look at them."""
+def unnumbered_tables(exports: Exports, use_all: bool = False) -> dict[str, DataFrame]:
+    """The eight tables without surrogate ids, unsorted and unstaged, for a single look at them.
+
+    Pass ``use_all`` if that look takes in the facts together with their reject tables.
+    """
     return {
         **dimension_tables(exports),
-        **payment_candidates(exports).unnumbered(),
-        **sale_candidates(exports).unnumbered(),
+        **payment_candidates(exports).unnumbered(use_all),
+        **sale_candidates(exports).unnumbered(use_all),
         "products_null": dimensions.incomplete_products(exports.products).drop(POSITION),
     }
 

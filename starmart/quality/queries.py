@@ -34,7 +34,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every export and built table, as a sanity check on a run."""
     exports = read_exports(spark, data_dir)
     sources = {table_name(source): exports[source] for source in EXPORT_COLUMNS}
-    return row_counts(sources | unnumbered_tables(exports))
+    return row_counts(sources | unnumbered_tables(exports, use_all=True))
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,9 +109,14 @@ def test_a_stopped_load_can_be_resumed_wherever_it_stopped(spark, warehouse, tin
     assert contents(restarted.tables()) == TINY_WAREHOUSE
 
 
-def test_resuming_needs_a_stopped_load_and_the_same_input(warehouse, tiny_tables):
-    with pytest.raises(LoadRefused, match="no unfinished load"):
+def test_resuming_before_the_start_or_after_the_end_gives_one_load(warehouse, tiny_tables):
+    for _ in range(2):
         warehouse.resume(tiny_tables)
+    assert [load.finished for load in warehouse.loads()] == [True]
+    assert contents(warehouse.tables()) == TINY_WAREHOUSE
+
+
+def test_resuming_needs_the_same_input(warehouse, tiny_tables):
     warehouse.store(warehouse.begin(tiny_tables), tiny_tables, [TABLES["dim_products"]])
     with pytest.raises(LoadRefused, match="different input"):
         warehouse.resume(only_new_products(tiny_tables))
