@@ -7,6 +7,7 @@ from starmart.operators.filters import exclude_values, key_lookup, split_by_valu
 from starmart.operators.groups import duplicate_rows
 from starmart.plans import dimensions, extracts, facts, order_model, star
 from starmart.sources.exports import read_export, read_exports
+from starmart.storage.files import write_outputs
 from starmart.storage.scratch import new_output_folder
 
 
@@ -103,18 +104,33 @@ def fato_itens_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_model.fato_itens_orders(sales)
 
 
-def split_items_on_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sold units with and without a product category; ``side`` names the output of each."""
+def split_items_on_category(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Sold units with and without a product category; ``side`` names the output of each.
+
+    Given a ``target``, the two outputs are also written there as tables of their own.
+    """
     exports = read_exports(spark, data_dir)
     clean, rejected = extracts.items_by_category_presence(exports.order_items, exports.products)
-    sides = stack_labelled({"clean": clean, "rejected": rejected}, "side")
-    return sides.select(*clean.columns, "side")
+    outputs = {"clean": clean, "rejected": rejected}
+    if target:
+        write_outputs(outputs, target)
+    return stack_labelled(outputs, "side").select(*clean.columns, "side")
+
 
+def split_orders_by_status(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """The canceled, shipped, unavailable and invoiced order rows, one output after another.
 
-def split_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The canceled, shipped, unavailable and invoiced order rows, one output after another."""
+    Given a ``target``, each output is also written there as a table of its own, even if empty.
+    """
     orders = read_export(spark, data_dir, "orders")
-    return stack(split_by_value(orders, "order_status", extracts.UNDELIVERED_STATUSES).values())
+    outputs = split_by_value(orders, "order_status", extracts.UNDELIVERED_STATUSES)
+    if target:
+        write_outputs(outputs, target)
+    return stack(outputs.values())
 
 
 def exclude_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,14 @@ def table_name(source: str) -> str:
     return f"shop_{source}"
 
 
+def file_name(source: str) -> str:
+    """The name of the Parquet file, or folder of Parquet files, that holds an export."""
+    return f"{table_name(source)}.parquet"
+
+
 def table_path(data_dir: str, source: str) -> str:
-    """The Parquet file, or folder of Parquet files, that holds an export."""
-    return f"{data_dir}/{table_name(source)}.parquet"
+    """Where an export lies in a data folder."""
+    return f"{data_dir}/{file_name(source)}"
 
 
 class Exports:

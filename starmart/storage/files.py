@@ -1,9 +1,13 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop file system."""
 
 import re
+from collections.abc import Mapping
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.session import side_by_side
 
 
 def _locate(spark: SparkSession, path: str):
@@ -38,6 +42,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
+def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each frame, side by side, as a new Parquet table of its name inside ``folder``."""
+    spark = next(iter(outputs.values())).sparkSession
+    writes = (partial(df.write.parquet, f"{folder}/{name}") for name, df in outputs.items())
+    side_by_side(spark, *writes)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _locate(spark, path)

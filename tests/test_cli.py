@@ -6,6 +6,7 @@ from starmart.cli import main
 from starmart.storage.derby import Derby
 from starmart.storage.warehouse import Warehouse
 from tests.shops import TINY_WAREHOUSE, as_lines, tiny_shop, write_csv_folder
+from tests.support import write_shop
 
 
 @pytest.fixture
@@ -57,6 +58,19 @@ def test_ingested_files_serve_as_a_data_folder(spark, csv_folder, tmp_path, caps
     assert as_lines(database.read("fato_payments")) == TINY_WAREHOUSE["fato_payments"]
 
 
+def test_a_folder_without_csv_files_cannot_empty_the_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["etl", str(tmp_path), str(tmp_path / "warehouse"), "--mode", "overwrite"])
+
+
+def test_splits_deliver_each_output_as_a_table_even_an_empty_one(spark, tmp_path):
+    data_dir, target = write_shop(tmp_path, tiny_shop()), tmp_path / "outputs"
+    for name in "split_orders_by_status", "split_items_on_category":
+        assert main(["query", name, data_dir, "--target", str(target)]) == 0
+    sizes = {path.name: spark.read.parquet(str(path)).count() for path in target.iterdir()}
+    assert sizes == dict(canceled=1, shipped=1, unavailable=1, invoiced=0, clean=6, rejected=1)
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
