@@ -6,7 +6,8 @@ it that covers the most text overall, so overlapping fragments of one remark mer
 Themes come from the data alone; the only word list is Spark's Portuguese stop words.
 """
 
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import NGram, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,20 +44,17 @@ def _review_clauses(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _with_phrases(clauses: DataFrame) -> DataFrame:
-    """One row per clause and ``phrase``: a run of neighbouring words once stop words are gone."""
+def _phrases(clauses: DataFrame) -> DataFrame:
+    """Replace each ``clause`` by its phrases: runs of adjacent words once stop words are gone."""
     stop_words = set(StopWordsRemover.loadDefaultStopWords("portuguese")) - _NEGATIONS
     remover = StopWordsRemover(
         inputCol="all_words", outputCol="words", stopWords=sorted(stop_words), caseSensitive=True
     )
-
-    def runs(length: int):
-        starting_here = F.transform("words", lambda _, at: F.slice("words", at + 1, length))
-        return F.filter(starting_here, lambda run: F.size(run) == length)
-
-    phrases = F.transform(F.concat(*map(runs, _PHRASE_WORDS)), lambda run: F.array_join(run, " "))
     worded = remover.transform(clauses.withColumn("all_words", F.split("clause", " ")))
-    return worded.select(*clauses.columns, F.explode(F.array_distinct(phrases)).alias("phrase"))
+    runs = [NGram(n=n, inputCol="words", outputCol=f"runs_of_{n}") for n in _PHRASE_WORDS]
+    phrases = F.array_distinct(F.concat(*(run.getOutputCol() for run in runs)))
+    others = clauses.drop("clause").columns
+    return PipelineModel(runs).transform(worded).select(*others, F.explode(phrases).alias("phrase"))
 
 
 def _clause_themes(mentions: DataFrame, min_reviews: int, min_contrast: float) -> DataFrame:
@@ -64,21 +62,20 @@ def _clause_themes(mentions: DataFrame, min_reviews: int, min_contrast: float) -
     clauses = mentions.groupBy("clause").agg(
         F.count_if("is_low").alias("low"), F.count_if(~F.col("is_low")).alias("other")
     )
-    clauses = stage(clauses, "clauses")
+    # Phrases carry this number instead of their clause, which can be as long as a whole comment.
+    clauses = stage(clauses.withColumn("clause_no", F.monotonically_increasing_id()), "clauses")
     all_low, all_other = (total or 0 for total in clauses.agg(F.sum("low"), F.sum("other")).first())
 
-    phrases = _with_phrases(clauses)
-    usage = phrases.groupBy("phrase").agg(
-        F.sum("low").alias("in_low"), F.sum("other").alias("rest")
-    )
-    contrast = (F.col("in_low") / max(all_low, 1)) / ((F.col("rest") + 1) / (all_other + 1))
+    usage = _phrases(clauses).groupBy("phrase")
+    usage = usage.agg(F.sum("low").alias("in_low"), F.sum("other").alias("in_other"))
+    contrast = (F.col("in_low") / max(all_low, 1)) / ((F.col("in_other") + 1) / (all_other + 1))
     complaints = usage.where((F.col("in_low") >= min_reviews) & (contrast >= min_contrast))
+
+    complaining = clauses.where("low > 0")
     coverage = F.col("in_low") * F.size(F.split("phrase", " "))
-    return (
-        skew_join(phrases.where(F.col("low") > 0), complaints, "phrase")
-        .groupBy("clause", "low")
-        .agg(F.max_by("phrase", F.struct(coverage, "phrase")).alias("theme"))
-    )
+    votes = skew_join(_phrases(complaining), complaints, "phrase").groupBy("clause_no")
+    themes = votes.agg(F.max_by("phrase", F.struct(coverage, "phrase")).alias("theme"))
+    return complaining.join(themes, "clause_no").select("clause", "low", "theme")
 
 
 def complaint_themes(

@@ -100,9 +100,10 @@ def test_only_things_that_a_person_holds_link_persons(spark):
 
 def test_planted_complaints_are_found_and_laid_at_the_right_category(spark):
     # The comments are made up for the test.
+    rambling = " ".join(map("".join, permutations("bcdfghjk")))
     comments = [
         *[("vases", 1, f"Bom dia. O {it} chegou quebrado!") for it in ("vaso", "pote", "vaso")],
-        ("vases", 2, "bom dia, " * 3_000 + "CHEGOU QUEBRADO 😠, chegou quebrado"),
+        ("vases", 2, f"{rambling} CHEGOU QUEBRADO 😠 {rambling} chegou quebrado"),
         *[("books", 1, "Bom dia, não recebi")] * 3,
         ("unknown", 2, "não o recebi"),
         ("books", 1, "capa feia"),
