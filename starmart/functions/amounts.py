@@ -19,7 +19,7 @@ def money_sum(amount: Column | str) -> Column:
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double, null where the denominator is 0 or null.
 
-    Decimals are converted first, because a decimal division would round to six places.
+    Decimals are converted first, because a decimal division keeps only six places.
     """
     operands = (F.col(side) if isinstance(side, str) else side for side in (numerator, denominator))
     return F.try_divide(*(side.cast("double") for side in operands))

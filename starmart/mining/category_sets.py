@@ -34,7 +34,7 @@ def frequent_category_sets(held: DataFrame, min_orders: int = 5, one_in: int = 2
     )
     baskets = stage(baskets.where(F.size("items") > 1).select("items"), "category-baskets")
 
-    # FP-growth takes a fraction and rounds it up to a count; the half keeps that count exact.
+    # FP-growth turns a fraction into the next whole count; the half keeps that count exact.
     min_support = (needed - 0.5) / max(baskets.count(), needed)
     found = FPGrowth(minSupport=min_support).fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(

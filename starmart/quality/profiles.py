@@ -1,4 +1,4 @@
-"""What is wrong with the exports, seen before a load: nulls, repeated keys and orphans."""
+"""What is wrong with the exports, seen before a load: nulls, repeats, orphans, misspellings."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import key_parts, key_text
+from starmart.functions.labels import folded
 from starmart.operators.columns import constant_table, stack, stack_labelled
 from starmart.operators.filters import drop_nulls
+from starmart.operators.joins import skew_join
 from starmart.schemas import EXPORT_COLUMNS, INTEGER, MONEY, POSITION, TEXT, TIME
 from starmart.sources.exports import Exports, table_name
 
@@ -34,6 +36,14 @@ LINKS = {
     "product_id": [("order_items", "products")],
 }
 
+# The columns that reports group by, in which a second spelling splits a group.
+LABELS = {
+    "customers": ["customer_city", "customer_state"],
+    "orders": ["order_status"],
+    "payments": ["payment_type"],
+    "products": ["product_category_name"],
+}
+
 # Every value goes to one of three slots, so that all columns can share one shuffle.
 _CELL = ["text", "number", "time"]
 _AS_CELL = {
@@ -123,3 +133,24 @@ def _orphans_by(exports: Exports, key: str) -> DataFrame:
 def orphans(exports: Exports) -> DataFrame:
     """The keys that one export holds and a linked export lacks, with the rows that hold them."""
     return stack(_orphans_by(exports, key) for key in LINKS)
+
+
+def spelling_variants(exports: Exports) -> DataFrame:
+    """Labels that differ from a commoner one only in case, accents, spacing or Unicode form."""
+    labels = {
+        table_name(source): exports[source].unpivot([], columns, "column_name", "variant")
+        for source, columns in LABELS.items()
+    }
+    spellings = (
+        drop_nulls(stack_labelled(labels, "table_name"))
+        .groupBy("table_name", "column_name", "variant")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", folded("variant"))
+    )
+    group = ["table_name", "column_name", "folded"]
+    commonest_then_shortest = F.struct("row_count", -F.length("variant"), "variant")
+    usual = spellings.groupBy(*group).agg(
+        F.max_by("variant", commonest_then_shortest).alias("usual_spelling")
+    )
+    variants = skew_join(spellings, usual, group).where("variant != usual_spelling")
+    return variants.select("table_name", "column_name", "variant", "usual_spelling", "row_count")

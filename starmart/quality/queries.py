@@ -52,6 +52,11 @@ def source_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.orphans(read_exports(spark, data_dir))
 
 
+def source_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odd spellings of cities, states, statuses, payment types and categories, with the usual."""
+    return profiles.spelling_variants(read_exports(spark, data_dir))
+
+
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which missing values put sales and payments in the reject tables, and how many."""
     return reconciliation.reject_reasons(unnumbered_tables(read_exports(spark, data_dir)))

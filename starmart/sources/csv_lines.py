@@ -1,0 +1,67 @@
+"""Finding the records of a CSV file that many tasks read at once, one block of lines each.
+
+A line break ends a record unless it is inside quotes, which a task cannot know from its own block.
+But a line can do only three things to that state: keep it, flip it, or settle it whatever it was.
+So the state follows from the last settling line and the flips since, and both are running totals.
+"""
+
+from collections.abc import Callable
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmart.functions.csv_text import ends_in_quotes
+from starmart.storage.scratch import stage
+
+_BLOCK = ["file_id", "block"]
+
+
+def _running(lines: DataFrame, column: str, aggregate: Callable, combine: Callable) -> DataFrame:
+    """Replace a non-negative column by its aggregate over the file's lines up to this one."""
+    earlier = Window.partitionBy("file_id").orderBy("block")
+    before = aggregate(column).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = lines.groupBy(*_BLOCK).agg(aggregate(column).alias(column))
+    carried = blocks.select(*_BLOCK, F.coalesce(before, F.lit(0)).alias("carried"))
+    in_block = aggregate(column).over(Window.partitionBy(*_BLOCK).orderBy("slot"))
+    joined = lines.join(carried, _BLOCK)
+    return joined.withColumn(column, combine(F.col("carried"), in_block)).drop("carried")
+
+
+def _bit(condition: Column) -> Column:
+    return condition.cast("long")
+
+
+def _with_record_ends(lines: DataFrame) -> DataFrame:
+    """Add ``ends``, 1 on the last line of each record, and drop the blank lines between records."""
+    from_outside = ends_in_quotes(F.col("value"))
+    from_inside = ends_in_quotes(F.concat(F.lit('"'), "value"))
+    lines = lines.withColumns({"from_outside": from_outside, "from_inside": from_inside})
+    lines = lines.withColumn("flips", _bit(F.col("from_outside") & ~F.col("from_inside")))
+    lines = stage(_running(lines, "flips", F.sum, add), "csv-flips")
+
+    # The latest settling line has the largest mark, and a mark's last bit offsets the flips.
+    settles = F.col("from_outside") == F.col("from_inside")
+    offset = (_bit(F.col("from_outside")) + F.col("flips")) % 2
+    place = F.col("block") + F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("slot"))
+    lines = lines.withColumn("mark", F.when(settles, 2 * place + offset).otherwise(0))
+    lines = _running(lines, "mark", F.max, F.greatest)
+
+    in_quotes = (F.col("mark") + F.col("flips")) % 2 == 1
+    kept = lines.where(in_quotes | F.col("value").rlike(r"\S"))
+    return stage(kept.select(*_BLOCK, "slot", "value", _bit(~in_quotes).alias("ends")), "csv-lines")
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """``file_id``, ``record_no`` from 0, and ``record``.
+
+    ``lines`` comes straight from a text scan, with ``file_id``, ``value`` and, as ``block``, the
+    byte offset of the block that the line was read from.
+    """
+    lines = lines.select(*_BLOCK, "value", F.monotonically_increasing_id().alias("slot"))
+    lines = _with_record_ends(lines)
+    lines = _running(lines.withColumn("ended", F.col("ends")), "ended", F.sum, add)
+    record_no = (F.col("ended") - F.col("ends")).alias("record_no")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "slot", "value")))
+    record = F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "")
+    return lines.groupBy("file_id", record_no).agg(record.alias("record"))

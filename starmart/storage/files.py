@@ -49,6 +49,12 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> None:
     side_by_side(spark, *writes)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, if they are missing."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, location = _locate(spark, path)

@@ -11,7 +11,7 @@ from starmart.sources.exports import table_path
 from starmart.storage.batches import BatchTable
 from starmart.streaming import queries
 from tests.shops import dirty_shop
-from tests.support import arrow_table, assert_as_defined, rows, sql
+from tests.support import arrow_table, assert_as_defined, final_plan, rows, sql
 
 # Each job's streamed sources, and the rows that belong in its quarantine.
 JOBS = {
@@ -79,3 +79,15 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, dirty_dir, tm
     queries.stream_payment_totals(spark, dirty_dir, str(tmp_path))
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.getAll == before
+
+
+def test_the_category_lookup_runs_with_adaptive_execution(spark, dirty_dir, monkeypatch):
+    plain_append, adaptive = BatchTable.append, set()
+
+    def watch(table, df, batch):
+        adaptive.add(final_plan(df).startswith("AdaptiveSparkPlan"))
+        plain_append(table, df, batch)
+
+    monkeypatch.setattr(BatchTable, "append", watch)
+    queries.stream_category_revenue(spark, dirty_dir)
+    assert adaptive == {True}
