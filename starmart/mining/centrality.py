@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from starmart.mining.baskets import PAIR, Baskets, BulkOrders
 from starmart.operators.columns import stack
-from starmart.operators.joins import sized_join, skew_join
+from starmart.operators.joins import BROADCAST_BYTES, sized_join, skew_join
 from starmart.storage.scratch import stage
 
 _BYTES_PER_SCORE = 32
-_ITERATIONS_PER_STAGE = 5
+_ITERATIONS_PER_STAGE = 10
 
 
 def _nodes(pairs: DataFrame, bulk: BulkOrders | None) -> DataFrame:
@@ -45,6 +45,7 @@ class _Network:
         pairs = stage(baskets.ordinary_pairs(), "pairs").selectExpr(both_ways, "orders")
         self.nodes = _nodes(pairs, baskets.bulk)
         self.size = self.nodes.count()
+        self._score_bytes = self.size * _BYTES_PER_SCORE
 
         sources = self.nodes.selectExpr("product_id AS product_a", "node", "weight")
         targets = self.nodes.selectExpr("product_id AS product_b", "node AS target")
@@ -56,6 +57,9 @@ class _Network:
             self.pools = stage(members.selectExpr("order_id", "node", "1 / weight part"), "pools")
             links = links.union(self.pools.selectExpr("node", "node", "-part"))
         self.links = stage(links, "links")
+        if self.pools is None and self._score_bytes <= BROADCAST_BYTES:
+            # Iterations then share this one shuffle. No target has more links than there are nodes.
+            self.links = self.links.repartition("target")
 
     def flows(self, scores: DataFrame) -> DataFrame:
         """Rows of ``node`` and ``flow`` that add up to what each node receives from the others."""
@@ -67,7 +71,7 @@ class _Network:
         return flows.union(paid_out.select("node", "flow"))
 
     def _carried(self, channels: DataFrame, scores: DataFrame, to: str) -> DataFrame:
-        scored = sized_join(channels, scores, "node", self.size * _BYTES_PER_SCORE)
+        scored = sized_join(channels, scores, "node", self._score_bytes)
         return scored.selectExpr(to, "score * part AS flow")
 
 

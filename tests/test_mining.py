@@ -18,6 +18,7 @@ from tests.support import (
     exports_of,
     read_shop,
     rows,
+    settings,
     sql,
     table,
 )
@@ -51,6 +52,13 @@ def test_rank_equals_plain_power_iteration(spark, sample_dir):
     assert_same_rows(queries.product_copurchase_rank(spark, sample_dir), expected)
 
 
+def test_rank_is_the_same_when_the_scores_are_too_many_to_broadcast(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr("starmart.mining.centrality._BYTES_PER_SCORE", 2**40)
+    expected = plain_rank(read_shop(dirty_dir, "order_items"), 20)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(queries.product_copurchase_rank(spark, dirty_dir), expected)
+
+
 @pytest.mark.parametrize("bulk_order_rows", [0, 4])
 def test_results_do_not_depend_on_which_orders_count_as_bulk(spark, dirty_dir, bulk_order_rows):
     baskets = Baskets.of(read_export(spark, dirty_dir, "order_items"), bulk_order_rows)
