@@ -117,7 +117,8 @@ def _sales_of_any_product(exports: Exports) -> Sales:
         .join(paid, "order_id", "left")
         .withColumn("paid_value", or_zero("paid_value"))
     )
-    lines = drop_nulls(order_lines(exports.order_items)).select(*_LINE)
+    needed = ["order_id", "product_id", "price", "freight_value"]
+    lines = drop_nulls(order_lines(exports.order_items), needed).select(*_LINE)
     return Sales(orders, known_persons(exports), lines)
 
 

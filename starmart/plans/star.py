@@ -47,10 +47,15 @@ def unnumbered_tables(exports: Exports, use_all: bool = False) -> dict[str, Data
 
     Pass ``use_all`` if that look takes in the facts together with their reject tables.
     """
+    payments, sales = side_by_side(
+        exports.orders.sparkSession,
+        lambda: payment_candidates(exports).unnumbered(use_all),
+        lambda: sale_candidates(exports).unnumbered(use_all),
+    )
     return {
         **dimension_tables(exports),
-        **payment_candidates(exports).unnumbered(use_all),
-        **sale_candidates(exports).unnumbered(use_all),
+        **payments,
+        **sales,
         "products_null": dimensions.incomplete_products(exports.products).drop(POSITION),
     }
 
