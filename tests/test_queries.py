@@ -1,38 +1,50 @@
 """Every query against its plain SQL statement, and on a shop without any rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmart.catalog import all_queries
 from starmart.definitions import has_definition
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, final_plan
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
+CORE = ["fato_sales", "fato_payments", "sales_cube", "sales_by_payment_type", "warehouse_bulk_load"]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_dirty_shop(spark, dirty_dir, name):
-    result = QUERIES[name](spark, dirty_dir)
-    assert_as_defined(result, name, dirty_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The query of each selected test, started ahead: on small data one leaves most cores idle."""
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    def run(name: str, data_dir: str):
+        result = QUERIES[name](spark, data_dir)
+        return result, final_plan(result), data_dir
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, shop): pool.submit(run, name, request.getfixturevalue(f"{shop}_dir"))
+            for name, shop in ((case["name"], case["shop"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["fato_sales", "fato_payments", "sales_cube", "sales_by_payment_type", "warehouse_bulk_load"],
+    "name, shop", [(name, "dirty") for name in DEFINED] + [(name, "sample") for name in CORE]
 )
-def test_sample_shop(spark, sample_dir, name):
-    assert_as_defined(QUERIES[name](spark, sample_dir), name, sample_dir)
+def test_result_is_as_defined(runs, name, shop):
+    result, plan, data_dir = runs[name, shop].result()
+    assert_as_defined(result, name, data_dir)
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_shop(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize("name, shop", [(name, "empty") for name in QUERIES])
+def test_no_rows_is_no_error(runs, name, shop):
+    result, _, data_dir = runs[name, shop].result()
     if name == "warehouse_etl":
         assert [row[1:] for row in result.collect()] == [(0, 0, 0, 0)] * 8
     elif name in DEFINED:
-        assert_as_defined(result, name, empty_dir)
+        assert_as_defined(result, name, data_dir)
     else:
         assert result.collect() == []
