@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import day_of
+from starmart.operators.columns import stack
 from starmart.operators.filters import drop_nulls
 from starmart.operators.joins import skew_join
 from starmart.schemas import INTEGER, LONG, POSITION, TEXT, TIME
@@ -14,24 +16,35 @@ from starmart.streaming.job import StreamJob
 
 _PURCHASED = "order_purchase_timestamp"
 _ANSWERED = "review_answer_timestamp"
-_ORDER = {"order_pos": LONG, "order_id": TEXT, _PURCHASED: TIME}
+_ORDER = {"order_pos": LONG, "order_id": TEXT, _PURCHASED: TIME, "day": INTEGER}
 _REVIEW = {
     "review_pos": LONG,
     "order_id": TEXT,
     "review_id": TEXT,
     "review_score": INTEGER,
     _ANSWERED: TIME,
+    "day": INTEGER,
 }
 _PAIR = ["order_pos", "review_pos", "order_id", "review_id", "review_score", _PURCHASED, _ANSWERED]
 
 
 def orders_and_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """The rows of both streams that could ever match, as the one input of ``OrderReviewMatch``."""
-    orders = drop_nulls(orders.withColumnRenamed(POSITION, "order_pos").select(*_ORDER))
-    reviews = drop_nulls(reviews.withColumnRenamed(POSITION, "review_pos").select(*_REVIEW))
+
+    def dated(df: DataFrame, position: str, time: str) -> DataFrame:
+        return df.withColumnRenamed(POSITION, position).withColumn("day", F.unix_date(day_of(time)))
+
+    orders = drop_nulls(dated(orders, "order_pos", _PURCHASED).select(*_ORDER))
+    reviews = drop_nulls(dated(reviews, "review_pos", _ANSWERED).select(*_REVIEW))
     return orders.unionByName(reviews, allowMissingColumns=True)
 
 
+def _within_reach(history: DataFrame, new: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """The stored rows from some days before the new ones to some after. Other files are skipped."""
+    first, last = new.agg(F.min("day") - before, F.max("day") + after).first()
+    return history.where(F.col("day").between(F.lit(first), F.lit(last)))
+
+
 class OrderReviewMatch(StreamJob):
     """Appends each pair of an order row and a review answered within ``days`` of the purchase.
 
@@ -42,7 +55,7 @@ class OrderReviewMatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 60):
         super().__init__(spark, folder)
-        self._window = F.make_dt_interval(F.lit(days))
+        self._days = days
         self._orders = BatchTable(spark, f"{folder}/orders", _ORDER)
         self._reviews = BatchTable(spark, f"{folder}/reviews", _REVIEW)
         pair = {name: (_ORDER | _REVIEW)[name] for name in _PAIR}
@@ -56,14 +69,18 @@ class OrderReviewMatch(StreamJob):
         )
         # Read back, the new rows have a known size. If small they are broadcast, and the history
         # is then only scanned, not shuffled.
-        new_orders, new_reviews = self._orders.read([batch]), self._reviews.read([batch])
-        with_new_order = self._match(new_orders, self._reviews.read(range(batch + 1)))
-        with_old_order = self._match(self._orders.read(range(batch)), new_reviews)
-        self._pairs.append(with_new_order.unionByName(with_old_order), batch)
+        orders, reviews = self._orders.read([batch]), self._reviews.read([batch])
+        pairs = [self._match(orders, reviews)]
+        if batch > 0:
+            old_orders = _within_reach(self._orders.read(range(batch)), reviews, before=self._days)
+            old_reviews = _within_reach(self._reviews.read(range(batch)), orders, after=self._days)
+            pairs += [self._match(old_orders, reviews), self._match(orders, old_reviews)]
+        self._pairs.append(stack(pairs), batch)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
     def _match(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-        in_time = F.col(_ANSWERED).between(F.col(_PURCHASED), F.col(_PURCHASED) + self._window)
-        return skew_join(orders, reviews, "order_id").where(in_time)
+        deadline = F.col(_PURCHASED) + F.make_dt_interval(F.lit(self._days))
+        in_time = F.col(_ANSWERED).between(F.col(_PURCHASED), deadline)
+        return skew_join(orders, reviews, "order_id").where(in_time).select(*_PAIR)

@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, and across crashes and restarts."""
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -68,6 +69,24 @@ def test_no_row_is_lost_or_doubled(spark, dirty_dir, tmp_path, monkeypatch, name
         assert rows(quarantine.select(expected.column_names)) == rows(expected)
 
 
+@pytest.mark.parametrize("arrival", [("orders", "reviews"), ("reviews", "orders")])
+def test_both_ends_of_the_review_window_match_whichever_side_comes_first(spark, tmp_path, arrival):
+    bought, second = datetime(2023, 2, 1, 23, 59, 59), timedelta(seconds=1)
+    answers = [bought - second, bought, bought + timedelta(60), bought + timedelta(60) + second]
+    review = {"review_id": "r", "order_id": "o", "review_score": 3}
+    shop = {
+        "orders": [{"order_id": "o", "order_purchase_timestamp": bought}],
+        "reviews": [review | {"review_answer_timestamp": time} for time in answers],
+    }
+    folders = {source: Path(table_path(str(tmp_path), source)) for source in arrival}
+    for folder in folders.values():
+        folder.mkdir()
+    for source, folder in folders.items():
+        pq.write_table(arrow_table(source, shop[source]), folder / "rows.parquet")
+        pairs = queries.stream_order_review_match(spark, str(tmp_path), str(tmp_path / "target"))
+    assert rows(pairs.select("review_pos")) == [(2,), (3,)]
+
+
 def test_no_file_is_lost_or_read_twice(spark, dirty_dir, tmp_path, monkeypatch):
     stored = run_with_a_crash(spark, "stream_csv_ingest", ["csv_files"], tmp_path, monkeypatch)
     assert rows(stored) == rows(queries.stream_csv_ingest(spark, dirty_dir))
