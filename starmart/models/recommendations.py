@@ -66,6 +66,7 @@ def recommend(purchases: DataFrame, length: int = 5) -> DataFrame:
 
     # An owned product joins the offers as a row without a score, which rules the product out.
     owned = purchases.select(_PERSON, "product_id")
+    # Spark applies the limit on this rank inside each task, so a heavy buyer's rows never gather.
     best_first = Window.partitionBy(_PERSON).orderBy(F.desc("score"), "product_id")
     return (
         offers.unionByName(owned, allowMissingColumns=True)

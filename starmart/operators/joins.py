@@ -15,6 +15,8 @@ from starmart.operators.skew import HotKeys, find_hot_keys
 
 BROADCAST_BYTES = 32 * 2**20
 
+_JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
+
 
 def skew_join(
     left: DataFrame,
@@ -33,6 +35,8 @@ def skew_join(
     Inner joins are split on both sides; left outer, semi and anti joins on the left only. Two of
     these joins in a row on the same key do share a shuffle: join the unique sides together first.
     """
+    if how not in _JOIN_KINDS:
+        raise ValueError(f"how must be one of {_JOIN_KINDS}, not {how!r}")
     keys = [on] if isinstance(on, str) else on
     twins = {key: f"_right_{key}" for key in keys}
     partners = (right if match_nulls else drop_nulls(right, keys)).withColumnsRenamed(twins)
@@ -62,6 +66,7 @@ def left_join(
     if not hot:
         return skew_join(left, right, key, "left", match_nulls=True)
 
+    # More shards than partitions, so that hashing them leaves no partition much fuller than others.
     shards = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     shard_count = F.when(hot.include(key), shards).otherwise(1)
     visitors = left.withColumn("_shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))

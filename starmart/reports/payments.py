@@ -31,5 +31,6 @@ def installment_mix(payments: DataFrame) -> DataFrame:
             F.avg(F.when(covers_middle, F.col(amount))).cast("double").alias("median_value"),
         )
     )
+    # By now a type has one row per installment count, however many orders it has.
     orders_of_type = F.sum("orders").over(Window.partitionBy("payment_type"))
     return mix.withColumn("order_share", ratio("orders", orders_of_type))

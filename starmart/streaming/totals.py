@@ -1,6 +1,5 @@
 """Running totals of orders, payments and category revenue."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +23,12 @@ class _Sums:
     def __init__(
         self, spark: SparkSession, path: str, key: dict[str, DataType], sums: dict[str, DataType]
     ):
-        self._key: Sequence[str] = list(key)
+        self._key = list(key)
         self._sums = sums
         self.table = KeyedTable(spark, path, key | sums, self._key)
 
     def add(self, increments: DataFrame, batch: int) -> None:
+        """Add rows of keys and amounts. Only the keys that they touch are written."""
         rows = increments.withColumn("changed", F.lit(True))
         rows = rows.unionByName(self.table.read().withColumn("changed", F.lit(False)))
         sums = (F.sum(name).cast(kind).alias(name) for name, kind in self._sums.items())

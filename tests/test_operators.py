@@ -102,6 +102,11 @@ def test_null_keys_match_only_when_asked(spark, sample):
     assert positions(joins.semi_join(sample, labels, "key", match_nulls=True)) == [3, 4, 7]
 
 
+def test_a_join_that_would_lose_right_keys_is_refused(sample):
+    with pytest.raises(ValueError, match="full"):
+        joins.skew_join(sample, sample, "key", "full")
+
+
 def test_key_checks(spark, sample):
     stored = table(spark, "key string", ("b",))
     assert rows(constraints.check_primary_key(sample.where("row_pos > 3"), ["key"])) == [
