@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import skew_join
-from starmart.storage.scratch import stage
+from starmart.storage.scratch import release, stage
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -43,6 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stage(links.where(F.col("high") != F.col("low")).distinct(), "links")
     while True:
         stepped = _small_star(_large_star(links)).groupBy("high", "low")
-        links = stage(stepped.agg(F.bool_or("moved").alias("moved")), "links")
+        superseded, links = links, stage(stepped.agg(F.bool_or("moved").alias("moved")), "links")
+        release(superseded)
         if links.where("moved").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.session import side_by_side
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -28,7 +29,7 @@ def literal(path: str) -> str:
 
 def sizes(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
     """The URI and size in bytes of each file in or below ``folder`` whose name has the suffix."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     listing, found = file_system.listFiles(location, True), {}
     while listing.hasNext():
         status = listing.next()
@@ -38,7 +39,7 @@ def sizes(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern."""
-    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
@@ -51,20 +52,20 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> None:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside ``parent``. That folder alone goes when the application ends."""
     path = f"{parent}/starmart-scratch-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path

@@ -5,14 +5,21 @@ A written table outlives any executor, cuts the lineage, and tells the planner i
 
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Only paths that ``stage`` made up itself are listed here, and only these are ever deleted.
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -27,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    context.setCheckpointDir(files.make_temporary_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 
@@ -41,9 +48,38 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return files.make_temporary_folder(spark, parent)
 
 
+def new_scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. What is put there goes when the application ends."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+
+
 def stage(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` now, once, and return it as a table that lasts as long as the application."""
-    spark = df.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """Compute ``df`` now, once, into a table that lasts until ``release`` or the application's end."""
+    path = new_scratch_path(df.sparkSession, label)
     df.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _staged_paths[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete a table that ``stage`` returned. Nothing derived from it can be computed afterwards."""
+    file_system, location = files.locate(table.sparkSession, _staged_paths.pop(table))
+    file_system.delete(location, True)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+
+    Between staged tables no shuffle is read twice, so a long job then needs the disk of its largest
+    step only. A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
