@@ -31,13 +31,13 @@ def map_texts(
     given = docs.select(*map(identifier, keep), text)
     added = StructType.fromDDL(columns)
     schema = StructType(given.schema.fields[:-1] + added.fields)
-    names, kinds = schema.names, to_arrow_schema(added).types
+    names, declared = schema.names, to_arrow_schema(added)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_bytes):
             *kept, texts = chunk.columns
-            results = [pa.array(values).cast(kind) for values, kind in zip(compute(texts), kinds)]
-            yield pa.record_batch(kept + results, names)
+            results = pa.record_batch(list(compute(texts)), declared.names).cast(declared)
+            yield pa.record_batch(kept + results.columns, names)
 
     return given.mapInArrow(run, schema)
 

@@ -8,6 +8,8 @@ One pass counts the language references. A second judges each text inside its ow
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ SYMBOLS = "[#*$%&|<>]"
 MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:'\"()\-，。、]", "[!?]", SYMBOLS)
 
 _PLAIN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}]+"
+_WINDOW = ("first", "second", "third")
 
 
 @dataclass(frozen=True)
@@ -32,11 +35,15 @@ class Rules:
     max_repeat_percent: int = 50
     max_character_distance: float = 0.28
     max_word_distance: float = 0.30
-    #: How many of a language's most frequent words get a bin of their own.
+    #: How many of a language's most frequent words get a bin of their own; at most 127.
     common_words: int = 24
     #: A language with fewer words than this is no yardstick, and rejects nothing by distance.
     min_reference_words: int = 2_000
 
+    def __post_init__(self):
+        if not 0 < self.common_words < 128:
+            raise ValueError("common_words must be from 1 to 127")
+
 
 def judge_quality(
     docs: DataFrame, rules: Rules = Rules(), reference_docs: DataFrame | None = None
@@ -65,9 +72,8 @@ def judge_quality(
             "marked": F.regexp_replace(text, _PLAIN, ""),
         },
     )
-    texts = with_costly_columns(
-        texts, {"windows": _sorted_windows(words), "ranks": _ranks(words, F.col("common_words"))}
-    )
+    ranks = _ranks(words, F.col("common_words"), F.col("longest_common"))
+    texts = with_costly_columns(texts, {"windows": _sorted_windows(words), "ranks": ranks})
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -80,7 +86,7 @@ def judge_quality(
         {name: count.cast("long") for name, count in counts.items()}
         | {
             "own_classes": F.array(*_class_counts(text, F.col("marked"))),
-            "own_words": _rank_counts(F.col("ranks"), F.size("common_words")),
+            "own_words": _rank_counts(F.col("ranks"), F.col("common_words"), F.size(words)),
         },
     )
     measured = with_costly_columns(
@@ -141,6 +147,7 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
             "language",
             "class_counts",
             F.col("top.word").alias("common_words"),
+            F.array_max(F.transform("top.word", F.octet_length)).alias("longest_common"),
             F.when(F.col("language") != "", word_counts).alias("word_counts"),
         )
     )
@@ -178,44 +185,38 @@ def _class_counts(text: Column, marked: Column) -> list[Column]:
     return [F.length(text) - F.length(marked), *listed, others]
 
 
-def _ranks(words: Column, common: Column) -> Column:
-    """Each word's place among the common ones (0 for none), as text such as ``<0><3><0>``."""
-    places = F.transform(words, lambda word: F.array_position(common, word).cast("string"))
-    return F.concat(F.lit("<"), F.array_join(places, "><"), F.lit(">"))
+def _ranks(words: Column, common: Column, longest: Column) -> Column:
+    """One character per word that may be common. Its code is the word's rank, or 0 for none."""
+    short = F.filter(words, lambda word: F.octet_length(word) <= longest)
+    return F.array_join(F.transform(short, lambda word: F.char(F.array_position(common, word))), "")
 
 
-def _rank_counts(ranks: Column, highest: Column) -> Column:
-    """How often each rank occurs. Searching one string is far cheaper than filtering an array."""
+def _rank_counts(ranks: Column, common: Column, n_words: Column) -> Column:
+    """The other words, then each common one. Searching a string beats filtering an array."""
 
-    def occurrences(rank: Column) -> Column:
-        mark = F.concat(F.lit("<"), rank.cast("string"), F.lit(">"))
-        removed = F.octet_length(ranks) - F.octet_length(F.replace(ranks, mark))
-        return removed / F.octet_length(mark)
+    def without(rank: Column) -> Column:
+        return F.octet_length(F.replace(ranks, F.char(rank)))
 
-    return F.transform(F.sequence(F.lit(0), highest), occurrences)
+    counts = F.transform(common, lambda _, place: F.octet_length(ranks) - without(place + 1))
+    return F.concat(F.array(n_words - without(F.lit(0))), counts)
 
 
 def _sorted_windows(words: Column) -> Column:
     """Every three consecutive words with their place, sorted so that equal ones are neighbours."""
     count = F.greatest(F.size(words) - 2, F.lit(0))
-    places = F.slice(F.sequence(F.lit(0), count), 1, count)
-
-    def window(place: Column) -> Column:
-        phrase = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
-        return F.struct(phrase.alias("phrase"), place.alias("place"))
-
-    return F.sort_array(F.transform(places, window))
+    shifted = [F.slice(words, shift + 1, count).alias(name) for shift, name in enumerate(_WINDOW)]
+    places = F.slice(F.sequence(F.lit(0), count), 1, count).alias("place")
+    return F.sort_array(F.arrays_zip(*shifted, places))
 
 
 def _words_in_repeats(windows: Column) -> Column:
     """How many words lie in a window that occurs more than once."""
 
-    def is_repeated(window: Column, at: Column) -> Column:
-        before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-        return (window["phrase"] == before["phrase"]) | (window["phrase"] == after["phrase"])
+    def places_if_repeat(window: Column, at: Column) -> Column:
+        previous = F.get(windows, at - 1)
+        same = reduce(and_, (window[name] == previous[name] for name in _WINDOW))
+        places = [twin["place"] + shift for twin in (previous, window) for shift in range(3)]
+        return F.when(same, F.array(*places))
 
-    covered = F.transform(
-        F.filter(windows, is_repeated),
-        lambda window: F.sequence(window["place"], window["place"] + 2),
-    )
-    return F.size(F.array_distinct(F.flatten(covered)))
+    covered = F.flatten(F.array_compact(F.transform(windows, places_if_repeat)))
+    return F.size(F.array_distinct(covered))

@@ -1,51 +1,100 @@
 """Ready-made corpus jobs of the form ``query(spark, data_dir)``, with production settings."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.mixing import Mix, cyclic_weights, document_sizes, plan_mix
+from starmart.llm import production
+from starmart.llm.documents import in_fold
+from starmart.llm.language_model import score_documents, train_language_model
+from starmart.llm.production import read_table, tokenizer_file, training_labels
+from starmart.llm.quality_classifier import classify, train_classifier
 from starmart.llm.quality_rules import judge_quality
+from starmart.llm.repeated_passages import find_repeats
+from starmart.llm.sentence_pieces import encode_pieces
 from starmart.llm.simhash import near_duplicate_groups
 from starmart.llm.token_counts import count_tokens
-
-BYTE_BPE_FILE = "byte_bpe_50k.json"
-CONTEXT_TOKENS = 1024
-SHINGLE_WORDS = 3
-MAX_BIT_DISTANCE = 2
-
-
-def _read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+from starmart.llm.top_k import quantize, search_top_k
+from starmart.llm.toxicity import score_toxicity, train_toxicity_model
 
 
-def _tokenizer_file(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that a fifth of them is held out from."""
+    docs, held_out = read_table(spark, data_dir), in_fold(1)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
 
-def _standard_mix(docs: DataFrame) -> Mix:
-    sizes = document_sizes(docs)
-    return plan_mix(sizes, cyclic_weights(sizes, (5, 2, 1)), budget_share=1.5, max_epochs=2)
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it overflows a context of 1,024."""
+    counts = count_tokens(read_table(spark, data_dir), tokenizer_file(production.BYTE_BPE_FILE))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
 
 
-def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size in bytes and tokens, and whether it overflows a model's context."""
-    counts = count_tokens(_read(spark, data_dir), _tokenizer_file(BYTE_BPE_FILE))
-    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantised inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=64)
+    return search_top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, and whether the quality rules keep it."""
-    return judge_quality(_read(spark, data_dir))
+    return judge_quality(read_table(spark, data_dir))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the least id among its near duplicates."""
-    groups = near_duplicate_groups(_read(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    docs = read_table(spark, data_dir)
+    groups = near_duplicate_groups(docs, production.SHINGLE_WORDS, production.MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = read_table(spark, data_dir)
+    model = train_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model), production.TOXIC_FROM)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix of 150% of the corpus, in two epochs at most."""
-    return _standard_mix(_read(spark, data_dir)).words_taken()
+    """How many words of each document go into the standard mix, beside its source's target."""
+    return production.standard_mix(read_table(spark, data_dir)).words_taken()
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to its text."""
+    model_file = tokenizer_file(production.SENTENCE_PIECE_FILE)
+    encoded = encode_pieces(read_table(spark, data_dir), model_file)
+    return encoded.withColumn("n_tokens", F.size("piece_ids").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. It passes from 0.3 on."""
+    docs = read_table(spark, data_dir)
+    model = train_classifier(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(classify(docs, model), 0.3)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of what is left."""
+    repeats = find_repeats(read_table(spark, data_dir), production.MIN_REPEAT_BYTES)
+    return repeats.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    held_out = in_fold(production.HELD_OUT_LABEL_FOLD).alias("held_out")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out, "score", predicted)
