@@ -121,11 +121,12 @@ def _repeated_stretches(
     anchor_size, *longer = anchor_sizes
     segments = texts.mapInArrow(
         partial(_cut_into_segments, window=window, anchor_size=anchor_size),
-        f"{_KEY}, copies long, start int, length int, anchor long, digest long",
+        f"{_KEY}, copies long, start int, length int, anchor long, uses long, digest long",
     )
     segments = stage(segments, "segments")
-    shared = segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).where("uses > 1")
-    occurrences = stage(skew_join(segments, shared, "anchor", "left_semi"), "shared-segments")
+    shared = segments.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1")
+    occurrences = skew_join(segments.drop("uses"), shared, "anchor", "left_semi")
+    occurrences = stage(occurrences, "shared-segments")
     release(segments)
 
     distinct = stage(_distinct_segments(occurrences, texts), "distinct-segments")
@@ -211,7 +212,7 @@ def _cut_into_segments(
         data, offsets = flat_bytes(chunk["data"])
         found = [hasher.segments(data, offsets, block) for block in blocks(len(data) - window + 1)]
         if found:
-            starts, ends, anchors = map(np.concatenate, zip(*found))
+            starts, ends, anchors, recurs = map(np.concatenate, zip(*found))
             rows, view = offsets.searchsorted(starts, "right") - 1, data.data
             digests = [xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
             yield pa.record_batch(
@@ -221,6 +222,7 @@ def _cut_into_segments(
                     "start": (starts - offsets[rows]).astype(np.int32),
                     "length": (ends - starts).astype(np.int32),
                     "anchor": anchors,
+                    "uses": chunk["copies"].to_numpy()[rows] + recurs,
                     "digest": np.array(digests, np.uint64).view(np.int64),
                 }
             )
@@ -236,20 +238,29 @@ class _AnchorHasher:
             for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
         )
 
-    def anchors(self, data: np.ndarray) -> np.ndarray:
-        """The anchor of every window of ``data``."""
+    def hashes(self, data: np.ndarray) -> np.ndarray:
+        """The hash of every substring of the anchor size."""
         sums = offsets_of(data * self.powers[1 : len(data) + 1])
-        least = sums[self.anchor_size :] - sums[: -self.anchor_size]
-        least *= self.inverse_powers[: len(least)]
+        shifted = sums[self.anchor_size :] - sums[: -self.anchor_size]
+        return shifted * self.inverse_powers[: len(shifted)]
+
+    def anchors(self, hashes: np.ndarray) -> np.ndarray:
+        """The least hash in every window."""
         covered, wanted = 1, self.window - self.anchor_size + 1
         while step := min(covered, wanted - covered):
-            least = np.minimum(least[:-step], least[step:])
+            hashes = np.minimum(hashes[:-step], hashes[step:])
             covered += step
-        return least
+        return hashes
 
     def segments(self, data: np.ndarray, offsets: np.ndarray, block: slice) -> tuple:
-        """Start, end and anchor of the segments of the windows that start in ``block``."""
-        anchors = self.anchors(data[block.start : block.stop + self.window - 1])
+        """Start, end and anchor of the segments of the windows that start in ``block``.
+
+        Last comes whether the anchor recurs in the block, as it does if a segment repeats itself.
+        """
+        hashes = self.hashes(data[block.start : block.stop + self.window - 1])
+        anchors = self.anchors(hashes)
+        low = np.sort(hashes[hashes <= anchors.max()])
+        recurring = low[1:][low[1:] == low[:-1]]
         changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1 + block.start
         edges = np.concatenate([changes, offsets, offsets - self.window + 1])
         edges = np.unique(edges.clip(block.start, block.stop))
@@ -261,7 +272,8 @@ class _AnchorHasher:
         parts = -((firsts - stops) // self.window)
         starts = np.repeat(firsts, parts) + self.window * ranges(np.zeros_like(parts), parts)
         ends = np.minimum(starts + self.window, np.repeat(stops, parts)) + self.window - 1
-        return starts, ends, anchors[starts - block.start]
+        anchors = anchors[starts - block.start]
+        return starts, ends, anchors, np.isin(anchors, recurring)
 
 
 def _repeats_in_shard(
