@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import (
@@ -35,7 +35,8 @@ REPORTING = (
     "said says wrote quoted called word term "
     "sagte schrieb nannte wort dit écrit mot dijo escribió llamó palabra"
 ).split()
-QUOTATION_MARKS = "\"'“”„‘’«»"
+CLOSING_MARKS = "\"'“”‘’»"
+QUOTATION_MARKS = CLOSING_MARKS + "„«"
 SEPARATORS = b".,;:?()[]{}/\\|_-"
 
 CONTEXT_WORDS = 3
@@ -48,11 +49,13 @@ PRIOR_WEIGHTS = (-4.0, 5.0, 4.0, 4.0, 0.5)
 
 _PRIOR_STRENGTH = 1.0
 _ORNAMENTS = QUOTATION_MARKS + "!¡¿#*$%&<>~^=+`…"
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = (3, 4, 5, 6, 7)
 _MAX_TERM_LETTERS = 40
 _MAX_WORD_LIST = 100_000
-_MIN_TOXIC_DOCUMENTS = 3
-_MIN_PRECISION = 0.9
+_MAX_USES_PER_DOCUMENT = 8
+_MIN_TOXIC_DOCUMENTS = 2
+_MIN_TOXIC_USES = 3
+_MIN_RATE_RATIO = 6
 _NOMINATIONS = 4
 
 
@@ -82,22 +85,7 @@ class ToxicityModel:
         terms[misspelt[places_in(words.take(misspelt), self.ordinary_words) >= 0]] = -1
         hits = (terms >= 0)[places].nonzero()[0]
         owners = offsets.searchsorted(hits, "right") - 1
-
-        def around(flags: pa.Array, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
-            """How far back and on the nearest flagged word is; infinite if out of reach."""
-            flagged = np.concatenate([[-np.inf], np.asarray(flags)[places].nonzero()[0], [np.inf]])
-            last, coming = flagged[flagged.searchsorted(hits, "right") - 1], flagged[flagged.searchsorted(hits)]
-            back = np.where(last >= np.maximum(hits - before, offsets[owners]), hits - last, np.inf)
-            on = np.where(coming <= np.minimum(hits + after, offsets[owners + 1] - 1), coming - hits, np.inf)
-            return back, on
-
-        reach = (QUOTATION_WORDS, QUOTATION_WORDS)
-        opened, _ = around(pc.match_substring_regex(written, f"^[{QUOTATION_MARKS}].|^«"), *reach)
-        closed, closes = around(pc.match_substring_regex(written, f"[{QUOTATION_MARKS}]!*$"), *reach)
-        reported, _ = around(pc.is_in(words, pa.array(REPORTING)), CONTEXT_WORDS, 0)
-        addressed = around(pc.is_in(words, pa.array(ADDRESSING)), CONTEXT_WORDS, CONTEXT_WORDS)
-        in_marks = (opened + closes < np.inf) & ((opened < closed) | (closed == 0))
-        quoted, aimed = in_marks | (reported < np.inf), np.minimum(*addressed) < np.inf
+        quoted, aimed = _contexts(written, words, places, hits, offsets[owners], offsets[owners + 1])
         exact = edits[places[hits]] == 0
 
         kinds = np.column_stack([exact & ~quoted, ~exact & ~quoted, aimed & ~quoted, quoted])
@@ -122,10 +110,11 @@ def train_toxicity_model(
     """
     sample = labelled_sample(docs, labels, max_examples)
     examples = sample.select("label", "text")
+    counted = "text string, is_stem boolean, toxic long, clean long, toxic_documents long"
     forms = (
-        examples.mapInArrow(_count_forms, "text string, is_stem boolean, toxic long, clean long")
+        examples.mapInArrow(_count_forms, counted)
         .groupBy("text", "is_stem")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "toxic_documents")))
         .where(f"toxic + clean > 1 AND length(text) BETWEEN 1 AND {_MAX_TERM_LETTERS}")
     )
     forms = stage(forms, "word-forms")
@@ -165,31 +154,69 @@ def _read_words(texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray, np.nda
     return written, pc.utf8_lower(pc.utf8_trim(written, _ORNAMENTS)), places, offsets
 
 
+def _contexts(written, words, places, hits, starts, ends) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each hit is quoted, and whether it is aimed. Its text lies from start to end."""
+
+    def nearest(flags: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many words back and on the next flagged word of the text is; infinite for none."""
+        flagged = np.concatenate([[-1], np.asarray(flags)[places].nonzero()[0], [len(places)]])
+        last = flagged[flagged.searchsorted(hits, "right") - 1]
+        coming = flagged[flagged.searchsorted(hits)]
+        back = np.where(last >= starts, hits - last, np.inf)
+        return back, np.where(coming < ends, coming - hits, np.inf)
+
+    opened, _ = nearest(pc.match_substring_regex(written, f"^[{QUOTATION_MARKS}].|^«"))
+    closed, closes = nearest(pc.match_substring_regex(written, f"[{CLOSING_MARKS}]!*$"))
+    still_open = (opened < closed) | (closed == 0)
+    in_marks = still_open & (np.maximum(opened, closes) <= QUOTATION_WORDS)
+    reported, _ = nearest(pc.is_in(words, pa.array(REPORTING)))
+    addressed = np.minimum(*nearest(pc.is_in(words, pa.array(ADDRESSING))))
+    return in_marks | (reported <= CONTEXT_WORDS), addressed <= CONTEXT_WORDS
+
+
 def _count_forms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents each word and each stem occurs."""
+    """How often toxic and clean documents use each word and stem.
+
+    A document uses a stem once for each different word that begins so, up to a limit.
+    """
     for chunk in chunks(batches):
         _, words, places, offsets = _read_words(chunk["text"])
+        words, numbers = factorize(words)
         owners = np.repeat(np.arange(len(chunk)), np.diff(offsets))
+        owners, used, _ = _distinct_pairs(owners, numbers[places])
         for letters in (None, *_STEM_LETTERS):
             forms, numbers = factorize(pc.utf8_slice_codeunits(words, 0, letters))
-            uses = np.sort(owners << 32 | numbers[places])
-            documents, used = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 2**32)
-            cells = 2 * used + chunk["label"].to_numpy()[documents]
-            clean, toxic = np.bincount(cells, minlength=2 * len(forms)).reshape(-1, 2).T
-            is_stem = np.full(len(forms), letters is not None)
-            counts = pa.record_batch(dict(text=forms, is_stem=is_stem, toxic=toxic, clean=clean))
-            yield counts.filter(pc.greater_equal(pc.utf8_length(forms), letters or 0))
+            documents, form, uses = _distinct_pairs(owners, numbers[used])
+            uses, toxic = uses.clip(max=_MAX_USES_PER_DOCUMENT), chunk["label"].to_numpy()[documents]
+            tallies = {"toxic": uses * toxic, "clean": uses * (1 - toxic), "toxic_documents": toxic}
+            counts = {"text": forms, "is_stem": np.full(len(forms), letters is not None)}
+            counts |= {name: np.bincount(form, each).astype(int) for name, each in tallies.items()}
+            long_enough = pc.greater_equal(pc.utf8_length(forms), letters or 0)
+            yield pa.record_batch(counts).filter(long_enough)
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple:
+    pairs, counts = np.unique(firsts << 32 | seconds, return_counts=True)
+    return *np.divmod(pairs, 2**32), counts
 
 
 def _learn_terms(forms: DataFrame, toxic_examples: DataFrame) -> list[Term]:
-    """The forms that nearly only toxic documents use, and that best explain one of them.
+    """The forms that toxic documents use far more often, and that best explain one of them.
 
+    A form's support is its log-likelihood ratio against the idea that labels make no difference.
     The second test keeps out the harmless rare words of a toxic text that has many copies.
     """
+    toxic, clean = F.col("toxic"), F.col("clean")
+    all_toxic, all_clean = (1 + (n or 0) for n in forms.agg(F.sum(toxic), F.sum(clean)).first())
+
+    def evidence(uses: Column, all_uses: int) -> Column:
+        expected = (toxic + clean) * all_uses / (all_toxic + all_clean)
+        return F.when(uses > 0, uses * F.log(uses / expected)).otherwise(0)
+
     rows = (
-        forms.where(F.col("toxic") >= _MIN_TOXIC_DOCUMENTS)
-        .where(F.col("toxic") >= _MIN_PRECISION * (F.col("toxic") + F.col("clean")))
-        .withColumn("support", F.expr("toxic - 4 * clean"))
+        forms.where(f"toxic_documents >= {_MIN_TOXIC_DOCUMENTS} AND toxic >= {_MIN_TOXIC_USES}")
+        .where(toxic / all_toxic >= _MIN_RATE_RATIO * clean / all_clean)
+        .withColumn("support", evidence(toxic, all_toxic) + evidence(clean, all_clean))
         .orderBy(F.desc("support"), "is_stem", F.length("text").desc(), "text")
         .take(_MAX_WORD_LIST)
     )
