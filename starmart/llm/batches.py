@@ -84,8 +84,9 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the strings, without a copy, and the offsets that divide them."""
-    _, offset_buffer, data = strings.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64, len(strings) + 1, strings.offset * 8)
+    large = strings.cast(pa.large_binary())
+    _, offset_buffer, data = large.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(large) + 1, large.offset * 8)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
