@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.columns import with_costly_columns
 from starmart.operators.joins import sized_join
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,8 +56,9 @@ def filter_by_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text. An ``n_chars`` column, if there is one, follows where the text changed."""
-    changes = {"text": text}
+    new = spare_name(docs, "new_text")
+    changed = with_costly_columns(docs, {new: text})
     if "n_chars" in docs.columns:
-        length = F.length(text).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.when(text != F.col("text"), length).otherwise(F.col("n_chars"))
-    return docs.withColumns(changes)
+        length = F.when(F.col(new) != F.col("text"), F.length(new)).otherwise(F.col("n_chars"))
+        changed = changed.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return changed.withColumn("text", F.col(new)).drop(new)
