@@ -1 +1,8 @@
 """Starmart builds, checks, loads and analyses an online shop's data warehouse on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with their jobs, so executors need no copy of this.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
