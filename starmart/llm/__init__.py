@@ -3,10 +3,3 @@
 They take a table of documents with a ``doc_id`` and a ``text``. Nothing else in the library
 depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The numpy kernels travel with each job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

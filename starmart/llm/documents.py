@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starmart.operators.columns import with_costly_columns
 from starmart.operators.joins import sized_join
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the blank and the characters 0x09 to 0x0D.
+WORD = r"\S++"
 
 # What a ``content_key`` takes up in a broadcast table.
 _KEY_BYTES = 64

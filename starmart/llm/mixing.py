@@ -182,5 +182,5 @@ def _pieces_of_blocks(
 
 def _first_words(count: Column) -> Column:
     """The text through its ``count``-th word, with its own white space."""
-    spaced_words = F.regexp_extract_all("text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"\G\s*+{WORD}"), 0)
     return F.array_join(F.slice(spaced_words, 1, count), "")

@@ -23,7 +23,10 @@ SYMBOLS = "[#*$%&|<>]"
 # Plain letters and white space come before these classes, and anything else after them.
 MARKED_CLASSES = (r"\p{Lu}", r"\p{N}", r"[.,;:'\"()\-，。、]", "[!?]", SYMBOLS)
 
-_PLAIN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{M}]+"
+_PLAIN = r"[\p{Ll}\p{Lo}\p{M}]++"
+# Java looks listed Latin-1 characters up in a table, which is far quicker than a Unicode class.
+_COMMONLY_PLAIN = "[ \t\n\v\f\r" + "".join(filter(str.islower, map(chr, range(256)))) + "]+"
+_PLACE_BITS = 31
 _WINDOW = ("first", "second", "third")
 
 
@@ -69,15 +72,16 @@ def judge_quality(
         {
             "words": words_of(text),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-            "marked": F.regexp_replace(text, _PLAIN, ""),
+            "marked": _marked(text),
         },
     )
-    ranks = _ranks(words, F.col("common_words"), F.col("longest_common"))
-    texts = with_costly_columns(texts, {"windows": _sorted_windows(words), "ranks": ranks})
+    ranks = _ranks(words, F.col("common_list"), F.col("longest_common"))
+    texts = with_costly_columns(texts, {"hashed": _hashed_windows(words), "ranks": ranks})
+    texts = with_costly_columns(texts, {"windows": _suspect_windows(words, F.col("hashed"))})
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count("marked", F.lit(SYMBOLS)),
+        "n_symbols": _matching(F.col("marked"), SYMBOLS),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
@@ -118,10 +122,11 @@ def judge_quality(
 def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per ``language``: ``class_counts``, ``common_words`` and ``word_counts``, over all its text.
 
-    The first word count is that of all other words. Equally common words go by code point.
+    The first word count is that of all other words. Equally common words go by code point, and a
+    word that holds a comma is never one of them.
     """
     texts = docs.select(_language(), whole_text().alias("text"))
-    marked = with_costly_columns(texts, {"marked": F.regexp_replace("text", _PLAIN, "")})
+    marked = with_costly_columns(texts, {"marked": _marked(F.col("text"))})
     totals = [F.sum(count) for count in _class_counts(F.col("text"), F.col("marked"))]
     characters = marked.groupBy("language").agg(F.array(*totals).alias("class_counts"))
 
@@ -130,7 +135,8 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     sizes = counts.groupBy("language").agg(F.sum("count").alias("total"))
     by_count = Window.partitionBy("language").orderBy(F.desc("count"), "word")
     common = (
-        counts.withColumn("rank", F.row_number().over(by_count))
+        counts.where(~F.col("word").contains(","))
+        .withColumn("rank", F.row_number().over(by_count))
         .where(F.col("rank") <= rules.common_words)
         .groupBy("language")
         .agg(
@@ -147,6 +153,7 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
             "language",
             "class_counts",
             F.col("top.word").alias("common_words"),
+            F.array_join("top.word", ",").alias("common_list"),
             F.array_max(F.transform("top.word", F.octet_length)).alias("longest_common"),
             F.when(F.col("language") != "", word_counts).alias("word_counts"),
         )
@@ -178,9 +185,18 @@ def _language() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language")
 
 
+def _marked(text: Column) -> Column:
+    """The characters that are neither white space nor plain letters."""
+    return F.regexp_replace(F.regexp_replace(text, _COMMONLY_PLAIN, ""), _PLAIN, "")
+
+
+def _matching(text: Column, character_class: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
+
+
 def _class_counts(text: Column, marked: Column) -> list[Column]:
     """Characters by class. Only ``marked``, the few that are not plain, are searched again."""
-    listed = [F.regexp_count(marked, F.lit(pattern)) for pattern in MARKED_CLASSES]
+    listed = [_matching(marked, pattern) for pattern in MARKED_CLASSES]
     others = F.length(F.regexp_replace(marked, f"[{''.join(MARKED_CLASSES)}]+", ""))
     return [F.length(text) - F.length(marked), *listed, others]
 
@@ -188,7 +204,7 @@ def _class_counts(text: Column, marked: Column) -> list[Column]:
 def _ranks(words: Column, common: Column, longest: Column) -> Column:
     """One character per word that may be common. Its code is the word's rank, or 0 for none."""
     short = F.filter(words, lambda word: F.octet_length(word) <= longest)
-    return F.array_join(F.transform(short, lambda word: F.char(F.array_position(common, word))), "")
+    return F.array_join(F.transform(short, lambda word: F.char(F.find_in_set(word, common))), "")
 
 
 def _rank_counts(ranks: Column, common: Column, n_words: Column) -> Column:
@@ -201,12 +217,32 @@ def _rank_counts(ranks: Column, common: Column, n_words: Column) -> Column:
     return F.concat(F.array(n_words - without(F.lit(0))), counts)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three consecutive words with their place, sorted so that equal ones are neighbours."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    shifted = [F.slice(words, shift + 1, count).alias(name) for shift, name in enumerate(_WINDOW)]
-    places = F.slice(F.sequence(F.lit(0), count), 1, count).alias("place")
-    return F.sort_array(F.arrays_zip(*shifted, places))
+def _hashed_windows(words: Column) -> Column:
+    """A number for every three consecutive words, their hash and then their place, sorted."""
+
+    def packed(first: Column, place: Column) -> Column:
+        digest = F.xxhash64(first, F.get(words, place + 1), F.get(words, place + 2))
+        return F.shiftleft(digest, _PLACE_BITS).bitwiseOR(place)
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), packed))
+
+
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The few windows whose hash recurs, spelt out and sorted so that equal ones are neighbours."""
+
+    def recurs(packed: Column, at: Column) -> Column:
+        before, after = (
+            F.shiftright(packed.bitwiseXOR(F.get(hashed, at + step)), _PLACE_BITS) == 0
+            for step in (-1, 1)
+        )
+        return before | after
+
+    def spelt_out(packed: Column) -> Column:
+        place = packed.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        members = (words[place + shift].alias(name) for shift, name in enumerate(_WINDOW))
+        return F.struct(*members, place.alias("place"))
+
+    return F.sort_array(F.transform(F.filter(hashed, recurs), spelt_out))
 
 
 def _words_in_repeats(windows: Column) -> Column:
