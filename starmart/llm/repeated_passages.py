@@ -5,7 +5,8 @@ windows have equal anchors. Consecutive windows with one anchor form a *segment*
 by anchor therefore brings all copies of any window into one shard, and no match is missed.
 
 1. Cut every text into segments, and keep those whose anchor occurs again.
-2. Collapse identical segments into one with a count, and fetch its bytes.
+2. Collapse identical segments into one with a count. An anchor whose segments all count above 1
+   has nothing left to decide; the segments of every other anchor are fetched.
 3. Build each shard's suffix array by external induced sorting. A window is repeated if a
    neighbouring suffix shares all of it, or if its segment's count is above 1.
 4. Hand the findings back to every occurrence, and merge them per document.
@@ -129,12 +130,16 @@ def _repeated_stretches(
     occurrences = stage(occurrences, "shared-segments")
     release(segments)
 
-    distinct = stage(_distinct_segments(occurrences, texts), "distinct-segments")
+    distinct = stage(_distinct_segments(occurrences), "distinct-segments")
+    found = distinct.where("NOT undecided").selectExpr("key", "0 AS start", "length AS end")
+    undecided = stage(_with_bytes(distinct.where("undecided"), texts), "undecided-segments")
     is_crowded = (F.col("neighbours") > sharding.max_anchor_segments) & F.lit(bool(longer))
-    sizes = dict(distinct.groupBy(is_crowded).agg(F.sum("length")).collect())
-    found = _search_shards(distinct.where(~is_crowded), sizes.get(False, 0), window, sharding)
+    sizes = dict(undecided.groupBy(is_crowded).agg(F.sum("length")).collect())
+    if False in sizes:
+        searched = _search_shards(undecided.where(~is_crowded), sizes[False], window, sharding)
+        found = found.union(stage(searched, "repeated-windows"))
     if True in sizes:
-        crowded = distinct.where(is_crowded).select("key", "copies", "data")
+        crowded = undecided.where(is_crowded).select("key", "copies", "data")
         found = found.union(_repeated_stretches(crowded, window, longer, sharding))
 
     places = occurrences.select(_segment_key(), F.col("key").alias("owner"), F.expr("start AS shift"))
@@ -147,26 +152,25 @@ def _segment_key() -> Column:
     return F.struct(F.col("anchor").alias("id"), "digest").alias("key")
 
 
-def _distinct_segments(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each different segment with its bytes, its ``copies``, and how many share its anchor."""
+def _distinct_segments(occurrences: DataFrame) -> DataFrame:
+    """Each different segment with its ``copies``, one ``example``, and what its anchor is like."""
     distinct = occurrences.groupBy("anchor", "digest", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("example")
     )
-    crowds = distinct.groupBy("anchor").agg(F.count("*").alias("neighbours"))
-    request = F.struct("anchor", "digest", "copies", "neighbours", "example.start", "length")
-    requests = (
-        skew_join(distinct, crowds, "anchor")
-        .groupBy("example.key")
-        .agg(F.collect_list(request).alias("requests"))
+    anchors = distinct.groupBy("anchor").agg(
+        F.count("*").alias("neighbours"), (F.min("copies") == 1).alias("undecided")
     )
-    served = texts.select("key", "data").dropDuplicates(["key"]).join(requests, "key")
-    return served.select("data", F.inline("requests")).select(
-        _segment_key(),
-        "copies",
-        "neighbours",
-        "length",
-        F.expr("substring(data, start + 1, length) AS data"),
+    return skew_join(distinct, anchors, "anchor").select(_segment_key(), "*").drop("anchor", "digest")
+
+
+def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    request = F.struct("key", "copies", "neighbours", "example.start", "length")
+    requests = segments.groupBy(F.col("example.key").alias("owner")).agg(
+        F.collect_list(request).alias("requests")
     )
+    owners = texts.selectExpr("key AS owner", "data").dropDuplicates(["owner"])
+    served = owners.join(requests, "owner").select("data", F.inline("requests"))
+    return served.withColumn("data", F.expr("substring(data, start + 1, length)")).drop("start")
 
 
 def _search_shards(segments: DataFrame, size: int, window: int, sharding: Sharding) -> DataFrame:
