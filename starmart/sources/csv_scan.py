@@ -1,48 +1,127 @@
-"""Reading any CSV table for exploration, by the same rules for nulls and types as a delivery."""
+"""CSV files without a declared schema, read by a delivery's rules for records, quotes and nulls."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from starmart.functions.csv_text import FORMATS, misfits, unless_null_marker
-from starmart.functions.sql_text import identifier
+from starmart.functions import csv_text
+from starmart.functions.sql_text import string_literal
+from starmart.operators.columns import with_costly_columns
 from starmart.operators.ordering import dense_id
-from starmart.schemas import POSITION, TEXT
+from starmart.schemas import POSITION
+from starmart.sources.csv_blocks import BLOCK_BYTES
+from starmart.sources.csv_folder import CsvFolder
+from starmart.sources.csv_records import one_row_per_record, with_records
 
+# The kinds of value, as bits, so that a column's kinds can be gathered with OR.
+_INTEGER, _HUGE_INTEGER, _FRACTION, _TRUTH, _OTHER = 1, 2, 4, 8, 16
+_DIGITS = r"\A[+-]?[0-9]++\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-def _infer_types(text: DataFrame) -> dict[str, DataType]:
-    """For each column, the first known type that all its values fit, or else text."""
 
-    def fits(name: str) -> str:
-        value = identifier(name)
-        tests = (f"count({value}) > 0 AND NOT any({misfits(value, kind)})" for kind in FORMATS)
-        return f"array({', '.join(tests)})"
+def infer_types(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row per column of every CSV file at or below ``path``, with the type that fits it.
 
-    verdicts = text.selectExpr(*map(fits, text.columns)).first()
-    return {
-        name: next((kind for kind, fit in zip(FORMATS, verdict) if fit), TEXT)
-        for name, verdict in zip(text.columns, verdicts)
-    }
+    All values decide. ``inferred_type`` is bigint for integers within 64 bits, double for decimal
+    numbers of which one has a point or exponent, boolean for true and false in any case, null
+    without values, and otherwise string. Numeric columns come with their extremes. Records with too
+    many fields or broken quoting are not counted.
+    """
+    cells = _cells(_records(spark, path, block_bytes))
+    integer = F.when(F.col("kind") == _INTEGER, F.col("value").try_cast("bigint"))
+    number = F.when(F.col("kind") <= _FRACTION, F.col("value").try_cast("double"))
+    columns = cells.groupBy("file_id", "column_no", "column_name").agg(
+        _type_of(F.bit_or("kind")).alias("inferred_type"),
+        F.count_if(F.col("record_no") > 0).alias("row_count"),
+        F.count("value").alias("values"),
+        F.min(integer).alias("int_min"),
+        F.max(integer).alias("int_max"),
+        F.min(number).alias("float_min"),
+        F.max(number).alias("float_max"),
+    )
+    return columns.selectExpr(
+        "file_id AS path",
+        "column_no",
+        "column_name",
+        "inferred_type",
+        "row_count",
+        "row_count - values AS null_count",
+        *(f"if(inferred_type = 'bigint', {name}, null) {name}" for name in ("int_min", "int_max")),
+        *(f"if(inferred_type = 'double', {name}, null) {name}" for name in ("float_min", "float_max")),
+    )
 
 
 def csv_scan(
-    spark: SparkSession, path: str, columns: Mapping[str, DataType] | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, DataType] | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows of CSV files that share one header, with ``row_pos`` in the order of the files.
+    """The rows of a CSV file, or of all in a folder, with ``row_pos`` in reading order.
 
-    ``columns`` are bound by name, and a value that cannot be cast fails the job. Without them the
-    types are inferred from all rows. Nothing is quarantined; ``read_csv_folder`` does that.
+    Columns are bound by name; one that a file lacks is null there. A value that does not fit its
+    given type fails the job. Without ``columns``, names and types are those of ``infer_types``, and
+    so are the records that are left out. ``read_csv_folder`` quarantines such records instead.
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    names = [identifier(name) for name in raw.columns]
-    text = raw.selectExpr(
-        *(f"{unless_null_marker(name)} AS {name}" for name in names),
-        "_metadata.file_path AS _file",
-        "monotonically_increasing_id() AS _place",
+    records = _records(spark, path, block_bytes)
+    kinds = columns or _inferred_columns(records)
+
+    def typed(number: int, name: str) -> Column:
+        slot, kind = f"value_{number}", kinds[name]
+        if kind not in csv_text.FORMATS:
+            return F.col(slot).cast(kind).alias(name)
+        error = F.raise_error(F.concat(F.lit(f"malformed {name}: "), slot))
+        misfits = F.expr(csv_text.misfits(slot, kind))
+        return F.when(misfits, error).otherwise(F.col(slot).cast(kind)).alias(name)
+
+    fields = (f"get(fields, int(array_position(header, {string_literal(n)})) - 1)" for n in kinds)
+    values = (f"{csv_text.unless_null_marker(field)} value_{n}" for n, field in enumerate(fields))
+    rows = records.where("record_no > 0").selectExpr("file_no", "record_no", *values)
+    numbered = dense_id(rows, POSITION, ["file_no", "record_no"])
+    return numbered.select(POSITION, *(typed(*column) for column in enumerate(kinds)))
+
+
+def _records(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:
+    """The header and the usable records of each file, as ``fields``."""
+    records = one_row_per_record(with_records(CsvFolder(spark, path, block_bytes).stretches()))
+    split = with_costly_columns(records, {"fields": csv_text.fields_of(F.col("record"))})
+    fits = (F.size("fields") <= F.size("header")) & ~csv_text.has_broken_quoting(F.col("record"))
+    return split.where((F.col("record_no") == 0) | fits)
+
+
+def _cells(records: DataFrame) -> DataFrame:
+    """Each record's ``value`` and its ``kind`` in every column. The header's values are null."""
+    cells = records.select("*", F.posexplode("header").alias("place", "column_name"))
+    written = F.expr(csv_text.unless_null_marker("get(fields, place)"))
+    value = F.col("value")
+    kind = (
+        F.when(F.isnull(value), 0)
+        .when(F.lower(value).isin("true", "false"), _TRUTH)
+        .when(~value.rlike(_DECIMAL), _OTHER)
+        .when(~value.rlike(_DIGITS), _FRACTION)
+        .when(F.isnull(value.try_cast("bigint")), _HUGE_INTEGER)
+        .otherwise(_INTEGER)
+    )
+    valued = cells.withColumn("value", F.when(F.col("record_no") > 0, written))
+    return valued.withColumns({"column_no": F.col("place") + 1, "kind": kind})
+
+
+def _type_of(kinds: Column) -> Column:
+    return (
+        F.when(kinds == _INTEGER, "bigint")
+        .when(kinds.between(_FRACTION, _FRACTION | _HUGE_INTEGER | _INTEGER), "double")
+        .when(kinds == _TRUTH, "boolean")
+        .when(kinds > 0, "string")
+    )
+
+
+def _inferred_columns(records: DataFrame) -> dict[str, DataType]:
+    columns = (
+        _cells(records)
+        .groupBy("column_name")
+        .agg(F.min("column_no").alias("column_no"), _type_of(F.bit_or("kind")).alias("kind"))
     )
-    text = dense_id(text, POSITION, ["_file", "_place"])
-    kinds = columns or _infer_types(text.select(*names))
-    typed = (F.col(identifier(name)).cast(kind) for name, kind in kinds.items())
-    return text.select(POSITION, *typed)
+    in_order = sorted(columns.collect(), key=lambda row: (row.column_no, row.column_name))
+    return {row.column_name: DataType.fromDDL(row.kind or "string") for row in in_order}

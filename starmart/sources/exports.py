@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import CSV_FILE_COLUMNS, EXPORT_COLUMNS, export_schema, struct_of
 
+# The exports whose rows each belong to one order.
+ORDER_SOURCES = ("orders", "order_items", "payments", "reviews")
+
 
 def table_name(source: str) -> str:
     """The name under which an export is kept in a data folder."""

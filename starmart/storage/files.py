@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from functools import partial
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import side_by_side
@@ -27,14 +28,10 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def sizes(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
-    """The URI and size in bytes of each file in or below ``folder`` whose name has the suffix."""
-    file_system, location = locate(spark, folder)
-    listing, found = file_system.listFiles(location, True), {}
-    while listing.hasNext():
-        status = listing.next()
-        found[status.getPath().toUri().toString()] = status.getLen()
-    return {uri: size for uri, size in found.items() if uri.endswith(suffix)}
+def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system that holds a path, and the path in it. Both can be sent to tasks."""
+    uri = locate(spark, qualified(spark, path))[1].toUri().toASCIIString()
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
