@@ -59,16 +59,16 @@ def left_join(
     """Many-to-many left outer join in which null keys match each other.
 
     Spark cannot split the right side of a left join, so keys that are hot there are salted: their
-    right rows are dealt out over shards, and their left rows visit every shard. If ``right`` is
-    costly to probe, pass the hot keys of a cheaper table that has the same set of keys.
+    right rows are dealt out over as many shards as the key needs, and their left rows visit each.
+    If ``right`` is costly to probe, pass the hot keys of a cheaper table with the same keys.
     """
     hot = find_hot_keys((right, key))[0] if hot_on_right is None else hot_on_right
     if not hot:
         return skew_join(left, right, key, "left", match_nulls=True)
 
-    # More shards than partitions, so that hashing them leaves no partition much fuller than others.
-    shards = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    shard_count = F.when(hot.include(key), shards).otherwise(1)
+    # Beyond a few shards to a partition, hashing spreads them no more evenly.
+    most_shards = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    shard_count = hot.shard_counts(key, most_shards)
     visitors = left.withColumn("_shard", F.explode(F.sequence(F.lit(0), shard_count - 1)))
     dealt = right.withColumns(
         {"_shard": F.pmod(F.hash(*right.columns), shard_count), "_found": F.lit(True)}

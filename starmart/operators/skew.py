@@ -3,7 +3,9 @@
 The answer only decides how work is spread. Results are the same whichever keys are found.
 """
 
-from dataclasses import dataclass
+import warnings
+from dataclasses import dataclass, field
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,43 +19,81 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 
 # The probe is sized to see a key of that size this many times.
 _SIGHTINGS = 20
-# Bounds the list. A key that misses it holds under a 2000th of the probed rows.
+# A hot key gets a shard for about this many sightings.
+_SIGHTINGS_PER_SHARD = 5
+# Bounds the lists. A key that misses them holds under a 2000th of the probed rows.
 _MAX_HOT_KEYS = 2_000
+_DRAWS = 2**30
+
+#: A table and its key column. If further columns follow, rows that agree in them count once.
+Probe = tuple[DataFrame, *tuple[str, ...]]
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Values, as text, that occur very often in a column. ``None`` can be one of them."""
+    """Values, as text, that occur very often in a column, with the shards that each needs.
+
+    ``None`` can be one of them.
+    """
 
-    values: tuple[str | None, ...] = ()
+    shards: dict[str | None, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.shards)
+
+    @property
+    def values(self) -> tuple[str | None, ...]:
+        """The values, most frequent first."""
+        return tuple(self.shards)
 
     def include(self, key: str) -> Column:
         """True where the column holds one of the values, and false elsewhere; never null."""
-        listed = F.col(key).cast("string").isin([v for v in self.values if v is not None])
-        return F.when(F.isnull(key), None in self.values).otherwise(listed)
+        listed = F.col(key).cast("string").isin([v for v in self.shards if v is not None])
+        return F.when(F.isnull(key), None in self.shards).otherwise(listed)
+
+    def shard_counts(self, key: str, at_most: int) -> Column:
+        """The number of shards for the row's key; 1 unless it is hot."""
+        counts = F.lit(1)
+        for count in sorted(set(self.shards.values())):
+            alike = HotKeys({value: n for value, n in self.shards.items() if n == count})
+            counts = F.when(alike.include(key), min(count, at_most)).otherwise(counts)
+        return counts
+
 
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether the planner puts all of ``df`` within the size that it aims at for a partition."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.filesMaxPartitionBytes()
 
-def find_hot_keys(*probes: tuple[DataFrame, str]) -> list[HotKeys]:
-    """The hot values of each (table, key column), estimated together in one light job."""
+
+def find_hot_keys(*probes: Probe) -> list[HotKeys]:
+    """The hot values of each probe, estimated together in one light job."""
     spark = probes[0][0].sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(_SIGHTINGS, hot_rows)
-    keys = stack(
-        df.selectExpr(f"{number} AS probe", f"string({identifier(key)}) AS value")
-        for number, (df, key) in enumerate(probes)
-    )
+
+    def drawn(number: int, df: DataFrame, key: str, *also: str) -> DataFrame:
+        columns = [identifier(name) for name in (key, *also)]
+        row = ", ".join(columns) if also else "monotonically_increasing_id()"
+        return df.selectExpr(f"{number} probe", f"string({columns[0]}) value", f"xxhash64({row}) draw")
+
     found = (
-        keys.sample(sightings / hot_rows, seed=0)
+        stack(drawn(number, *probe) for number, probe in enumerate(probes))
+        .where(f"pmod(draw, {_DRAWS}) < {_DRAWS * sightings // hot_rows}")
         .groupBy("probe", "value")
-        .count()
-        .where(F.col("count") >= sightings)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
+        .agg(F.approx_count_distinct("draw", 0.15).alias("seen"))
+        .where(f"seen >= {sightings}")
+        .orderBy(F.desc("seen"))
+        .take(_MAX_HOT_KEYS + 1)
     )
-    return [
-        HotKeys(tuple(row.value for row in found if row.probe == number))
-        for number in range(len(probes))
-    ]
+    if len(found) > _MAX_HOT_KEYS:
+        warnings.warn(
+            f"over {_MAX_HOT_KEYS} keys are hot; those of up to about "
+            f"{found.pop().seen * hot_rows // sightings} rows each stay in one task",
+            stacklevel=2,
+        )
+    hot = [HotKeys() for _ in probes]
+    for row in found:
+        hot[row.probe].shards[row.value] = 2 ** max(ceil(log2(row.seen / _SIGHTINGS_PER_SHARD)), 1)
+    return hot

@@ -16,7 +16,8 @@ from starmart.functions.amounts import or_zero
 from starmart.functions.dates import day_of, month_of
 from starmart.operators.filters import drop_nulls
 from starmart.operators.groups import dedupe_first
-from starmart.operators.joins import semi_join, skew_join, star_join
+from starmart.operators.joins import semi_join, skew_join
+from starmart.operators.skew import find_hot_keys, fits_one_task
 from starmart.plans.dimensions import purchase_times
 from starmart.plans.facts import order_lines, payments_by_type
 from starmart.plans.star import dimension_tables
@@ -39,18 +40,26 @@ class Sales:
         both its review scores and its installment counts.
     persons: each customer record with the person behind it, possibly more than once.
     lines: one row per order and product, with its unit count and totals.
+    even_keys: the join keys that are known to have no hot value.
     """
 
     orders: DataFrame
     persons: DataFrame
     lines: DataFrame
+    even_keys: frozenset[str] = frozenset()
+
+    def join(self, left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """A join that shares its neighbours' shuffles, unless it may have to split a hot key."""
+        if key in self.even_keys:
+            return left.join(right, key, how)
+        return skew_join(left, right, key, how)
 
     @classmethod
     def from_exports(cls, exports: Exports) -> "Sales":
         """The parts of the sales fact that these exports would build."""
         sales = _sales_of_any_product(exports)
-        lines = semi_join(sales.lines, categorised_products(exports), "product_id")
-        return replace(sales, lines=lines)
+        known = categorised_products(exports).select("product_id").distinct()
+        return replace(sales, lines=sales.join(sales.lines, known, "product_id", "left_semi"))
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> "Sales":
@@ -75,15 +84,10 @@ class Sales:
             "purchase_month": month_of(purchased),
             "purchase_hour": F.hour(purchased),
         }
-        by_key = {
-            "customer_id": purchase_times(tables["dim_orders"]),
-            "customer_unique_id": tables["dim_customers"],
-        }
-        return replace(
-            self,
-            persons=star_join(self.persons, by_key).withColumns(calendar),
-            lines=star_join(self.lines, {"product_id": tables["dim_products"]}),
-        )
+        persons = self.join(self.persons, tables["dim_customers"], "customer_unique_id")
+        persons = self.join(persons, purchase_times(tables["dim_orders"]), "customer_id")
+        lines = self.join(self.lines, tables["dim_products"], "product_id")
+        return replace(self, persons=persons.withColumns(calendar), lines=lines)
 
     def with_order_addresses(self, order_customers: DataFrame) -> "Sales":
         """These sales with the address each order went to, in place of the person's first."""
@@ -98,6 +102,21 @@ def _installment_totals() -> list[Column]:
     ]
 
 
+def _even_keys(exports: Exports) -> frozenset[str]:
+    """The keys that no export has a hot value of. A small export is not even probed."""
+    joined_on = {
+        "orders": [["customer_id"]],
+        "customers": [["customer_id"], ["customer_unique_id"]],
+        "order_items": [["order_id", "product_id"], ["product_id", "order_id"]],
+        "payments": [["order_id", "payment_type"]],
+    }
+    large = [source for source in joined_on if not fits_one_task(exports[source])]
+    probes = [(exports[source], *columns) for source in large for columns in joined_on[source]]
+    found = find_hot_keys(*probes) if probes else []
+    hot = {probe[1] for probe, values in zip(probes, found) if values}
+    return frozenset({*_PERSON, "order_id", "product_id"} - hot)
+
+
 def _sales_of_any_product(exports: Exports) -> Sales:
     """The parts of the sales fact, before asking whether the products are known."""
     first_installments = F.min_by("payment_installments", POSITION)
@@ -119,7 +138,7 @@ def _sales_of_any_product(exports: Exports) -> Sales:
     )
     needed = ["order_id", "product_id", "price", "freight_value"]
     lines = drop_nulls(order_lines(exports.order_items), needed).select(*_LINE)
-    return Sales(orders, known_persons(exports), lines)
+    return Sales(orders, known_persons(exports), lines, _even_keys(exports))
 
 
 def star_sales(exports: Exports) -> Sales:

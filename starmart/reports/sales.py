@@ -1,12 +1,12 @@
 """Orders, units, revenue, shipping, amount paid, score and installments from any perspective."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import money_sum, ratio
-from starmart.operators.joins import semi_join, skew_join
 from starmart.plans.grains import Sales, payments_from_tables
 
 # The perspectives that belong to an order's lines. All others belong to its buyer.
@@ -51,11 +51,14 @@ def orders_by(sales: Sales, by: Sequence[str]) -> DataFrame:
     buyers = sales.persons.select("customer_id", *of_buyer).distinct()
     lines = sales.lines
     if "product_id" not in of_lines:
+        if of_lines and "order_id" in sales.even_keys:
+            # This one shuffle then serves both the totals and the join to the orders.
+            lines = lines.repartition("order_id")
         lines = lines.groupBy("order_id", *of_lines).agg(*_line_totals())
     if not of_lines:
         # Both sides now have one row per order and are partitioned by it, so this join is free.
-        return skew_join(sales.orders.join(lines, "order_id"), buyers, "customer_id")
-    return skew_join(lines, skew_join(sales.orders, buyers, "customer_id"), "order_id")
+        return sales.join(sales.orders.join(lines, "order_id"), buyers, "customer_id")
+    return sales.join(lines, sales.join(sales.orders, buyers, "customer_id"), "order_id")
 
 
 def sales_by(sales: Sales, by: Sequence[str], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
@@ -75,10 +78,11 @@ def sales_by_payment_type(sales: Sales, payments: DataFrame) -> DataFrame:
     """
     lines = sales.lines.groupBy("order_id").agg(*_line_totals())
     scores = sales.orders.select("order_id", "customer_id", "score_sum", "reviews")
-    orders = semi_join(scores.join(lines, "order_id"), sales.persons, "customer_id")
+    records = sales.persons.select("customer_id").distinct()
+    orders = sales.join(scores.join(lines, "order_id"), records, "customer_id", "left_semi")
     paid = payments.withColumnRenamed("value_type_payment", "paid_value")
     paid = paid.withColumn("payment_types", F.lit(1))
-    rows = skew_join(paid, orders, "order_id", "left")
+    rows = sales.join(paid, orders, "order_id", "left")
     return rows.groupBy("payment_type").agg(*_metrics(ALL_METRICS))
 
 
@@ -104,7 +108,9 @@ def sales_cube(sales: Sales) -> DataFrame:
     def and_all(df: DataFrame, column: str) -> DataFrame:
         return df.withColumn(column, F.explode(F.array(column, F.lit(None))))
 
-    widened = Sales(sales.orders, and_all(sales.persons, state), and_all(sales.lines, category))
+    widened = replace(
+        sales, persons=and_all(sales.persons, state), lines=and_all(sales.lines, category)
+    )
     monthly = sales_by(widened, [state, category, month], metrics)
     sums = [F.sum(name).cast(monthly.schema[name].dataType).alias(name) for name in metrics]
     return and_all(monthly, month).groupBy(state, category, month).agg(*sums)

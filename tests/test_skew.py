@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import all_queries
-from starmart.operators import joins
+from starmart.operators import joins, skew
 from starmart.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
 from starmart.plans.queries import order_lookup
 from starmart.quality import integrity
@@ -60,6 +60,32 @@ def test_a_key_that_is_hot_on_the_right_of_a_left_join_is_salted(spark, hot):
         assert largest_task(joined) < ROWS / 10
 
 
+def test_a_key_gets_as_many_shards_as_its_size_needs(spark):
+    keys = spark.range(ROWS).selectExpr("id", "id % 7 AS kind", "if(id < 2000, 'warm', 'hot') AS key")
+    with settings(spark, AS_IF_LARGE):
+        found, of_distinct_rows = find_hot_keys((keys, "key"), (keys, "key", "kind"))
+    assert 4 <= found.shards["warm"] <= 16 and 256 <= found.shards["hot"] <= 1024
+    assert not of_distinct_rows
+
+
+def test_hot_keys_beyond_the_list_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_HOT_KEYS", 2)
+    with settings(spark, AS_IF_LARGE), pytest.warns(UserWarning, match="over 2 keys are hot"):
+        (found,) = find_hot_keys((spark.range(ROWS).selectExpr("id % 5 AS key"), "key"))
+    assert len(found.values) == 2
+
+
+def test_the_headline_report_shares_its_shuffles_unless_a_key_is_hot(spark, sample_dir):
+    def shuffles(hot_rows: int) -> int:
+        sizes = {HOT_KEY_ROWS_SETTING: str(hot_rows), "spark.sql.files.maxPartitionBytes": "100k"}
+        with settings(spark, AS_IF_LARGE | sizes):
+            report = all_queries()["sales_by_state_category"](spark, sample_dir)
+            assert_as_defined(report, "sales_by_state_category", sample_dir)
+            return final_plan(report).count("- Exchange hashpartitioning")
+
+    assert shuffles(hot_rows=20_000) <= 15 < shuffles(hot_rows=3)
+
+
 def test_a_side_is_broadcast_only_within_the_size_limit(spark):
     def plan(size: int) -> str:
         return final_plan(joins.sized_join(spark.range(9), spark.range(3), "id", size))
