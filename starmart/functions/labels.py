@@ -1,14 +1,25 @@
 """Comparing labels the way a reader would."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accented letters of Portuguese, and the same letters without accents.
-_ACCENTED = "áàâãçéêíóôõúü"
-_PLAIN = "aaaaceeiooouu"
+
+@cache
+def _base_letters() -> dict[str, str]:
+    """Every character that Unicode composes of one other and some marks, with that other."""
+    decomposed = ((chr(n), unicodedata.normalize("NFD", chr(n))) for n in range(0x80, 0x10000))
+    return {
+        composed: parts[0]
+        for composed, parts in decomposed
+        if parts != composed and all(unicodedata.category(mark)[0] == "M" for mark in parts[1:])
+    }
 
 
 def folded(label: str) -> Column:
     """The label in lower case, without accents, however encoded, and with single inner spaces."""
-    unaccented = F.regexp_replace(F.translate(F.lower(label), _ACCENTED, _PLAIN), r"\p{M}", "")
-    return F.trim(F.regexp_replace(unaccented, r"[\s\p{Z}]+", " "))
+    bases = _base_letters()
+    plain = F.translate(F.lower(label), "".join(bases), "".join(bases.values()))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{M}", ""), r"[\s\p{Z}]+", " "))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.filters import drop_nulls
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import semi_join, skew_join
 from starmart.storage.scratch import stage
 
 # An order with more item rows than this is a bulk order. Results do not depend on the value.
@@ -21,6 +21,7 @@ BULK_ORDER_ROWS = 200
 _PRODUCTS_PER_BLOCK = 500
 
 PAIR = ["product_a", "product_b"]
+_LEADERS = ["leader_a", "leader_b"]
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,42 @@ class BulkOrders:
         asked = skew_join(pairs, homes, "product_a", "left")
         return skew_join(asked, held, ["home", "product_b"], "left").fillna(0, "at_home")
 
+    def neighbours(self, pairs: DataFrame) -> DataFrame:
+        """Rows whose ``neighbours`` add up to each product's partners, here or among ``pairs``.
+
+        Products that lie in the same bulk orders are twins: they have the same partners there. So
+        only one product of each such family is paired, and it stands for all of them.
+        """
+        twins = self._twins()
+        leaders = twins.where("product_id = leader")
+        among_leaders = BulkOrders(semi_join(self.members, leaders, "product_id"), self.homes)
+        met = self.with_at_home(among_leaders.pairs_away_from_home().select(*PAIR).distinct())
+        elsewhere = stage(met.where("at_home = 0").select(*PAIR).toDF(*_LEADERS), "bulk-partners")
+
+        sizes = leaders.selectExpr("leader AS leader_b", "twins")
+        away = skew_join(elsewhere, sizes, "leader_b").groupBy(F.col("leader_a").alias("leader"))
+        away = skew_join(twins, away.agg(F.sum("twins").alias("neighbours")), "leader")
+
+        others = self.with_at_home(pairs).where("at_home = 0")
+        for product, leader in zip(PAIR, _LEADERS):
+            others = skew_join(others, twins.drop("twins").toDF(product, leader), product, "left")
+        others = skew_join(others, elsewhere, _LEADERS, "left_anti")
+        return (
+            self.homes.selectExpr("product_id", "home_size - 1 AS neighbours")
+            .union(away.select("product_id", "neighbours"))
+            .union(others.selectExpr("product_a", "1"))
+        )
+
+    def _twins(self) -> DataFrame:
+        """Each product with the ``leader`` of its family and the number of ``twins`` in it."""
+        # 128 bits that stand for a product's set of orders, however many those are.
+        digests = (F.bit_xor(F.xxhash64(F.lit(salt), "order_id")) for salt in (1, 2))
+        products = self.members.groupBy("product_id").agg(F.array(*digests).alias("family"))
+        families = products.groupBy("family").agg(
+            F.min("product_id").alias("leader"), F.count("*").alias("twins")
+        )
+        return stage(skew_join(products, families, "family").drop("family"), "bulk-twins")
+
 
 @dataclass(frozen=True)
 class Baskets:

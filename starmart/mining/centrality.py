@@ -7,7 +7,7 @@ acts as a pool instead: every member pays in once and receives the sum, less its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.mining.baskets import PAIR, Baskets, BulkOrders
+from starmart.mining.baskets import Baskets, BulkOrders
 from starmart.operators.columns import stack
 from starmart.operators.joins import BROADCAST_BYTES, sized_join, skew_join
 from starmart.storage.scratch import stage
@@ -23,10 +23,8 @@ def _nodes(pairs: DataFrame, bulk: BulkOrders | None) -> DataFrame:
         return df.selectExpr(product, neighbours, weight).toDF("product_id", "neighbours", "weight")
 
     if bulk:
-        met = pairs.unionByName(bulk.pairs_away_from_home()).select(*PAIR).distinct()
         parts = [
-            part(bulk.homes, "product_id", neighbours="home_size - 1"),
-            part(bulk.with_at_home(met), "product_a", neighbours="1 - at_home"),
+            part(bulk.neighbours(pairs), "product_id", neighbours="neighbours"),
             part(bulk.members, "product_id", weight="size - 1"),
             part(pairs, "product_a", weight="orders"),
         ]

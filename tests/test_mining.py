@@ -67,6 +67,14 @@ def test_results_do_not_depend_on_which_orders_count_as_bulk(spark, dirty_dir, b
     assert_same_rows(copurchase_rank(baskets, 3), expected)
 
 
+def test_two_orders_of_the_same_huge_catalogue_give_exact_neighbours_without_pairs(spark):
+    size = 100_000
+    both = spark.range(2 * size).selectExpr("string(id % 2) order_id", "string(id DIV 2) product_id")
+    own = table(spark, "order_id string, product_id string", ("0", "a"), ("1", "b"), ("1", "c"))
+    ranked = copurchase_rank(Baskets.of(both.union(own)), iterations=1)
+    assert dict(ranked.groupBy("neighbours").count().collect()) == {size: 1, size + 1: 2, size + 2: size}
+
+
 def test_an_order_of_the_whole_catalogue_needs_no_pairs(spark):
     size = 100_000
     everything = spark.range(size).selectExpr("'all' AS order_id", "string(id) AS product_id")
