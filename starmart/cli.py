@@ -9,19 +9,33 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import all_queries
-from starmart.loads import full
+from starmart.loads import full, periods
+from starmart.quality.database import database_profile
 from starmart.reports.sales import PERSPECTIVES, warehouse_sales_by
+from starmart.schemas import ORDER_MODEL, STAR
 from starmart.session import get_session
 from starmart.sources.csv_folder import read_csv_folder
+from starmart.sources.csv_scan import infer_types
 from starmart.sources.exports import read_exports
+from starmart.storage.database import Database
 from starmart.storage.derby import connect
 from starmart.storage.warehouse import MODES, LoadRefused, Warehouse
 
 _ROWS_SHOWN = 40
+_MODELS = {"star": STAR, "orders": ORDER_MODEL}
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.database)
+    return Warehouse(spark, args.warehouse, args.database, _MODELS[getattr(args, "model", "star")])
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    config = ConfigParser(interpolation=None)
+    config.optionxform = str
+    with open(args.config, encoding="utf-8") as file:
+        config.read_file(file)
+    properties = dict(config["database"])
+    return connect(spark, properties.pop("url"), properties, args.connections)
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -39,18 +53,38 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load typed exports into a warehouse, setting aside the rows that break a key or limit."""
     exports = read_exports(spark, args.data_dir)
+    if args.strict:
+        return full.load_strictly(exports, _warehouse(spark, args), args.mode)
     return full.load_with_quarantine(exports, _warehouse(spark, args), args.mode, args.resume)
 
 
+def _append_period(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Append one period's typed exports to a warehouse, unless that period is already stored."""
+    exports = read_exports(spark, args.data_dir)
+    return periods.append_period(exports, _warehouse(spark, args), args.period)
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the persons, products and orders that overwriting a warehouse would change."""
+    return periods.reload_differences(read_exports(spark, args.data_dir), _warehouse(spark, args))
+
+
 def _to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load typed exports into a relational database; the result is the rows set aside."""
-    config = ConfigParser(interpolation=None)
-    config.optionxform = str
-    with open(args.config, encoding="utf-8") as file:
-        config.read_file(file)
-    properties = dict(config["database"])
-    database = connect(spark, properties.pop("url"), properties)
-    return full.load_database(read_exports(spark, args.data_dir), database, args.resume)
+    exports = read_exports(spark, args.data_dir)
+    return full.load_database(exports, _database(spark, args), args.resume)
+
+
+def _etl_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a folder of CSV files into a relational database, or refuse it whole."""
+    database = _database(spark, args)
+    full.load_csv_folder_into_database(args.csv_folder, database, args.quarantine, args.resume)
+    return database_profile(database)
+
+
+def _infer_types(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the type that fits each column of every CSV file in a folder."""
+    return infer_types(spark, args.csv_folder).orderBy("path", "column_no")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -77,6 +111,11 @@ _ARGUMENTS = {
     "warehouse": {"help": "folder of the warehouse"},
     "config": {"help": "INI file whose [database] section holds url, user and password"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see the list command"},
+    "period": {"help": "name of the period, such as 2024-05"},
+    "quarantine": {"help": "folder of the table of files and records that cannot be read"},
+    "--model": {"choices": _MODELS, "default": "star", "help": "which tables to build"},
+    "--strict": {"action": "store_true", "help": "refuse the load instead of setting rows aside"},
+    "--connections": {"type": int, "default": 8, "help": "open connections per table, at most"},
     "--database": {"default": "shop", "help": "name of the warehouse in the Spark catalog"},
     "--mode": {"choices": MODES, "default": "append"},
     "--resume": {"action": "store_true", "help": "finish a load that stopped"},
@@ -86,10 +125,20 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    "etl": (_etl, ["csv_folder", "warehouse", "--database", "--mode"]),
+    "etl": (_etl, ["csv_folder", "warehouse", "--database", "--model", "--mode"]),
+    "etl-to-database": (
+        _etl_to_database,
+        ["csv_folder", "config", "quarantine", "--connections", "--resume"],
+    ),
     "ingest": (_ingest, ["csv_folder", "data_dir"]),
-    "load": (_load, ["data_dir", "warehouse", "--database", "--mode", "--resume"]),
-    "to-database": (_to_database, ["data_dir", "config", "--resume"]),
+    "infer-types": (_infer_types, ["csv_folder"]),
+    "load": (
+        _load,
+        ["data_dir", "warehouse", "--database", "--model", "--mode", "--strict", "--resume"],
+    ),
+    "append-period": (_append_period, ["data_dir", "warehouse", "period", "--database"]),
+    "diff": (_diff, ["data_dir", "warehouse", "--database"]),
+    "to-database": (_to_database, ["data_dir", "config", "--connections", "--resume"]),
     "report": (_report, ["warehouse", "--database", "--by"]),
     "query": (_query, ["name", "data_dir", "--target"]),
 }
@@ -123,7 +172,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             refusal.violations.groupBy("table_name", "reason").count().show(_ROWS_SHOWN, False)
         return 1
 
-    if args.output:
+    if result is None:
+        print("nothing to do")
+    elif args.output:
         result.write.parquet(args.output)
     else:
         result.show(_ROWS_SHOWN, truncate=False)

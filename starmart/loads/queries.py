@@ -5,19 +5,19 @@ the jobs in the sibling modules, or use the command line.
 """
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.loads import full, sales
+from starmart.loads import full, periods, sales
 from starmart.loads.customers import CustomerDimension, address_history
 from starmart.loads.orders import OrderStates
-from starmart.operators.columns import constant_table
+from starmart.loads.reporting import load_report, with_rows_built
+from starmart.operators.columns import constant_table, stack
 from starmart.operators.groups import row_counts
 from starmart.operators.joins import semi_join
 from starmart.plans.star import build_tables
-from starmart.quality.integrity import screen
+from starmart.quality.integrity import OVER_LIMIT, screen
 from starmart.reports.sales import warehouse_sales_by
 from starmart.schemas import (
     BOOLEAN,
@@ -25,24 +25,21 @@ from starmart.schemas import (
     FATO_PAYMENTS,
     INTEGER,
     LONG,
+    ORDER_MODEL,
     POSITION,
     TABLES,
     TEXT,
 )
 from starmart.sources.csv_records import Delivery
 from starmart.sources.exports import read_csv_file_table, read_export, read_exports
-from starmart.storage.derby import Derby, connect
+from starmart.storage.derby import connect_or_embed
 from starmart.storage.scratch import new_output_folder
 from starmart.storage.warehouse import KeysAlreadyStored, Warehouse
 
-# The first day of the second period in the incremental sales load.
+# The first day of the second period in the incremental loads.
 SECOND_PERIOD = date(2023, 10, 1)
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_output_folder(spark, "warehouse"), f"shop_{uuid4().hex[:12]}")
-
-
 def _two_deliveries(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """An export cut halfway between its lowest and its highest position."""
     lowest, highest = export.agg(F.min(POSITION), F.max(POSITION)).first()
@@ -54,14 +51,14 @@ def warehouse_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """From delivered CSV files to a checked warehouse. A refused load reports no rows loaded."""
     delivery = Delivery.of_files(read_csv_file_table(spark, data_dir))
     try:
-        return full.load_delivery(delivery, _new_warehouse(spark))
+        return full.load_delivery(delivery, Warehouse.new(spark))
     except full.RulesBroken as refusal:
         return refusal.report
 
 
 def warehouse_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse from dirty exports, setting aside rows that break a key or limit."""
-    return full.load_with_quarantine(read_exports(spark, data_dir), _new_warehouse(spark))
+    return full.load_with_quarantine(read_exports(spark, data_dir), Warehouse.new(spark))
 
 
 def warehouse_database_load(
@@ -69,22 +66,20 @@ def warehouse_database_load(
     data_dir: str,
     url: str | None = None,
     properties: dict[str, str] | None = None,
+    connections: int = 8,
 ) -> DataFrame:
     """Append the warehouse to a relational database and return the sales fact as read back.
 
     Without a ``url`` the database is an embedded one, which works in local mode only.
     """
-    if url:
-        database = connect(spark, url, properties)
-    else:
-        database = Derby.embedded(spark, new_output_folder(spark, "database"))
+    database = connect_or_embed(spark, url, properties, connections)
     full.load_database(read_exports(spark, data_dir), database)
     return database.read("fato_sales")
 
 
 def warehouse_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse running a load again: append, append once more, then overwrite."""
-    warehouse = _new_warehouse(spark)
+    warehouse = Warehouse.new(spark)
     sound, _ = screen(build_tables(read_exports(spark, data_dir)))
     log = []
     for run_no, mode in enumerate(["append", "append", "overwrite"], start=1):
@@ -101,7 +96,7 @@ def warehouse_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a load after four tables, restart it, return the payment fact."""
-    stopped = _new_warehouse(spark)
+    stopped = Warehouse.new(spark)
     sound, _ = screen(build_tables(read_exports(spark, data_dir)))
     load = stopped.begin(sound)
     stopped.store(load, sound, DIMENSIONS)
@@ -114,12 +109,51 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, then report monthly sales per state from its catalog tables alone."""
-    warehouse = _new_warehouse(spark)
+    warehouse = Warehouse.new(spark)
     full.load_with_quarantine(read_exports(spark, data_dir), warehouse)
     stored = {name: spark.table(f"{warehouse.database}.{name}") for name in TABLES}
     return warehouse_sales_by(stored, ["customer_state", "purchase_month"]).drop("units")
 
 
+def order_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order-centred model, setting aside rows that are over a limit or orphaned."""
+    warehouse = Warehouse.new(spark, ORDER_MODEL)
+    full.load_with_quarantine(read_exports(spark, data_dir), warehouse)
+    set_aside, over_limit = warehouse.quarantine(), F.col("reason").endswith(OVER_LIMIT)
+    report = load_report(
+        ORDER_MODEL,
+        warehouse.tables(),
+        rows_over_limit=set_aside.where(over_limit),
+        rows_orphaned=set_aside.where(~over_limit),
+    )
+    return with_rows_built(report)
+
+
+def warehouse_append_period(
+    spark: SparkSession, data_dir: str, second_period: date = SECOND_PERIOD
+) -> DataFrame:
+    """Store one period in all eight tables, append the next, and offer that one again."""
+    warehouse = Warehouse.new(spark)
+    earlier, later = periods.split_exports_at(read_exports(spark, data_dir), second_period)
+    reports = []
+    for period, exports in (1, earlier), (2, later), (2, later):
+        report = periods.append_period(exports, warehouse, str(period))
+        if report is not None:
+            reports.append(report.select(F.lit(period).alias("period"), "*"))
+    return stack(reports)
+
+
+def warehouse_reload_diff(
+    spark: SparkSession, data_dir: str, second_period: date = SECOND_PERIOD
+) -> DataFrame:
+    """Store the first period without its late reviews, and list what a full rebuild would change."""
+    exports, warehouse = read_exports(spark, data_dir), Warehouse.new(spark)
+    earlier, _ = periods.split_exports_at(exports, second_period)
+    timely, _ = sales.split_late_reviews(earlier.reviews)
+    full.load_with_quarantine(earlier.replace(reviews=timely), warehouse)
+    return periods.reload_differences(exports, warehouse)
+
+
 def dim_customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension of half the export, then merge the other half into it."""
     dimension = CustomerDimension(spark, new_output_folder(spark, "dim_customers"))

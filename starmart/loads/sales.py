@@ -13,7 +13,7 @@ from starmart.operators.joins import skew_join
 from starmart.plans.facts import sale_candidates
 from starmart.schemas import FATO_SALES, INTEGER, SALES_NULL, TEXT, Table
 from starmart.session import side_by_side
-from starmart.sources.exports import Exports
+from starmart.sources.exports import ORDER_SOURCES, Exports
 from starmart.storage.batches import BATCH, BatchTable
 from starmart.storage.scratch import stage
 
@@ -80,19 +80,23 @@ class RevisableSales:
         """Store a full build, unless one is stored."""
         self._write(sale_candidates(exports).tables(), self._BASE)
 
-    def replace_orders(self, exports: Exports, orders: DataFrame) -> None:
+    def replace_orders(self, exports: Exports, orders: DataFrame, revision: int | None = None) -> None:
         """Rebuild, from the current exports, the orders whose ``order_id`` occurs in ``orders``.
 
-        Their rows get fresh ids. The rows and ids of all other orders stay as they are.
+        Their rows get fresh ids. The rows and ids of all other orders stay as they are. A caller
+        that numbers each ``revision`` itself, from 1, may repeat one with the same input.
         """
         order_ids = stage(orders.select("order_id").distinct(), "revised-orders")
-        affected = {
-            source: skew_join(exports[source], order_ids, "order_id", "left_semi", match_nulls=True)
-            for source in ("orders", "order_items", "payments", "reviews")
-        }
+
+        def affected(source: str) -> DataFrame:
+            rows = skew_join(exports[source], order_ids, "order_id", "left_semi", match_nulls=True)
+            return stage(rows, f"revised-{source}")
+
+        parts = side_by_side(self._spark, *(partial(affected, source) for source in ORDER_SOURCES))
+        revised = exports.replace(**dict(zip(ORDER_SOURCES, parts)))
         # Counting the unfinished revisions too keeps their leftovers out of this one.
-        revision = max(store.next_batch() for _, store in self._stores)
-        self._write(sale_candidates(exports.replace(**affected)).tables(), revision)
+        revision = revision or max(store.next_batch() for _, store in self._stores)
+        self._write(sale_candidates(revised).tables(), revision)
         self._replaced.append(order_ids, revision)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType, VarcharType
 
 from starmart.functions.nulls import any_null
 from starmart.operators.filters import drop_nulls
-from starmart.schemas import Table
+from starmart.schemas import COPIES, Table
 
 
 def _row_count() -> Column:
@@ -47,16 +47,20 @@ def limit_breaches(table: Table) -> dict[str, str]:
 
 
 def check_limits(df: DataFrame, table: Table) -> DataFrame:
-    """The values that are too long or too large for their declared type, as text, with counts."""
-    breaches = limit_breaches(table)
+    """The values that are too long or too large for their declared type, as text, with counts.
+
+    Declared columns that ``df`` lacks are not checked. A row counts as its ``copies``, if given.
+    """
+    breaches = {name: over for name, over in limit_breaches(table).items() if name in df.columns}
+    copies = COPIES if COPIES in df.columns else f"1L AS {COPIES}"
     bad_values = (f"if({over}, string({name}), null) AS {name}" for name, over in breaches.items())
     return (
         df.where(" OR ".join(breaches.values()))
-        .selectExpr(*bad_values)
-        .unpivot([], list(breaches), "column_name", "bad_value")
+        .selectExpr(copies, *bad_values)
+        .unpivot(COPIES, list(breaches), "column_name", "bad_value")
         .where("bad_value IS NOT NULL")
         .groupBy("column_name", "bad_value")
-        .agg(_row_count())
+        .agg(F.sum(COPIES).alias("row_count"))
     )
 
 

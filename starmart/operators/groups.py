@@ -14,7 +14,7 @@ from starmart.functions.sql_text import identifier
 from starmart.operators.columns import stack_labelled
 from starmart.operators.filters import drop_nulls
 from starmart.operators.joins import skew_join
-from starmart.schemas import POSITION
+from starmart.schemas import COPIES, POSITION
 
 
 def distinct_rows(df: DataFrame, order: str = POSITION) -> DataFrame:
@@ -100,12 +100,14 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str], out: str = "occurrences")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table, even an empty one: its size and how many of its rows hold a null."""
-    sizes = {
-        name: df.agg(
-            F.count("*").alias("row_count"),
-            F.count_if(any_null(df.columns)).alias("rows_with_nulls"),
-        )
-        for name, df in tables.items()
-    }
-    return stack_labelled(sizes, "table_name")
+    """One row per table, even an empty one: its size and how many of its rows hold a null.
+
+    A row counts as its ``copies`` where a table has that column.
+    """
+
+    def sizes(df: DataFrame) -> DataFrame:
+        copies = F.col(COPIES) if COPIES in df.columns else F.lit(1)
+        counted = {"row_count": copies, "rows_with_nulls": F.when(any_null(df.columns), copies)}
+        return df.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(out) for out, n in counted.items()))
+
+    return stack_labelled({name: sizes(df) for name, df in tables.items()}, "table_name")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import or_zero
 from starmart.functions.nulls import any_null
-from starmart.operators.columns import with_costly_columns
 from starmart.operators.groups import collapse_groups, dedupe_first, distinct_rows, group_totals
 from starmart.operators.joins import left_join
 from starmart.operators.ordering import dense_id, split_with_dense_ids
@@ -48,17 +47,11 @@ class Candidates:
             for table, side in zip((self.fact_table, self.reject_table), sides)
         }
 
-    def unnumbered(self, use_both: bool = False) -> dict[str, DataFrame]:
-        """Both tables by name without their surrogate ids, which spares the sort.
-
-        If one query will ``use_both``, the test for nulls is kept above the joins. The two tables
-        then share every shuffle, instead of each pushing its own filter down.
-        """
-        test = {"_incomplete": self._incomplete()}
-        rows = with_costly_columns(self.rows, test) if use_both else self.rows.withColumns(test)
+    def unnumbered(self) -> dict[str, DataFrame]:
+        """Both tables by name without their surrogate ids, which spares the sort."""
         return {
-            table.name: rows.where(F.col("_incomplete") == is_rejected).select(*table.data_columns)
-            for table, is_rejected in ((self.fact_table, False), (self.reject_table, True))
+            table.name: self.rows.where(self._incomplete() == rejected).select(*table.data_columns)
+            for table, rejected in ((self.fact_table, False), (self.reject_table, True))
         }
 
     def _incomplete(self) -> Column:
@@ -100,7 +93,7 @@ def _distinct_part(df: DataFrame, position: str, *columns: str) -> DataFrame:
     return distinct_rows(_part(df, position, *columns), position)
 
 
-def _orders_with_amount_paid(exports: Exports) -> DataFrame:
+def orders_with_amount_paid(exports: Exports) -> DataFrame:
     """Each order's first row with the sum of its payments, which is 0 for an unpaid order."""
     orders = _part(exports.orders, "order_pos", "order_id", "customer_id")
     paid = group_totals(exports.payments, ["order_id"], sums={"paid_value": "payment_value"})
@@ -120,7 +113,7 @@ def sale_candidates(exports: Exports) -> Candidates:
     hot_reviewed, hot_customers, hot_baskets, hot_products = find_hot_keys(
         (exports.reviews, "order_id"),
         (exports.customers, "customer_id"),
-        (exports.order_items, "order_id"),
+        (exports.order_items, "order_id", "product_id"),
         (exports.products, "product_id"),
     )
     reviews = _part(exports.reviews, "review_pos", "order_id", "review_id", "review_score")
@@ -128,7 +121,7 @@ def sale_candidates(exports: Exports) -> Candidates:
     lines = order_lines(exports.order_items).withColumnRenamed(POSITION, "item_pos")
     categories = _part(exports.products, "product_pos", "product_id", "product_category_name")
 
-    rows = _orders_with_amount_paid(exports)
+    rows = orders_with_amount_paid(exports)
     rows = left_join(rows, reviews, "order_id", hot_reviewed)
     rows = left_join(rows, persons, "customer_id", hot_customers)
     rows = left_join(rows, lines, "order_id", hot_baskets)
@@ -143,9 +136,9 @@ def payment_candidates(exports: Exports) -> Candidates:
     Repeated order, customer and item rows are absorbed; a repeated product row repeats the payment.
     """
     hot_orders, hot_customers, hot_baskets, hot_products = find_hot_keys(
-        (exports.orders, "order_id"),
-        (exports.customers, "customer_id"),
-        (exports.order_items, "order_id"),
+        (exports.orders, "order_id", "customer_id"),
+        (exports.customers, "customer_id", "customer_unique_id"),
+        (exports.order_items, "order_id", "product_id"),
         (exports.products, "product_id"),
     )
     records = _distinct_part(exports.orders, "order_pos", "order_id", "customer_id")

@@ -1,5 +1,7 @@
 """The order-centred model: a second layout, with calendar, payment and review dimensions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,11 @@ from starmart.operators.columns import rename_columns
 from starmart.operators.filters import drop_nulls
 from starmart.operators.groups import dedupe_first, group_totals
 from starmart.operators.joins import skew_join
+from starmart.plans.dimensions import dim_products
+from starmart.plans.facts import sale_candidates
 from starmart.schemas import ADDRESS
+from starmart.session import side_by_side
+from starmart.sources.exports import Exports
 from starmart.storage.scratch import stage
 
 _PURCHASED = "order_purchase_timestamp"
@@ -78,11 +84,28 @@ def fato_orders(sales: DataFrame, payments: DataFrame) -> DataFrame:
 def fato_itens_orders(sales: DataFrame) -> DataFrame:
     """The sales fact's unit values per order, product, customer and review.
 
-    ``mean_product_score`` is the mean over all the product's rows in the sales fact.
+    ``mean_product_score`` is the mean over all the product's rows in the sales fact, which is
+    read twice and should be staged.
     """
     columns = ["order_id", "product_id", "customer_id", "review_id"]
     columns += ["price", "freight_value", "itens_per_order"]
-    scored = stage(sales.select(*columns, "review_score"), "scored-items")
-    means = scored.groupBy("product_id").agg(F.avg("review_score").alias("mean_product_score"))
-    rows = skew_join(scored.select(*columns).distinct(), means, "product_id")
+    means = sales.groupBy("product_id").agg(F.avg("review_score").alias("mean_product_score"))
+    rows = skew_join(sales.select(*columns).distinct(), means, "product_id")
     return rename_columns(rows, {"review_id": "id_review"})
+
+
+def build_order_model(exports: Exports) -> dict[str, DataFrame]:
+    """Compute the six dimensions and two facts side by side. They come back staged."""
+    sales = stage(sale_candidates(exports).unnumbered()["fato_sales"], "sales")
+    tables = {
+        "dim_payments": dim_payments(exports.payments),
+        "dim_order_customers": dim_order_customers(exports.customers),
+        "dim_review": dim_review(exports.reviews),
+        "dim_products": dim_products(exports.products),
+        "dim_order_times": dim_order_times(exports.orders),
+        "dim_calendar_hour": dim_calendar_hour(exports.orders),
+        "fato_orders": fato_orders(sales, exports.payments),
+        "fato_itens_orders": fato_itens_orders(sales),
+    }
+    jobs = (partial(stage, df, name) for name, df in tables.items())
+    return dict(zip(tables, side_by_side(sales.sparkSession, *jobs)))

@@ -8,7 +8,7 @@ from starmart.operators.groups import duplicate_rows
 from starmart.plans import dimensions, extracts, facts, order_model, star
 from starmart.sources.exports import read_export, read_exports
 from starmart.storage.files import write_outputs
-from starmart.storage.scratch import new_output_folder
+from starmart.storage.scratch import new_output_folder, stage
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def fato_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def fato_itens_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fact: unit price, freight, quantity and the product's mean score."""
     sales = facts.sale_candidates(read_exports(spark, data_dir)).unnumbered()["fato_sales"]
-    return order_model.fato_itens_orders(sales)
+    return order_model.fato_itens_orders(stage(sales, "sales"))
 
 
 def split_items_on_category(

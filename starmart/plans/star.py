@@ -42,22 +42,20 @@ def build_tables(exports: Exports) -> dict[str, DataFrame]:
     return {name: df for tables in built for name, df in tables.items()}
 
 
-def unnumbered_tables(exports: Exports, use_all: bool = False) -> dict[str, DataFrame]:
-    """The eight tables without surrogate ids, unsorted and unstaged, for a single look at them.
+def unjoined_tables(exports: Exports) -> dict[str, DataFrame]:
+    """The four tables that come from one export each, without surrogate ids."""
+    incomplete = dimensions.incomplete_products(exports.products).drop(POSITION)
+    return dimension_tables(exports) | {"products_null": incomplete}
 
-    Pass ``use_all`` if that look takes in the facts together with their reject tables.
-    """
+
+def unnumbered_tables(exports: Exports) -> dict[str, DataFrame]:
+    """The eight tables without surrogate ids, unsorted and unstaged, for a single look at them."""
     payments, sales = side_by_side(
         exports.orders.sparkSession,
-        lambda: payment_candidates(exports).unnumbered(use_all),
-        lambda: sale_candidates(exports).unnumbered(use_all),
+        lambda: payment_candidates(exports).unnumbered(),
+        lambda: sale_candidates(exports).unnumbered(),
     )
-    return {
-        **dimension_tables(exports),
-        **payments,
-        **sales,
-        "products_null": dimensions.incomplete_products(exports.products).drop(POSITION),
-    }
+    return unjoined_tables(exports) | payments | sales
 
 
 def wide_sales(tables: Mapping[str, DataFrame]) -> DataFrame:

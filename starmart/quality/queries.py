@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.groups import row_counts
+from starmart.plans.counting import null_patterns, oversized_rows
 from starmart.plans.star import build_tables, unnumbered_tables
 from starmart.quality import integrity, profiles, reconciliation
 from starmart.schemas import EXPORT_COLUMNS
@@ -21,7 +22,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built values that are too long or too large for their declared column."""
-    return integrity.limit_violations(build_tables(read_exports(spark, data_dir)))
+    return integrity.limit_violations(oversized_rows(read_exports(spark, data_dir)))
 
 
 def set_aside_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every export and built table, as a sanity check on a run."""
     exports = read_exports(spark, data_dir)
     sources = {table_name(source): exports[source] for source in EXPORT_COLUMNS}
-    return row_counts(sources | unnumbered_tables(exports, use_all=True))
+    return row_counts(sources | null_patterns(exports))
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def source_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which missing values put sales and payments in the reject tables, and how many."""
-    return reconciliation.reject_reasons(unnumbered_tables(read_exports(spark, data_dir)))
+    return reconciliation.reject_reasons(null_patterns(read_exports(spark, data_dir)))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

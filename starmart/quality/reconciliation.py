@@ -12,22 +12,25 @@ from starmart.operators.filters import drop_nulls
 from starmart.operators.groups import dedupe_first
 from starmart.operators.joins import skew_join
 from starmart.plans.grains import categorised_products, known_persons, order_scores
-from starmart.schemas import POSITION
+from starmart.schemas import COPIES, POSITION
 from starmart.sources.exports import Exports
 
 
 def reject_reasons(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Which values the rejected sales and payments lacked together, in rows and in orders."""
+    """Which values the rejected sales and payments lacked together, in rows and in orders.
+
+    The tables are summaries, in which a row stands for its ``copies``.
+    """
     rejects = {
         name: tables[name].select(
-            null_column_names(tables[name].columns).alias("missing_columns"), "order_id"
+            null_column_names(tables[name].columns).alias("missing_columns"), "order_id", COPIES
         )
         for name in ("sales_null", "payments_null")
     }
     return (
         stack_labelled(rejects, "table_name")
         .groupBy("table_name", "missing_columns")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("order_id").alias("orders"))
+        .agg(F.sum(COPIES).alias("row_count"), F.count_distinct("order_id").alias("orders"))
     )
 
 

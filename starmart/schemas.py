@@ -1,11 +1,13 @@
-"""Declared schemas of the six shop exports and of the eight warehouse tables."""
+"""Declared schemas of the six shop exports and of the two warehouse models."""
 
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -26,6 +28,9 @@ MONEY_TOTAL = DecimalType(20, 2)
 # A row's place in its export. It is unique, and decides which row of a key is "first" or "last".
 POSITION = "row_pos"
 
+# In a summary of a table, how many of its rows one row stands for.
+COPIES = "copies"
+
 # The columns of each export, spelt as the shop spells them.
 EXPORT_COLUMNS: dict[str, dict[str, DataType]] = {
     "customers": {
@@ -117,7 +122,8 @@ _BUILT_TYPES = {
 class Table:
     """A warehouse table: its stored column types and the keys it must honour.
 
-    ``foreign_keys`` maps a column to the dimension whose column of the same name it points at.
+    ``foreign_keys`` maps a column to the dimension that it points at. The column has the same name
+    there, unless ``parent_columns`` gives another.
     ``amount`` names the money column that load reports add up as a control total.
     """
 
@@ -127,6 +133,7 @@ class Table:
     foreign_keys: dict[str, str] = field(default_factory=dict)
     surrogate_id: str | None = None
     amount: str | None = None
+    parent_columns: dict[str, str] = field(default_factory=dict)
 
     @property
     def data_columns(self) -> list[str]:
@@ -148,6 +155,34 @@ class Table:
         return {name: roomier.get(name, kind) for name, kind in self.stored_types.items()}
 
 
+@dataclass(frozen=True)
+class Model:
+    """The tables that are checked and loaded together."""
+
+    dimensions: tuple[Table, ...]
+    facts: tuple[Table, ...]
+    rejects: tuple[Table, ...] = ()
+
+    @property
+    def tiers(self) -> tuple[tuple[Table, ...], ...]:
+        """The order of loading, in which no fact comes before the dimensions it points at."""
+        return self.dimensions, self.facts, self.rejects
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        """All tables by name."""
+        return {table.name: table for tier in self.tiers for table in tier}
+
+    @property
+    def references(self) -> dict[str, tuple[str, str]]:
+        """Each foreign key column of the facts, with the dimension and column that it points at."""
+        return {
+            column: (dimension, fact.parent_columns.get(column, column))
+            for fact in self.facts
+            for column, dimension in fact.foreign_keys.items()
+        }
+
+
 # Stored text widths. Surrogate ids, installments and scores are stored as integer text.
 _ID = VarcharType(33)
 _LABEL = VarcharType(50)
@@ -277,6 +312,85 @@ DIMENSIONS = (DIM_CUSTOMERS, DIM_ORDERS, DIM_PRODUCTS)
 FACTS = (FATO_PAYMENTS, FATO_SALES)
 REJECTS = (PRODUCTS_NULL, SALES_NULL, PAYMENTS_NULL)
 
-# Tables are loaded tier by tier, so that no fact is stored before the dimensions it points at.
-LOAD_TIERS = (DIMENSIONS, FACTS, REJECTS)
-TABLES = {table.name: table for tier in LOAD_TIERS for table in tier}
+STAR = Model(DIMENSIONS, FACTS, REJECTS)
+TABLES = STAR.tables
+
+_ORDER_KEYS = {
+    "order_id": "dim_payments",
+    "customer_id": "dim_order_customers",
+    "product_id": "dim_products",
+}
+
+ORDER_MODEL = Model(
+    dimensions=(
+        Table(
+            "dim_payments",
+            {
+                "order_id": _ID,
+                "payment_type": _LABEL,
+                "value_type_payment": MONEY,
+                "payment_sequential_per_type": INTEGER,
+            },
+            primary_key=("order_id", "payment_type"),
+            amount="value_type_payment",
+        ),
+        Table(
+            "dim_order_customers",
+            {"customer_id": _ID, **DIM_CUSTOMERS.columns},
+            primary_key=("customer_id", "customer_unique_id"),
+        ),
+        Table(
+            "dim_review",
+            {"id_review": _ID, "review_score": _SHORT_NUMBER},
+            primary_key=("id_review",),
+        ),
+        DIM_PRODUCTS,
+        Table("dim_order_times", {"order_id": _ID, **DIM_ORDERS.columns}, primary_key=("order_id",)),
+        Table(
+            "dim_calendar_hour",
+            {
+                "id_calendar": LONG,
+                "date": DateType(),
+                "month": INTEGER,
+                "year": INTEGER,
+                "time_hour": INTEGER,
+            },
+            primary_key=("id_calendar",),
+        ),
+    ),
+    facts=(
+        Table(
+            "fato_orders",
+            {
+                "order_id": _ID,
+                "customer_id": _ID,
+                "review_id": _ID,
+                "product_id": _ID,
+                "payment_installments": _SHORT_NUMBER,
+                "price_total": MONEY,
+                "freight_total": MONEY,
+                "paid_value": MONEY,
+            },
+            primary_key=("order_id", "customer_id", "review_id", "product_id"),
+            foreign_keys=_ORDER_KEYS | {"review_id": "dim_review"},
+            parent_columns={"review_id": "id_review"},
+            amount="price_total",
+        ),
+        Table(
+            "fato_itens_orders",
+            {
+                "order_id": _ID,
+                "product_id": _ID,
+                "customer_id": _ID,
+                "id_review": _ID,
+                "price": MONEY,
+                "freight_value": MONEY,
+                "itens_per_order": INTEGER,
+                "mean_product_score": DoubleType(),
+            },
+            primary_key=("order_id", "product_id", "customer_id", "id_review"),
+            foreign_keys=_ORDER_KEYS | {"id_review": "dim_review"},
+            amount="price",
+        ),
+    ),
+)

@@ -1,7 +1,9 @@
 """Starting a Spark session, and running independent jobs side by side in one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,11 +28,25 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the duration of the block, those settings that the session leaves unset."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in added:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
     Every job is waited for, and the first failure is then raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
     return [job.result() for job in running]

@@ -12,28 +12,40 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from starmart.operators.columns import constant_table
+from starmart.operators.columns import constant_table, stack
 from starmart.operators.groups import dedupe_last
 from starmart.schemas import LONG, struct_of
 from starmart.storage import files
 
 BATCH = "batch_no"
 
+_MAX_LOOKUPS = 8
 _COMPLETE = re.compile(rf"(.*/{BATCH}=(\d+)/attempt=\w+)/_SUCCESS")
 
 
 class BatchTable:
     """An append-only table. A batch is stored whole or not at all, and never twice."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: dict[str, DataType]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: dict[str, DataType],
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.columns = columns
+        self._partition_by = list(partition_by) or None
 
-    def batches(self) -> dict[int, str]:
-        """The number and folder of each stored batch."""
-        markers = files.find(self.spark, self.path, f"{BATCH}=*/attempt=*/_SUCCESS")
-        return {int(match[2]): match[1] for match in map(_COMPLETE.fullmatch, markers)}
+    def batches(self, among: Iterable[int] | None = None) -> dict[int, str]:
+        """The number and folder of each stored batch. A few are looked up, not listed."""
+        wanted = None if among is None else set(among)
+        numbers = ["*"] if wanted is None or len(wanted) > _MAX_LOOKUPS else wanted
+        patterns = (f"{BATCH}={number}/attempt=*/_SUCCESS" for number in numbers)
+        markers = (m for pattern in patterns for m in files.find(self.spark, self.path, pattern))
+        stored = {int(match[2]): match[1] for match in map(_COMPLETE.fullmatch, markers)}
+        return {n: folder for n, folder in stored.items() if wanted is None or n in wanted}
 
     def next_batch(self) -> int:
         """The number after the highest stored one."""
@@ -41,23 +53,22 @@ class BatchTable:
 
     def has(self, batch: int) -> bool:
         """Whether this batch is stored."""
-        return bool(files.find(self.spark, f"{self.path}/{BATCH}={batch}", "attempt=*/_SUCCESS"))
+        return bool(self.batches([batch]))
 
     def append(self, df: DataFrame, batch: int) -> None:
         """Store the rows as this batch, unless it is already stored."""
         if not self.has(batch):
             writer = df.select(*self.columns).write
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.path}/{BATCH}={batch}/attempt=a{uuid4().hex}")
+            attempt = f"{self.path}/{BATCH}={batch}/attempt=a{uuid4().hex}"
+            writer.parquet(attempt, partitionBy=self._partition_by)
 
     def read_batches(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows, with their ``batch_no``, of all stored batches or of those listed.
 
         The result is a snapshot: later appends do not change it.
         """
-        stored = self.batches()
-        wanted = stored if batches is None else set(batches)
-        folders = [files.literal(folder) for batch, folder in stored.items() if batch in wanted]
+        folders = list(map(files.literal, self.batches(batches).values()))
         columns = {**self.columns, BATCH: LONG}
         if not folders:
             return constant_table(self.spark, [], columns)
@@ -69,6 +80,45 @@ class BatchTable:
         return self.read_batches(batches).drop(BATCH)
 
 
+class History:
+    """The rows of batches 0, 1, 2 and so on, laid out in folders by one column.
+
+    Whenever ``fan_in`` equally long runs of batches are complete, they are compacted into one run.
+    Reading all history so opens a logarithmic number of runs, which are found without any listing.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: dict[str, DataType], by: str, fan_in: int = 8
+    ):
+        self._spark, self._path, self._columns = spark, path, columns
+        self._by, self._fan_in = by, fan_in
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store the next batch, and the runs that it completes. A replay changes nothing."""
+        level, run = 0, batch
+        while True:
+            self._level(level).append(rows.hint("rebalance", self._by), run)
+            if (run + 1) % self._fan_in:
+                return
+            rows = self._level(level).read(range(run + 1 - self._fan_in, run + 1))
+            level, run = level + 1, run // self._fan_in
+
+    def batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._level(0).read([batch])
+
+    def before(self, batch: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        parts = []
+        while batch or not parts:
+            parts.append(self._level(len(parts)).read(range(batch - batch % self._fan_in, batch)))
+            batch //= self._fan_in
+        return stack(parts)
+
+    def _level(self, level: int) -> BatchTable:
+        return BatchTable(self._spark, f"{self._path}/level_{level}", self._columns, [self._by])
+
+
 class KeyedTable:
     """A table with one row per key, in which an upsert writes only the rows that changed.
 

@@ -6,19 +6,22 @@ A written table outlives any executor, cuts the lineage, and tells the planner i
 import re
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import unless_configured
 from starmart.storage import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Only paths that ``stage`` made up itself are listed here, and only these are ever deleted.
 _staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_staged_in_block: ContextVar[list[DataFrame]] = ContextVar("staged_in_block")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -59,6 +62,7 @@ def stage(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFr
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _staged_paths[table] = path
+    _staged_in_block.get([]).append(table)
     return table
 
 
@@ -69,17 +73,23 @@ def release(table: DataFrame) -> None:
 
 
 @contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def releasing_staged_tables() -> Iterator[None]:
+    """Release every table that is staged in the block, for work that is repeated without end."""
+    tables = []
+    token = _staged_in_block.set(tables)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for table in tables:
+            if table in _staged_paths:
+                release(table)
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager:
     """Let Spark drop each query's shuffle files when it ends, not at some later garbage collection.
 
     Between staged tables no shuffle is read twice, so a long job then needs the disk of its largest
     step only. A session that has made its own choice keeps it.
     """
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+    return unless_configured(spark, {_SHUFFLE_CLEANUP: "true"})

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starmart.session import unless_configured
 from starmart.storage import files
 
 # State grows with the number of orders, so it belongs on disk rather than in the executors' heap.
@@ -43,19 +44,6 @@ def held(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those settings that the session leaves unset."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in added:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A job whose checkpoint and tables live in ``folder``. Starting it there again resumes it.
 
@@ -84,7 +72,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _unless_configured(self.spark, _STATE_ON_DISK):
+        with unless_configured(self.spark, _STATE_ON_DISK):
             return writer.foreachBatch(self.store).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

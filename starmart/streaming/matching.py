@@ -11,19 +11,20 @@ from starmart.operators.filters import drop_nulls
 from starmart.operators.joins import skew_join
 from starmart.schemas import INTEGER, LONG, POSITION, TEXT, TIME
 from starmart.session import side_by_side
-from starmart.storage.batches import BatchTable
+from starmart.storage.batches import BatchTable, History
 from starmart.streaming.job import StreamJob
 
 _PURCHASED = "order_purchase_timestamp"
 _ANSWERED = "review_answer_timestamp"
-_ORDER = {"order_pos": LONG, "order_id": TEXT, _PURCHASED: TIME, "day": INTEGER}
+_DATED = {"day": INTEGER, "period": INTEGER}
+_ORDER = {"order_pos": LONG, "order_id": TEXT, _PURCHASED: TIME, **_DATED}
 _REVIEW = {
     "review_pos": LONG,
     "order_id": TEXT,
     "review_id": TEXT,
     "review_score": INTEGER,
     _ANSWERED: TIME,
-    "day": INTEGER,
+    **_DATED,
 }
 _PAIR = ["order_pos", "review_pos", "order_id", "review_id", "review_score", _PURCHASED, _ANSWERED]
 
@@ -31,18 +32,13 @@ _PAIR = ["order_pos", "review_pos", "order_id", "review_id", "review_score", _PU
 def orders_and_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """The rows of both streams that could ever match, as the one input of ``OrderReviewMatch``."""
 
-    def dated(df: DataFrame, position: str, time: str) -> DataFrame:
-        return df.withColumnRenamed(POSITION, position).withColumn("day", F.unix_date(day_of(time)))
+    def dated(df: DataFrame, position: str, time: str, columns: dict) -> DataFrame:
+        own = df.withColumnRenamed(POSITION, position).select(*(c for c in columns if c not in _DATED))
+        return drop_nulls(own).withColumn("day", F.unix_date(day_of(time)))
 
-    orders = drop_nulls(dated(orders, "order_pos", _PURCHASED).select(*_ORDER))
-    reviews = drop_nulls(dated(reviews, "review_pos", _ANSWERED).select(*_REVIEW))
-    return orders.unionByName(reviews, allowMissingColumns=True)
-
-
-def _within_reach(history: DataFrame, new: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-    """The stored rows from some days before the new ones to some after. Other files are skipped."""
-    first, last = new.agg(F.min("day") - before, F.max("day") + after).first()
-    return history.where(F.col("day").between(F.lit(first), F.lit(last)))
+    return dated(orders, "order_pos", _PURCHASED, _ORDER).unionByName(
+        dated(reviews, "review_pos", _ANSWERED, _REVIEW), allowMissingColumns=True
+    )
 
 
 class OrderReviewMatch(StreamJob):
@@ -51,17 +47,21 @@ class OrderReviewMatch(StreamJob):
     Either side may come first and be late by any amount, so both must be remembered for good. They
     are kept in Parquet rather than in a stream-stream join's state, which would tie all rows of a
     hot order to one task. A pair is found by the micro-batch that brings the later of its two rows.
+
+    History lies in one folder per ``period_days`` days, and a micro-batch opens only the folders
+    that its own rows can reach. That length must stay the same for the life of the job.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 60):
+    def __init__(self, spark: SparkSession, folder: str, days: int = 60, period_days: int = 7):
         super().__init__(spark, folder)
-        self._days = days
-        self._orders = BatchTable(spark, f"{folder}/orders", _ORDER)
-        self._reviews = BatchTable(spark, f"{folder}/reviews", _REVIEW)
+        self._days, self._period_days = days, period_days
+        self._orders = History(spark, f"{folder}/orders", _ORDER, "period")
+        self._reviews = History(spark, f"{folder}/reviews", _REVIEW, "period")
         pair = {name: (_ORDER | _REVIEW)[name] for name in _PAIR}
         self._pairs = BatchTable(spark, f"{folder}/pairs", pair)
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        rows = rows.withColumn("period", F.floor(F.col("day") / self._period_days).cast(INTEGER))
         side_by_side(
             self.spark,
             partial(self._orders.append, rows.where(F.isnotnull("order_pos")), batch),
@@ -69,17 +69,24 @@ class OrderReviewMatch(StreamJob):
         )
         # Read back, the new rows have a known size. If small they are broadcast, and the history
         # is then only scanned, not shuffled.
-        orders, reviews = self._orders.read([batch]), self._reviews.read([batch])
+        orders, reviews = self._orders.batch(batch), self._reviews.batch(batch)
         pairs = [self._match(orders, reviews)]
         if batch > 0:
-            old_orders = _within_reach(self._orders.read(range(batch)), reviews, before=self._days)
-            old_reviews = _within_reach(self._reviews.read(range(batch)), orders, after=self._days)
+            old_orders = self._within_reach(self._orders.before(batch), reviews, -self._days)
+            old_reviews = self._within_reach(self._reviews.before(batch), orders, 0)
             pairs += [self._match(old_orders, reviews), self._match(orders, old_reviews)]
         self._pairs.append(stack(pairs), batch)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
+    def _within_reach(self, history: DataFrame, new: DataFrame, shift: int) -> DataFrame:
+        """The stored rows in the windows that begin ``shift`` days from the new rows' days."""
+        first = F.col("day") + shift
+        ends = (F.floor(day / self._period_days) for day in (first, first + self._days))
+        reached = new.select("day").distinct().select(F.explode(F.sequence(*ends))).distinct()
+        return history.where(F.col("period").isin([period for period, in reached.collect()]))
+
     def _match(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
         deadline = F.col(_PURCHASED) + F.make_dt_interval(F.lit(self._days))
         in_time = F.col(_ANSWERED).between(F.col(_PURCHASED), deadline)

@@ -8,7 +8,6 @@ from pyspark.sql.types import DataType
 
 from starmart.functions.amounts import money_sum
 from starmart.functions.dates import hour_start
-from starmart.functions.nulls import any_null
 from starmart.operators.filters import drop_nulls, quarantine_split
 from starmart.operators.joins import skew_join
 from starmart.schemas import EXPORT_COLUMNS, INTEGER, LONG, MONEY_TOTAL, POSITION, TEXT, TIME
@@ -85,13 +84,15 @@ class PaymentTotals(StreamJob):
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", set_aside)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The totals that changed. A keyless payment passes through whole, as its own group."""
-        keyless = F.when(any_null(self._KEY), F.struct(*self.quarantine.columns))
-        return stream.groupBy(*self._KEY, keyless.alias("keyless")).agg(
+        """The totals that changed, and beside them the keyless payments, which enter no state."""
+        keyed, keyless = quarantine_split(stream, self._KEY)
+        totals = keyed.groupBy(*self._KEY).agg(
             money_sum("payment_value").alias("value_type_payment"),
             F.count("payment_sequential").cast(INTEGER).alias("payment_sequential_per_type"),
             F.min_by("payment_installments", POSITION).alias("payment_installments"),
         )
+        whole_rows = keyless.select(F.struct(*self.quarantine.columns).alias("keyless"))
+        return totals.unionByName(whole_rows, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         keyless = rows.where(F.isnotnull("keyless")).select("keyless.*")

@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic shop of a few thousand orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -46,6 +48,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(tmp_path_factory) -> str:
+    """The six-order shop."""
+    return write_shop(tmp_path_factory.mktemp("tiny"), tiny_shop())
+
+
 @pytest.fixture(scope="session")
 def tiny_tables(spark):
     """The eight built tables of the six-order shop."""

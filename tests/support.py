@@ -72,9 +72,17 @@ def assert_same_rows(actual, expected) -> None:
     assert rows(actual) == tolerant
 
 
+def _family(field: pa.Field) -> str:
+    """A column's type without its width, which the two engines choose differently."""
+    if pa.types.is_decimal(field.type):
+        return f"{field.type.scale} decimals"
+    return "0 decimals" if pa.types.is_integer(field.type) else str(field.type).partition("<")[0]
+
+
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     expected = sql(data_dir, definition(name))
     assert result.columns == expected.column_names
+    assert list(map(_family, to_arrow_schema(result.schema))) == list(map(_family, expected.schema))
     assert_same_rows(result, expected)
 
 

@@ -58,9 +58,22 @@ def test_ingested_files_serve_as_a_data_folder(spark, csv_folder, tmp_path, caps
     assert as_lines(database.read("fato_payments")) == TINY_WAREHOUSE["fato_payments"]
 
 
-def test_a_folder_without_csv_files_cannot_empty_the_warehouse(spark, tmp_path):
+def test_a_folder_without_csv_files_cannot_empty_the_warehouse(spark, tmp_path, capsys):
+    assert main(["etl", str(tmp_path), str(tmp_path / "warehouse"), "--mode", "overwrite"]) == 1
+    assert "no file was accepted for customers, orders" in capsys.readouterr().err
     with pytest.raises(FileNotFoundError):
-        main(["etl", str(tmp_path), str(tmp_path / "warehouse"), "--mode", "overwrite"])
+        main(["etl", str(tmp_path / "misspelt"), str(tmp_path / "warehouse")])
+
+
+def test_a_period_is_appended_once_and_a_rebuild_would_change_nothing(
+    spark, tiny_dir, tmp_path, capsys
+):
+    target, name = str(tmp_path / "warehouse"), ["--database", "by_period"]
+    for _ in range(2):
+        assert main(["append-period", tiny_dir, target, "2018-Q1", *name]) == 0
+    assert capsys.readouterr().out.count("nothing to do") == 1
+    assert main(["diff", tiny_dir, target, *name, "--output", str(tmp_path / "diff")]) == 0
+    assert spark.read.parquet(str(tmp_path / "diff")).isEmpty()
 
 
 def test_splits_deliver_each_output_as_a_table_even_an_empty_one(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.definitions import definition
 from starmart.models import categories, queries
-from starmart.models.forecast import forecast_totals
+from starmart.models.forecast import forecast_daily_orders, forecast_totals
 from starmart.models.freight import estimate_freight
 from starmart.models.low_scores import predict_low_scores
 from starmart.models.recommendations import PRIOR_PURCHASES
@@ -188,3 +188,27 @@ def test_the_forecast_keeps_the_weekly_rhythm_and_forgets_a_sale_day():
     history[-10] = 2_000
     assert forecast_totals(history, 14) == pytest.approx(week * 2, rel=0.03)
     assert forecast_totals(np.array([4.0]), 2) == pytest.approx([4, 4])
+
+
+def test_freight_from_the_cutoff_on_does_not_reach_the_model(spark, sample_dir):
+    exports = read_exports(spark, sample_dir)
+    is_recent = F.expr("shipping_limit_date >= TIMESTAMP_NTZ '2023-10-01 00:00:00'")
+    freight = F.when(is_recent, Decimal("999.00")).otherwise(F.col("freight_value"))
+    tampered = exports.replace(order_items=exports.order_items.withColumn("freight_value", freight))
+    plain, other = (estimate_freight(e, CUTOFF.date()) for e in (exports, tampered))
+    assert rows(plain.select("freight_value")) != rows(other.select("freight_value"))
+    assert_same_rows(plain.drop("freight_value"), other.drop("freight_value"))
+
+
+def test_orders_from_the_first_forecast_day_on_do_not_reach_the_forecast(spark):
+    def forecast(later_orders: int) -> list[tuple]:
+        start = date(2023, 6, 1)
+        daily = [
+            (state, start + timedelta(day), usual + day % 7 if day < 0 else later_orders)
+            for state, usual in (("SP", 30), ("RJ", 10))
+            for day in range(-70, 10)
+        ]
+        columns = "customer_state string, purchase_date date, orders long"
+        return rows(forecast_daily_orders(table(spark, columns, *daily), start).drop("actual_orders"))
+
+    assert_same_rows(forecast(1), forecast(5_000))

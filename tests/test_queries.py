@@ -1,6 +1,7 @@
 """Every query against its plain SQL statement, and on a shop without any rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,9 @@ from tests.support import assert_as_defined, final_plan
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
+RESULT_TYPES = dict(
+    line.split(" ", 1) for line in Path(__file__).with_name("result_types.txt").read_text().splitlines()
+)
 CORE = ["fato_sales", "fato_payments", "sales_cube", "sales_by_payment_type", "warehouse_bulk_load"]
 
 
@@ -40,10 +44,15 @@ def test_result_is_as_defined(runs, name, shop):
 
 
 @pytest.mark.parametrize("name, shop", [(name, "empty") for name in QUERIES])
-def test_no_rows_is_no_error(runs, name, shop):
+def test_no_rows_give_the_stated_types_and_no_error(runs, name, shop):
     result, _, data_dir = runs[name, shop].result()
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_TYPES[name]
     if name == "warehouse_etl":
         assert [row[1:] for row in result.collect()] == [(0, 0, 0, 0)] * 8
+    elif name == "order_model_load":
+        assert [row[1:] for row in result.collect()] == [(0, 0, 0, 0, 0)] * 8
+    elif name == "warehouse_append_period":
+        assert [row[2:] for row in result.collect()] == [(0, 0, 0, 0, 0, None)] * 16
     elif name in DEFINED:
         assert_as_defined(result, name, data_dir)
     else:

@@ -8,15 +8,19 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import VarcharType
 
+from starmart.loads.full import load_database
 from starmart.schemas import LONG, TABLES
+from starmart.session import side_by_side
+from starmart.sources.exports import read_exports
 from starmart.storage import database as jdbc
-from starmart.storage.batches import BatchTable, KeyedTable
-from starmart.storage.derby import Derby
-from starmart.storage.scratch import shared_folder, stage
+from starmart.storage.batches import BatchTable, History, KeyedTable
+from starmart.storage.derby import Derby, SchemaAdjusted
+from starmart.storage.scratch import release, releasing_staged_tables, shared_folder, stage
 from starmart.storage.warehouse import KeysAlreadyStored, LoadRefused, Warehouse
 from tests.shops import TINY_WAREHOUSE, as_lines
-from tests.support import rows
+from tests.support import final_plan, rows
 
 
 @pytest.fixture
@@ -45,6 +49,29 @@ def test_scratch_tables_go_to_the_shared_folder_which_a_cluster_must_name(spark)
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_staged_tables_can_be_released(spark):
+    def exists(paths: list[str]) -> bool:
+        return Path(paths[0].removeprefix("file://")).exists()
+
+    lasting = stage(spark.range(3), "x")
+    with releasing_staged_tables():
+        (passing,) = side_by_side(spark, lambda: stage(lasting, "y").inputFiles())
+        assert exists(passing)
+    assert not exists(passing) and exists(lasting.inputFiles())
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*lasting.inputFiles()))
+
+
+def test_history_is_compacted_and_survives_replays(spark, tmp_path):
+    history = History(spark, str(tmp_path), {"id": LONG, "day": LONG}, "day", fan_in=2)
+    for batch in 0, 1, 1, 2, 3, 3, 4:
+        history.append(spark.range(batch, batch + 1).selectExpr("id", "id % 2 AS day"), batch)
+    for batch in 0, 3, 5:
+        assert rows(history.before(batch)) == [(n, n % 2) for n in range(batch)]
+    runs = {"/".join(Path(path).parts[-5:-3]) for path in history.before(5).inputFiles()}
+    assert runs == {"level_2/batch_no=0", "level_0/batch_no=4"}
+
+
 def test_a_batch_is_stored_once_and_a_failed_try_leaves_no_trace(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), {"id": LONG})
     with pytest.raises((Py4JJavaError, PySparkException)):
@@ -89,6 +116,25 @@ def test_append_refusal_and_overwrite(spark, warehouse, tiny_tables):
     assert snapshot.count() == 4
 
 
+def test_sql_users_see_all_tables_switch_in_one_statement(spark, warehouse, tiny_tables, monkeypatch):
+    def sizes() -> tuple[int, ...]:
+        names = "dim_customers", "fato_sales"
+        return tuple(spark.table(f"{warehouse.database}.{name}").count() for name in names)
+
+    def watched(statement: str):
+        if statement.startswith("ALTER"):
+            seen.append(sizes())
+        return run(statement)
+
+    warehouse.load(tiny_tables)
+    run, seen = spark.sql, []
+    monkeypatch.setattr(spark, "sql", watched)
+    warehouse.load({name: df.limit(1) for name, df in tiny_tables.items()}, "overwrite")
+    assert set(seen) == {(5, 5)} and sizes() == (1, 1)
+    plan = final_plan(spark.table(f"{warehouse.database}.fato_sales"))
+    assert "PartitionFilters: [isnotnull(batch_no" in plan
+
+
 def test_a_failed_overwrite_leaves_the_old_warehouse(warehouse, tiny_tables):
     warehouse.load(tiny_tables)
     too_long = tiny_tables["sales_null"].withColumn("order_id", F.lit("x" * 34))
@@ -142,6 +188,42 @@ def test_the_database_returns_every_table_unchanged_and_enforces_its_rules(datab
     assert contents({name: database.read(name) for name in TABLES}) == TINY_WAREHOUSE
 
 
+def test_awkward_text_changes_only_the_columns_and_keys_that_need_it(spark, database, dirty_dir):
+    with pytest.warns(SchemaAdjusted) as warned:
+        load_database(read_exports(spark, dirty_dir), database)
+    told = [str(warning.message) for warning in warned if warning.category is SchemaAdjusted]
+    widened = {message.split()[0] for message in told if "width" in message}
+    measured = {message.split()[0] for message in told if "length" in message}
+    assert widened == {"dim_customers.customer_city"} and len(measured) < 3
+
+    def listed(listing, *columns: str) -> list[tuple]:
+        return [tuple(map(listing.getString, columns)) for _ in iter(listing.next, False)]
+
+    with database._transaction() as connection:
+        schema = connection.getMetaData()
+        for name, table in TABLES.items():
+            columns = schema.getColumns(None, None, name.upper(), "%")
+            widths = dict(listed(columns, "COLUMN_NAME", "COLUMN_SIZE"))
+            for column, kind in table.columns.items():
+                if isinstance(kind, VarcharType) and f"{name}.{column}" not in widened:
+                    assert int(widths[column.upper()]) == kind.length
+            key = listed(schema.getPrimaryKeys(None, None, name.upper()), "COLUMN_NAME")
+            lengths = [f"{part}_length" for part in table.primary_key if f"{name}.{part}" in measured]
+            assert {part.lower() for part, in key} == {*table.primary_key, *lengths}
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.execute([f"UPDATE dim_customers SET customer_city = '{'x' * 51}'"])
+
+
+def test_keys_that_differ_in_trailing_spaces_stay_apart_and_are_read_in_parallel(
+    database, tiny_tables
+):
+    spaced = {name: df.replace("u2", "u1 ") for name, df in tiny_tables.items()}
+    with pytest.warns(SchemaAdjusted, match="dim_customers.customer_unique_id"):
+        database.append(spaced)
+    assert contents({name: database.read(name) for name in TABLES}) == contents(spaced)
+    assert database.read("dim_orders").select(F.spark_partition_id()).distinct().count() == 6
+
+
 def test_a_partition_that_is_committed_twice_is_stored_once(database, tiny_tables, monkeypatch):
     plain_append, retried = jdbc.jdbc_append, []
 

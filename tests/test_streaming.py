@@ -8,11 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.plans.facts import sale_candidates
+from starmart.sources.csv_records import Delivery
 from starmart.sources.exports import table_path
 from starmart.storage.batches import BatchTable
 from starmart.streaming import queries
-from tests.shops import dirty_shop
-from tests.support import arrow_table, assert_as_defined, final_plan, rows, sql
+from starmart.streaming.job import stream_parquet
+from starmart.streaming.matching import OrderReviewMatch, orders_and_reviews
+from starmart.streaming.sales import SalesFromFiles
+from starmart.streaming.totals import PaymentTotals
+from tests.shops import as_csv, as_csv_files, dirty_shop, tiny_shop
+from tests.support import SCHEMAS, arrow_table, assert_as_defined, export, final_plan, rows, sql
 
 # Each job's streamed sources, and the rows that belong in its quarantine.
 JOBS = {
@@ -87,6 +93,86 @@ def test_both_ends_of_the_review_window_match_whichever_side_comes_first(spark,
     assert rows(pairs.select("review_pos")) == [(2,), (3,)]
 
 
+def test_one_very_late_review_opens_only_the_history_that_it_can_reach(spark, tmp_path):
+    days = [datetime(2022, 1, 1) + timedelta(100 * n) for n in range(7)]
+    orders = [{"order_id": f"o{n}", "order_purchase_timestamp": day} for n, day in enumerate(days)]
+    review = {"review_id": "r", "review_score": 3}
+    reviews = [review | {"order_id": f"o{n}", "review_answer_timestamp": days[n]} for n in (0, 6)]
+
+    def arriving(new_orders: list[dict], new_reviews: list[dict]):
+        sides = export(spark, "orders", new_orders), export(spark, "reviews", new_reviews)
+        return orders_and_reviews(*sides)
+
+    job = OrderReviewMatch(spark, str(tmp_path), period_days=1)
+    job.store(arriving(orders, []), 0)
+    # The files of the days in between are ruined on purpose, so opening one would fail the batch.
+    _, *between, _ = sorted(tmp_path.glob("orders/**/*.parquet"))
+    assert len(between) == 5
+    for file in between:
+        file.write_bytes(b"not parquet")
+    job.store(arriving([], reviews), 1)
+    assert rows(job.result().select("order_id")) == [("o0",), ("o6",)]
+
+
+def test_keyless_payments_enter_no_state(spark, tmp_path):
+    payments = [{"order_id": "o", "payment_type": "voucher"}, *[{"order_id": "o"}] * 5]
+    pq.write_table(arrow_table("payments", payments), tmp_path / "payments.parquet")
+    job = PaymentTotals(spark, str(tmp_path / "target"))
+    query = job.start(stream_parquet(spark, str(tmp_path / "payments.parquet"), SCHEMAS["payments"]))
+    query.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 1
+    assert job.quarantine.read().count() == 5
+
+
+def test_streamed_sales_equal_a_full_build_after_every_arrival(spark, tmp_path, monkeypatch):
+    shop, inbox = tiny_shop(), tmp_path / "inbox"
+    late = {
+        "products": [
+            {"product_id": "p3", "product_category_name": "garden"},
+            {"product_category_name": "misc"},
+        ],
+        "customers": [shop["customers"][2] | {"customer_unique_id": "u9"}],
+        "order_items": [shop["order_items"][6] | {"price": 99}],
+    }
+    # The late files have the lower ids, so their rows become the first of their keys.
+    bodies = [(source, as_csv(source, records)) for source, records in [*late.items(), *shop.items()]]
+    files = as_csv_files([*bodies, ("orders", "not,the,header")])
+    inbox.mkdir()
+
+    def run() -> SalesFromFiles:
+        job = SalesFromFiles(spark, str(tmp_path / "target"))
+        job.catch_up(stream_parquet(spark, str(inbox), SCHEMAS["csv_files"]))
+        return job
+
+    def current_rows(job: SalesFromFiles) -> dict[str, list]:
+        arrived = Delivery.of_files(spark.read.parquet(str(inbox))).exports()
+        stored = {name: rows(df) for name, df in job.sales.tables().items()}
+        for name, expected in sale_candidates(arrived).unnumbered().items():
+            assert rows([row[1:] for row in stored[name]]) == rows(expected)
+            assert len({row[0] for row in stored[name]}) == len(stored[name])
+        return stored
+
+    pq.write_table(arrow_table("csv_files", files[3:]), inbox / "0.parquet")
+    before = current_rows(run())
+
+    plain_append = BatchTable.append
+
+    def die_after_the_fact(table, df, batch):
+        plain_append(table, df, batch)
+        if table.path.endswith("fato_sales"):
+            raise InterruptedError
+
+    pq.write_table(arrow_table("csv_files", files[:3]), inbox / "1.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchTable, "append", die_after_the_fact)
+        run()
+    job = run()
+    after = current_rows(job)
+    assert before["fato_sales"][:4] == after["fato_sales"][:4]
+    assert "o5" in {row[1] for row in after["fato_sales"]} - {row[1] for row in before["fato_sales"]}
+    assert rows(job.quarantine.read().select("reason")) == [("unexpected header",)]
+
+
 def test_no_file_is_lost_or_read_twice(spark, dirty_dir, tmp_path, monkeypatch):
     stored = run_with_a_crash(spark, "stream_csv_ingest", ["csv_files"], tmp_path, monkeypatch)
     assert rows(stored) == rows(queries.stream_csv_ingest(spark, dirty_dir))
