@@ -148,7 +148,8 @@ class Network:
         for stream in streams:
             lanes = int(np.clip(len(stream) // (window * _MIN_UPDATES), 1, _MAX_LANES))
             folded = (lanes, -(-len(stream) // lanes))
-            previous, targets = (np.resize(s, folded).T.copy() for s in (np.roll(stream, 1), stream))
+            previous = np.resize(np.roll(stream, 1), folded).T.copy()
+            targets = np.resize(stream, folded).T.copy()
             state = np.zeros((self.shape.hidden, lanes), self.flat.dtype)
             for first in range(0, len(targets), window):
                 steps = slice(first, first + window)

@@ -140,7 +140,8 @@ class _Level:
             shared = batch[1].astype(np.int16)
             if max_prefix:
                 self._mend_seams(np.concatenate([last, batch], axis=1), shared, max_prefix)
-                payloads |= prefixes.of_pushes(shared, popped, sources, keys >> _SYMBOL_SHIFT ^ flip)
+                symbols = keys >> _SYMBOL_SHIFT ^ flip
+                payloads |= prefixes.of_pushes(shared, popped, sources, symbols)
             queue.push(np.array([keys + popped, payloads]))
             popped, last = popped + count, batch[:, -1:]
             yield places, shared, batch[0] & 1 << _GIVEN_SHIFT == 0

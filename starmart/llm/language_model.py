@@ -102,7 +102,8 @@ def train_language_model(
         train = partial(_train_replica, alphabet=alphabet, start=parameters, rate=rate)
         parameters, first = average_of_replicas(phase, train, parameters), first + parts
     tokens, distinct = (sum(row[column] for row in totals) for column in (1, 2))
-    return LanguageModel(counts.drop("symbol"), listed, tokens, distinct, alphabet, masses, parameters)
+    counts = counts.drop("symbol")
+    return LanguageModel(counts, listed, tokens, distinct, alphabet, masses, parameters)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -147,7 +148,7 @@ def _exact_sum(values: Column) -> Column:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """All short words from the lowest count on that leaves at most ``limit``, most frequent first."""
+    """The short words, most frequent first, down to the last count that fits ``limit`` whole."""
     short = counts.where(F.octet_length("word") <= _MAX_LISTED_BYTES)
     levels = short.groupBy(F.col("count").alias("level")).count().orderBy(F.desc("level"))
     levels = levels.limit(limit + 1).toArrow()
@@ -207,7 +208,11 @@ def _train_replica(
 
 
 def _score_texts(
-    texts: pa.Array, listed: pa.Table, alphabet: Alphabet, masses: np.ndarray, parameters: np.ndarray
+    texts: pa.Array,
+    listed: pa.Table,
+    alphabet: Alphabet,
+    masses: np.ndarray,
+    parameters: np.ndarray,
 ) -> list:
     """Score as if no unlisted word were known, and hand those words back as ``rare``."""
     tokens, places, offsets = _tokenize(texts)

@@ -172,7 +172,8 @@ def _pieces_of_blocks(
         .selectExpr("*", "end - size - source_end + (epoch + 1) * source_size AS start")
         .selectExpr(
             "*",
-            f"explode(sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})) turn",
+            f"explode(sequence(start DIV {block_words}, (start + size - 1) DIV {block_words}))"
+            " AS turn",
         )
         .selectExpr("*", f"greatest(turn * {block_words} - start, 0) AS first_word")
         .selectExpr("*", f"least((turn + 1) * {block_words} - start, size) - first_word AS n_words")

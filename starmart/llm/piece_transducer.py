@@ -12,6 +12,7 @@ Tokenization", 2023). So there a piece weighs 0 after one that it may follow, an
 """
 
 import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -93,7 +94,8 @@ class Encoder:
         cuts = is_cut.nonzero()[0]
         units, places = factorize(cut_bytes(data, cuts))
         paths = self._paths_of(units).take(places)
-        return pa.LargeListArray.from_arrays(paths.offsets.take(cuts.searchsorted(offsets)), paths.values)
+        text_offsets = paths.offsets.take(cuts.searchsorted(offsets))
+        return pa.LargeListArray.from_arrays(text_offsets, paths.values)
 
     def _paths_of(self, units: pa.Array) -> pa.Array:
         """Search the units not met before. A bounded number is remembered for later batches."""
@@ -101,7 +103,8 @@ class Encoder:
         new = units.filter(places < 0)
         places[places < 0] = len(self.known_units) + np.arange(len(new))
         parts = slices_of(pc.binary_length(new).to_numpy(), _LATTICE_BYTES)
-        paths = pa.concat_arrays([self.known_paths, *(self._shortest_paths(new[a:b]) for a, b in parts)])
+        found = [self._shortest_paths(new[first:end]) for first, end in parts]
+        paths = pa.concat_arrays([self.known_paths, *found])
         if paths.nbytes <= _REMEMBERED_BYTES:
             self.known_units, self.known_paths = pa.concat_arrays([self.known_units, new]), paths
         return paths.take(places)
@@ -123,7 +126,8 @@ class Encoder:
             totals = self.grammar.weights[labels] + (cost[sources] if first else 0)
             better = (totals < cost[targets]).nonzero()[0]
             if first:
-                better = better[self.grammar.may_follow(last_piece[sources[better]], labels[better])]
+                previous = last_piece[sources[better]]
+                better = better[self.grammar.may_follow(previous, labels[better])]
             cost[targets[better]], last_piece[targets[better]] = totals[better], labels[better]
 
         on_path = np.zeros(len(data) + 1, bool)
@@ -137,7 +141,7 @@ class Encoder:
         return pa.LargeListArray.from_arrays(path_offsets, last_piece[1:][on_path[1:]])
 
     def _compose(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All arcs of the lattices: how deep in its unit each starts (in order), where, and its piece."""
+        """Each lattice arc's depth in its unit, its start and its piece, in order of depth."""
         data, offsets = flat_bytes(units)
         sizes = np.diff(offsets)
         depth, unit_end = ranges(np.zeros_like(sizes), sizes), np.repeat(offsets[1:], sizes)
@@ -226,7 +230,7 @@ class _MergeGrammar:
         whole = [fronts[-1][0] == number for number, (fronts, _) in enumerate(histories)]
         self.weights = np.where(whole, 0, np.inf).astype(np.float32)
         self.fronts, self.backs = (
-            (offsets_of(list(map(len, side))), *np.array([s for steps in side for s in steps]).T.copy())
+            (offsets_of(list(map(len, side))), *np.array(list(chain.from_iterable(side))).T.copy())
             for side in zip(*histories)
         )
 
@@ -241,7 +245,8 @@ class _MergeGrammar:
         return self.verdicts[question]
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        (back_starts, backs, back_deadlines), (front_starts, fronts, front_deadlines) = self.backs, self.fronts
+        back_starts, backs, back_deadlines = self.backs
+        front_starts, fronts, front_deadlines = self.fronts
         apart = np.zeros(len(left), bool)
         pairs, back, front = np.arange(len(left)), back_starts[left], front_starts[right]
         while len(pairs):
@@ -252,11 +257,12 @@ class _MergeGrammar:
             finished = np.minimum(left_due, right_due) == _NEVER
             apart[pairs[holds & finished]] = True
             going_on, left_moves = (holds & ~finished).nonzero()[0], left_due <= right_due
-            pairs, back, front = pairs[going_on], (back + left_moves)[going_on], (front + ~left_moves)[going_on]
+            back, front = (back + left_moves)[going_on], (front + ~left_moves)[going_on]
+            pairs = pairs[going_on]
         return apart
 
     def _edge_histories(self, number: int, piece: Piece) -> tuple[list, list]:
-        """The (symbol, deadline) steps at the front and the back of a piece that is merged alone."""
+        """The (symbol, deadline) steps at the front and back of a piece that is merged alone."""
         if piece.kind != NORMAL:
             return [(number, _NEVER)], [(number, _NEVER)]
         symbols = list(piece.text)

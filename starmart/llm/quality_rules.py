@@ -224,7 +224,8 @@ def _hashed_windows(words: Column) -> Column:
         digest = F.xxhash64(first, F.get(words, place + 1), F.get(words, place + 2))
         return F.shiftleft(digest, _PLACE_BITS).bitwiseOR(place)
 
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), packed))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.sort_array(F.transform(firsts, packed))
 
 
 def _suspect_windows(words: Column, hashed: Column) -> Column:

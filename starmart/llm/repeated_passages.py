@@ -54,7 +54,9 @@ class Sharding:
     max_anchor_segments: int = 1_000
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 200, sharding: Sharding = Sharding()) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 200, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the bytes ``kept``.
 
     A byte goes if it lies in a UTF-8 string of ``min_bytes`` that also starts anywhere else, in the
@@ -111,7 +113,8 @@ def _with_spans(docs: DataFrame, out: str, min_bytes: int, sharding: Sharding) -
         spans = stage(_merged_spans(found), "spans")
     size = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) * _SPAN_BYTES
     key = spare_name(docs, "key")
-    joined = sized_join(docs.withColumn(key, content_key()), spans.toDF(key, out), key, size, "left")
+    keyed = docs.withColumn(key, content_key())
+    joined = sized_join(keyed, spans.toDF(key, out), key, size, "left")
     return joined.drop(key).withColumn(out, F.coalesce(out, F.array()))
 
 
@@ -142,7 +145,7 @@ def _repeated_stretches(
         crowded = undecided.where(is_crowded).select("key", "copies", "data")
         found = found.union(_repeated_stretches(crowded, window, longer, sharding))
 
-    places = occurrences.select(_segment_key(), F.col("key").alias("owner"), F.expr("start AS shift"))
+    places = occurrences.select(_segment_key(), F.expr("key AS owner"), F.expr("start AS shift"))
     return skew_join(places, found, "key").selectExpr(
         "owner AS key", "shift + start AS start", "shift + end AS end"
     )
@@ -160,7 +163,8 @@ def _distinct_segments(occurrences: DataFrame) -> DataFrame:
     anchors = distinct.groupBy("anchor").agg(
         F.count("*").alias("neighbours"), (F.min("copies") == 1).alias("undecided")
     )
-    return skew_join(distinct, anchors, "anchor").select(_segment_key(), "*").drop("anchor", "digest")
+    described = skew_join(distinct, anchors, "anchor")
+    return described.select(_segment_key(), "*").drop("anchor", "digest")
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """Each text's SimHash: the bits set in over half the XXH64 hashes of its word shingles."""
     distinct, places, text_offsets = split_words(pc.ascii_lower(texts))
     empty, blank = pa.scalar("", distinct.type), pa.scalar(" ", distinct.type)
-    data, word_offsets = flat_bytes(pc.binary_join_element_wise(distinct, empty, blank).take(places))
+    with_blanks = pc.binary_join_element_wise(distinct, empty, blank)
+    data, word_offsets = flat_bytes(with_blanks.take(places))
 
     word_counts = np.diff(text_offsets)
     widths = np.minimum(word_counts, shingle_words)
@@ -72,7 +73,8 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     starts = word_offsets[firsts].tolist()
     ends = (word_offsets[firsts + np.repeat(widths, shingle_counts)] - 1).tolist()
     spaced = data.tobytes()
-    hashes = np.array([xxh64_intdigest(spaced[a:b], HASH_SEED) for a, b in zip(starts, ends)], "<u8")
+    digests = [xxh64_intdigest(spaced[a:b], HASH_SEED) for a, b in zip(starts, ends)]
+    hashes = np.array(digests, "<u8")
 
     bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS)
     by_text = np.split(bits, offsets_of(shingle_counts)[1:-1])

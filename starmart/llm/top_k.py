@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starmart.storage.scratch import stage
 
 _QUERIES_AT_ONCE = 64
-# Each round reads all but this part of what is still unread.
+# Each step reads all but this part of what is still unread.
 _UNREAD_SHARE = 1 / 8
 
 
@@ -99,7 +99,8 @@ def no_random_access(
         (np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries))), everyone)
         for first in range(0, len(queries), _QUERIES_AT_ONCE)
     ]
-    for depth, floors, ceilings in _sorted_access(np.hstack([candidates, -candidates]).astype(exact)):
+    values = np.hstack([candidates, -candidates]).astype(exact)
+    for depth, floors, ceilings in _sorted_access(values):
         groups, open_groups = open_groups, []
         for rows, contenders in groups:
             lower, upper = (weights[rows] @ bound[contenders].T for bound in (floors, ceilings))
@@ -121,7 +122,7 @@ def no_random_access(
 
 
 def _sorted_access(values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Read every column's sorted list in rounds. Yields the depth and what is known of each value."""
+    """Read each column's sorted list in steps. Yields the depth and the bounds of all values."""
     owners = np.argsort(-values.T, axis=1)
     lists = np.take_along_axis(values.T, owners, axis=1)
     floors = np.tile(lists[:, -1], (len(values), 1))

@@ -3,7 +3,7 @@
 A hit counts as *quoted* inside quotation marks or just after a word that reports speech, and as
 *aimed* near a word that addresses the reader. A document is judged by its worst window of words,
 so a long text can neither hide abuse nor add up stray hits. The lexicon and the weight of each kind
-of hit are learnt from a bounded sample of labelled documents. Scoring is one pass without a shuffle.
+of hit are learnt from a bounded sample of labelled documents. Scoring needs no shuffle.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -85,7 +85,8 @@ class ToxicityModel:
         terms[misspelt[places_in(words.take(misspelt), self.ordinary_words) >= 0]] = -1
         hits = (terms >= 0)[places].nonzero()[0]
         owners = offsets.searchsorted(hits, "right") - 1
-        quoted, aimed = _contexts(written, words, places, hits, offsets[owners], offsets[owners + 1])
+        text_starts, text_ends = offsets[owners], offsets[owners + 1]
+        quoted, aimed = _contexts(written, words, places, hits, text_starts, text_ends)
         exact = edits[places[hits]] == 0
 
         kinds = np.column_stack([exact & ~quoted, ~exact & ~quoted, aimed & ~quoted, quoted])
@@ -187,7 +188,8 @@ def _count_forms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for letters in (None, *_STEM_LETTERS):
             forms, numbers = factorize(pc.utf8_slice_codeunits(words, 0, letters))
             documents, form, uses = _distinct_pairs(owners, numbers[used])
-            uses, toxic = uses.clip(max=_MAX_USES_PER_DOCUMENT), chunk["label"].to_numpy()[documents]
+            uses = uses.clip(max=_MAX_USES_PER_DOCUMENT)
+            toxic = chunk["label"].to_numpy()[documents]
             tallies = {"toxic": uses * toxic, "clean": uses * (1 - toxic), "toxic_documents": toxic}
             counts = {"text": forms, "is_stem": np.full(len(forms), letters is not None)}
             counts |= {name: np.bincount(form, each).astype(int) for name, each in tallies.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import whole_text
-from starmart.operators.joins import sized_join, skew_join
+from starmart.operators.joins import semi_join, sized_join
 from starmart.storage.scratch import release, stage
 
 # No task, nor the application itself, adds up more replicas than this.
@@ -33,7 +33,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
     )
-    present = skew_join(agreed.drop("highest"), docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    present = semi_join(agreed.drop("highest"), docs, "doc_id")
     # A first draw by rate leaves the exact one a few rows to sort, however many labels there are.
     rate = 2 * max_examples / max(present.count(), 1)
     draw = F.pmod(F.xxhash64("doc_id"), 2**40) / 2**40
@@ -67,7 +67,8 @@ def average_of_replicas(rows: DataFrame, train: Trainer, start: np.ndarray) -> n
 
 def _average(replicas: pa.Table) -> pa.Table:
     numbers, weights = replicas["replica"].to_numpy(), replicas["weight"].to_numpy()
-    total = sum(weights[row] * _parameters(replicas["parameters"][row]) for row in numbers.argsort())
+    stored = replicas["parameters"]
+    total = sum(weights[row] * _parameters(stored[row]) for row in numbers.argsort())
     return _as_table(numbers[0] // _FAN_IN, weights.sum(), total / weights.sum())
 
 

@@ -12,7 +12,8 @@ TEXTS = [text or "" for text in ODD_TEXTS]
 
 @pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
 def test_every_chunk_of_a_batch_gives_its_own_texts(kind):
-    pieces = [chunk["text"] for chunk in chunks([pa.record_batch({"text": pa.array(TEXTS, kind)})], 8)]
+    batch = pa.record_batch({"text": pa.array(TEXTS, kind)})
+    pieces = [chunk["text"] for chunk in chunks([batch], 8)]
     assert len(pieces) > 3 and pa.concat_arrays(pieces).to_pylist() == TEXTS
     for piece in pieces:
         texts = piece.to_pylist()

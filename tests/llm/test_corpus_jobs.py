@@ -72,7 +72,7 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(result_of):
 @pytest.mark.parametrize(
     "query, label", [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")]
 )
-def test_the_classifiers_are_accurate_on_held_out_labels(spark, result_of, sample_dir, query, label):
+def test_classifiers_are_accurate_on_held_out_labels(spark, result_of, sample_dir, query, label):
     labels = production.read_table(spark, sample_dir, "labels")
     held_out = result_of(query).where("held_out").join(labels, "doc_id")
     assert held_out.join(production.training_labels(spark, sample_dir, label), "doc_id").isEmpty()

@@ -60,7 +60,8 @@ def test_every_source_comes_near_its_capped_target(mix):
 
     result, taken = mix.words_taken(), Counter()
     for row in result.collect():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=BLOCK)

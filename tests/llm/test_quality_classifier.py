@@ -57,7 +57,9 @@ def test_without_examples_every_text_scores_a_half(spark):
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
-    docs = documents(spark, [(n, f"text {n}") for n in range(200)] + [(1, "a twin"), (None, "no id")])
+    plain = [(n, f"text {n}") for n in range(200)]
+    docs = documents(spark, [*plain, (1, "a twin"), (None, "no id")])
     marks = [(0, 0), (0, 1), (1, 1), (1, 1), (2, None), (3, 7), (4, 0), (None, 1), (999, 1)]
-    assert rows(labelled_sample(docs, labelled(spark, marks), 9)) == [(1, 1, "a twin"), (4, 0, "text 4")]
+    sample = labelled_sample(docs, labelled(spark, marks), 9)
+    assert rows(sample) == [(1, 1, "a twin"), (4, 0, "text 4")]
     assert labelled_sample(docs, labelled(spark, [(n, 0) for n in range(900)]), 30).count() == 30

@@ -15,7 +15,8 @@ def counted_plainly(doc_id, text):
     tokens = words(text)
     windows = [tuple(tokens[at : at + 3]) for at in range(len(tokens) - 2)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
+    repeated = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + n for at in repeated for n in range(3)})
     lines = [line for line in (text or "").split("\n") if words(line)]
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(tokens) < 50 or 100 * repeats > 50 * len(tokens)
@@ -35,7 +36,8 @@ def test_counts_and_base_rules(spark):
     ]
     given_rows = [*ODD_ROWS, *enumerate(texts, start=100)]
     verdicts = judge_quality(documents(spark, given_rows))
-    assert rows(verdicts.select(verdicts.columns[:7])) == rows(counted_plainly(*r) for r in given_rows)
+    expected = [counted_plainly(*row) for row in given_rows]
+    assert rows(verdicts.select(verdicts.columns[:7])) == rows(expected)
     assert verdicts.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
     assert not any(step in final_plan(verdicts) for step in ("EvalPython", "Arrow", "Pandas"))
 

@@ -43,7 +43,7 @@ def removed_plainly(given_rows, size: int) -> list[tuple]:
 
 def found(docs, *options) -> list[tuple]:
     results = find_repeats(docs, *options).collect()
-    return rows([(n, size, list(map(tuple, spans)), bytes(kept)) for n, size, spans, kept in results])
+    return rows((n, size, list(map(tuple, spans)), bytes(kept)) for n, size, spans, kept in results)
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -98,7 +98,7 @@ def test_crowded_anchors_small_shards_and_a_shuffled_join_change_nothing(spark,
 
 def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     # The passages end inside a character: é and è share their first byte.
-    texts = ["A shared passage é!", "B shared passage è?", "a whole copy", "a whole copy", None, "", "own"]
+    texts = ["A shared passage é!", "B shared passage è?", *["a whole copy"] * 2, None, "", "own"]
     docs = documents(spark, enumerate(texts))
     cleaned = remove_repeats(docs, 10)
     assert cleaned.columns == docs.columns

@@ -66,9 +66,11 @@ def unigram_model(path, byte_fallback: bool = True) -> str:
     rng = random.Random(1)
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256)]
-    pieces += [(t, -rng.uniform(1, 9), NORMAL) for t in "▁ a b c ab bc ca abc ▁a ▁ab cab aa".split()]
+    texts = "▁ a b c ab bc ca abc ▁a ▁ab cab aa".split()
+    pieces += [(text, -rng.uniform(1, 9), NORMAL) for text in texts]
     entries = (field(1, text.encode()) + field(2, score) + field(3, k) for text, score, k in pieces)
-    settings_part = field(2, field(3, 1) + field(35, byte_fallback)) + field(3, field(1, b"identity"))
+    trainer, normaliser = field(3, 1) + field(35, byte_fallback), field(1, b"identity")
+    settings_part = field(2, trainer) + field(3, normaliser)
     path.write_bytes(b"".join(field(1, entry) for entry in entries) + settings_part)
     return str(path)
 

@@ -68,7 +68,7 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, ROWS)
     prints = {row: fingerprint(row.text) for row in docs.collect()}
     group = close_groups(set(prints.values()), 2)
-    worst_first = sorted(prints, key=lambda row: (row.doc_id is None, row.doc_id or 0), reverse=True)
+    worst_first = sorted(prints, key=lambda row: (row.doc_id is None, row.doc_id or 0))[::-1]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows(kept) == rows({group[prints[row]]: row for row in worst_first}.values())

@@ -16,6 +16,7 @@ from tests.support import rows
 
 FILE = tokenizer_file(BYTE_BPE_FILE)
 FRAGMENTS = [*" '\n\t.!a1é \x85\x1c", "  ", "'s", "'ll", "'re", "'T", "the", "<|endoftext|>", "<|"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def counter(spec):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_any_texts_count_as_in_the_library(counter, library_count, texts):
     assert counter.count(pa.array(texts)).tolist() == list(map(library_count, texts))
 

@@ -13,7 +13,8 @@ from tests.support import rows
 def best_plainly(vectors: dict[int, list[int]], k: int) -> list[tuple]:
     results = []
     for query, weights in vectors.items():
-        scores = {n: sum(a * b for a, b in zip(weights, v)) for n, v in vectors.items() if n != query}
+        scores = {n: sum(a * b for a, b in zip(weights, v)) for n, v in vectors.items()}
+        del scores[query]
         best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
         results += [(query, rank, n, scores[n]) for rank, n in enumerate(best, start=1)]
     return rows(results)
@@ -46,8 +47,9 @@ def test_reading_stops_once_no_outsider_can_qualify():
 def test_shards_and_blocks_give_the_overall_best_of_the_usable_rows(spark):
     usable = dict(enumerate(np.random.default_rng(1).normal(size=(60, 5)).tolist()))
     usable |= {n: [0.5] * 5 for n in range(100, 130)} | {-1: [0.0] * 5, -2: [3.0], -3: []}
-    unusable = [(200, None), (201, [1.0, None]), (202, [math.nan]), (203, [-math.inf]), (None, [9.0])]
-    vectors = vectors_of(spark, [*usable.items(), *unusable, (100, [0.5] * 5), (-2, [1.0])], scale=4)
+    unusable = [*enumerate([None, [1.0, None], [math.nan], [-math.inf]], start=200), (None, [9.0])]
+    repeated = [(100, [0.5] * 5), (-2, [1.0])]
+    vectors = vectors_of(spark, [*usable.items(), *unusable, *repeated], scale=4)
     expected = best_plainly({n: [math.floor(4 * x) for x in v] for n, v in usable.items()}, 6)
     assert rows(search_top_k(vectors, vectors, 6, shard_rows=25, block_rows=40)) == expected
 

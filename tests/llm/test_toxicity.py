@@ -31,7 +31,8 @@ def test_the_automaton_finds_the_nearest_term_within_its_limit(terms, words):
     words = words + [term.text[:2] + "x" + term.text[skip:] for term in terms for skip in (2, 3, 4)]
 
     def nearest(word: str) -> tuple[int, int]:
-        near = [(edits_to(t, word), n) for n, t in enumerate(terms) if edits_to(t, word) <= t.max_edits]
+        distances = [(edits_to(term, word), n) for n, term in enumerate(terms)]
+        near = [(edits, n) for edits, n in distances if edits <= terms[n].max_edits]
         return min(near, default=(0, -1))
 
     found, edits = LexiconAutomaton(terms).match(pa.array(words, pa.string()))
