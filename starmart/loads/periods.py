@@ -37,7 +37,7 @@ def split_exports_at(exports: Exports, day: date) -> tuple[Exports, Exports]:
     order_ids = stage(split_orders_at(exports.orders, day)[0].select("order_id"), "earlier-orders")
 
     def part(how: str) -> Exports:
-        rows = {name: skew_join(exports[name], order_ids, "order_id", how) for name in ORDER_SOURCES}
+        rows = {s: skew_join(exports[s], order_ids, "order_id", how) for s in ORDER_SOURCES}
         return exports.replace(**rows)
 
     earlier = part("left_semi")
@@ -115,4 +115,5 @@ def _highest_ids(stored: Tables) -> DataFrame:
         for name, table in TABLES.items()
         if table.surrogate_id
     }
-    return stack_labelled(ids, "table_name").groupBy("table_name").agg(F.max("id").alias("highest_id"))
+    by_table = stack_labelled(ids, "table_name").groupBy("table_name")
+    return by_table.agg(F.max("id").alias("highest_id"))

@@ -146,7 +146,7 @@ def warehouse_append_period(
 def warehouse_reload_diff(
     spark: SparkSession, data_dir: str, second_period: date = SECOND_PERIOD
 ) -> DataFrame:
-    """Store the first period without its late reviews, and list what a full rebuild would change."""
+    """Store the first period without its late reviews, and list what a rebuild would change."""
     exports, warehouse = read_exports(spark, data_dir), Warehouse.new(spark)
     earlier, _ = periods.split_exports_at(exports, second_period)
     timely, _ = sales.split_late_reviews(earlier.reviews)

@@ -80,7 +80,9 @@ class RevisableSales:
         """Store a full build, unless one is stored."""
         self._write(sale_candidates(exports).tables(), self._BASE)
 
-    def replace_orders(self, exports: Exports, orders: DataFrame, revision: int | None = None) -> None:
+    def replace_orders(
+        self, exports: Exports, orders: DataFrame, revision: int | None = None
+    ) -> None:
         """Rebuild, from the current exports, the orders whose ``order_id`` occurs in ``orders``.
 
         Their rows get fresh ids. The rows and ids of all other orders stay as they are. A caller

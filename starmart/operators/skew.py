@@ -76,7 +76,8 @@ def find_hot_keys(*probes: Probe) -> list[HotKeys]:
     def drawn(number: int, df: DataFrame, key: str, *also: str) -> DataFrame:
         columns = [identifier(name) for name in (key, *also)]
         row = ", ".join(columns) if also else "monotonically_increasing_id()"
-        return df.selectExpr(f"{number} probe", f"string({columns[0]}) value", f"xxhash64({row}) draw")
+        value, draw = f"string({columns[0]}) AS value", f"xxhash64({row}) AS draw"
+        return df.selectExpr(f"{number} AS probe", value, draw)
 
     found = (
         stack(drawn(number, *probe) for number, probe in enumerate(probes))

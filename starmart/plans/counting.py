@@ -50,7 +50,7 @@ def _counted(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def _reduced(df: DataFrame, *kept: str) -> DataFrame:
-    """Replace every other value by a 0, which breaks no limit, and merge the rows that then agree."""
+    """Replace every other value by a 0, which breaks no limit, and merge the rows that agree."""
     values = [
         name if name in kept else f"if({name} IS NULL, null, CAST(0 AS {kind})) AS {name}"
         for name, kind in df.dtypes
@@ -59,7 +59,9 @@ def _reduced(df: DataFrame, *kept: str) -> DataFrame:
     return df.groupBy(*map(F.expr, values)).agg(F.sum(COPIES).alias(COPIES))
 
 
-def _times(left: DataFrame, right: DataFrame, key: str = "order_id", how: str = "left") -> DataFrame:
+def _times(
+    left: DataFrame, right: DataFrame, key: str = "order_id", how: str = "left"
+) -> DataFrame:
     joined = skew_join(left, right.withColumnRenamed(COPIES, "_times"), key, how, match_nulls=True)
     return joined.withColumn(COPIES, F.expr(f"{COPIES} * coalesce(_times, 1)")).drop("_times")
 
@@ -115,12 +117,13 @@ class _Fact:
         first_long_id = 10 ** self._fact.columns[self._fact.surrogate_id].length
         if first_long_id < 2**63:
             size = _combined(per_order).dropna().agg(F.sum(COPIES)).first()[0] or 0
-            ids = spark.range(first_long_id, max(size + 1, first_long_id)).toDF(self._fact.surrogate_id)
+            ids = spark.range(first_long_id, max(size + 1, first_long_id))
+            ids = ids.toDF(self._fact.surrogate_id)
             tables[self._fact.name] = tables[self._fact.name].unionByName(_counted(ids), True)
         return tables
 
     def _oversized_parts(self, per_order: list[DataFrame]) -> Iterator[DataFrame]:
-        """The combinations of each part's oversized rows, in which only that part has its values."""
+        """The combinations of each part's oversized rows, where only that part has its values."""
         for number, branch in enumerate(self._branches):
             others = _combined(per_order[:number] + per_order[number + 1 :])
             own = [name for name in branch.rows.columns if number == 0 or name != "order_id"]

@@ -345,7 +345,11 @@ ORDER_MODEL = Model(
             primary_key=("id_review",),
         ),
         DIM_PRODUCTS,
-        Table("dim_order_times", {"order_id": _ID, **DIM_ORDERS.columns}, primary_key=("order_id",)),
+        Table(
+            "dim_order_times",
+            {"order_id": _ID, **DIM_ORDERS.columns},
+            primary_key=("order_id",),
+        ),
         Table(
             "dim_calendar_hour",
             {

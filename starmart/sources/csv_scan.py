@@ -48,8 +48,8 @@ def infer_types(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
         "inferred_type",
         "row_count",
         "row_count - values AS null_count",
-        *(f"if(inferred_type = 'bigint', {name}, null) {name}" for name in ("int_min", "int_max")),
-        *(f"if(inferred_type = 'double', {name}, null) {name}" for name in ("float_min", "float_max")),
+        *(f"if(inferred_type = 'bigint', {n}, null) {n}" for n in ("int_min", "int_max")),
+        *(f"if(inferred_type = 'double', {n}, null) {n}" for n in ("float_min", "float_max")),
     )
 
 

@@ -57,7 +57,7 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def stage(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` now, once, into a table that lasts until ``release`` or the application's end."""
+    """Compute ``df`` now, once, into a table that lasts until released or the application ends."""
     path = new_scratch_path(df.sparkSession, label)
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
@@ -67,7 +67,7 @@ def stage(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFr
 
 
 def release(table: DataFrame) -> None:
-    """Delete a table that ``stage`` returned. Nothing derived from it can be computed afterwards."""
+    """Delete a table that ``stage`` returned. Nothing derived from it can be computed any more."""
     file_system, location = files.locate(table.sparkSession, _staged_paths.pop(table))
     file_system.delete(location, True)
 

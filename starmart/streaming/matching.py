@@ -33,7 +33,8 @@ def orders_and_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """The rows of both streams that could ever match, as the one input of ``OrderReviewMatch``."""
 
     def dated(df: DataFrame, position: str, time: str, columns: dict) -> DataFrame:
-        own = df.withColumnRenamed(POSITION, position).select(*(c for c in columns if c not in _DATED))
+        given = [name for name in columns if name not in _DATED]
+        own = df.withColumnRenamed(POSITION, position).select(*given)
         return drop_nulls(own).withColumn("day", F.unix_date(day_of(time)))
 
     return dated(orders, "order_pos", _PURCHASED, _ORDER).unionByName(

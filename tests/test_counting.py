@@ -31,7 +31,8 @@ def test_rows_are_counted(spark, keyless_dir):
 
 def test_reasons_are_counted(spark, keyless_dir):
     reasons = rows(queries.reject_reasons(spark, keyless_dir))
-    assert ("payments_null", "customer_id,product_category_name,product_id", MANY**2, MANY) in reasons
+    missing = "customer_id,product_category_name,product_id"
+    assert ("payments_null", missing, MANY**2, MANY) in reasons
     assert ("sales_null", "review_id,review_score", 1, 1) in reasons
 
 
@@ -45,7 +46,8 @@ def test_oversized_values_are_counted(spark, keyless_dir):
 def test_ids_beyond_their_width_are_found_without_numbering(spark, tmp_path):
     shop = tiny_shop()
     # Each payment of o5 now meets as many persons as product rows; six more rows were there before.
-    shop["customers"] += [{"customer_id": "c5", "customer_unique_id": f"y{n}"} for n in range(1, MANY)]
+    persons = [{"customer_id": "c5", "customer_unique_id": f"y{n}"} for n in range(1, MANY)]
+    shop["customers"] += persons
     shop["products"] += [{"product_id": "p3", "product_category_name": "garden"}] * MANY
     assert rows(queries.check_column_limits(spark, write_shop(tmp_path, shop))) == [
         ("fato_payments", "payments_id", str(10**10 + n), 1) for n in range(7)

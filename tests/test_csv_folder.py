@@ -24,6 +24,7 @@ from tests.shops import TINY_WAREHOUSE, as_lines, tiny_shop, write_csv_folder
 from tests.support import rows
 
 HEADER = ",".join(EXPORT_COLUMNS["payments"])
+FRAGMENTS = [*'"",,\n\n a\r', '""', ',"', '"\n']
 
 
 def write(folder: Path, files: dict[str, str]) -> str:
@@ -35,12 +36,13 @@ def write(folder: Path, files: dict[str, str]) -> str:
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*'"",,\n\n a\r', '""', ',"', '"\n'])).map("".join), st.integers(1, 20))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join), st.integers(1, 20))
 def test_blocks_of_any_size_are_cut_where_the_records_of_the_whole_file_end(text, block_bytes):
     file = pa.BufferReader(text.encode())
     starts = range(0, max(len(text), 1), block_bytes)
     found = []
-    for header_end, start, end, before in chain([summarise_block(file, n, block_bytes) for n in starts]):
+    summaries = [summarise_block(file, offset, block_bytes) for offset in starts]
+    for header_end, start, end, before in chain(summaries):
         assert before == len(found) and re.findall(RECORD, text[:header_end]) == found[:1]
         found += re.findall(RECORD, text[start:end])
     assert found == re.findall(RECORD, text)
@@ -50,11 +52,12 @@ def test_blocks_of_any_size_are_cut_where_the_records_of_the_whole_file_end(text
 def test_an_unclosed_quote_costs_only_its_own_record(spark, tmp_path, block_bytes):
     # Deliberately damaged files: one record of each opens a quote and never closes it.
     def body(broken: int, label: str) -> str:
-        lines = (f'o{n},1,"card,1,1' if n == broken else f"o{n},1,{label},1,1" for n in range(1, 41))
+        lines = [f"o{n},1,{label},1,1" for n in range(1, 41)]
+        lines[broken - 1] = f'o{broken},1,"card,1,1'
         return "\n".join([HEADER, *lines])
 
     labels = {"plain": "card", "quoted": '"two\nlines"'}
-    cases = {f"payments {kind} {n}.csv": (n, label) for kind, label in labels.items() for n in (1, 20, 40)}
+    cases = {f"payments {kind} {n}.csv": (n, labels[kind]) for kind in labels for n in (1, 20, 40)}
     folder = write(tmp_path, {name: body(*case) for name, case in cases.items()})
     delivery = read_csv_folder(spark, folder, block_bytes)
     assert rows(delivery.account()) == rows([(name, "payments", True, 39, 1, 0) for name in cases])
@@ -64,7 +67,7 @@ def test_an_unclosed_quote_costs_only_its_own_record(spark, tmp_path, block_byte
 
 
 def test_every_file_is_read_or_refused_with_a_reason(spark, tmp_path):
-    read = [".payments.csv", "2_payments.CSV", "3_payments.csv.GZ", "_late/payments.csv", "_payments.csv"]
+    read = ".payments.csv 2_payments.CSV 3_payments.csv.GZ _late/payments.csv _payments.csv".split()
     refused = {
         "payments.csv.tmp": "not a CSV file",
         "orders and payments.csv": "unknown source",
@@ -103,7 +106,8 @@ def test_a_folder_reaches_the_database_whole_or_not_at_all(spark, tmp_path):
     broken = tiny_shop()
     broken["orders"][1]["customer_id"] = "c1"
     with pytest.raises(full.RulesBroken, match="key or limit"):
-        full.load_csv_folder_into_database(write_csv_folder(tmp_path / "a", broken), database, quarantine)
+        folder = write_csv_folder(tmp_path / "a", broken)
+        full.load_csv_folder_into_database(folder, database, quarantine)
     assert database.table_names() == set()
     assert [row[2:5] for row in database_profile(database).collect()] == [(0, 0, 0)] * 57
 
@@ -129,8 +133,9 @@ def test_all_values_of_a_column_decide_its_type(spark, tmp_path):
         "time": (["2024-01-02 03:04:05"] * 3, ("string", 0)),
         "nothing": (["", "null", '""'], (3,)),
     }
-    records = [columns, *zip(*(values for values, _ in columns.values())), "too,many,,,,,,".split(",")]
-    files = {"a/any.csv.gz": "\n".join(map(",".join, records)), "b.csv": '"only, header"', "c.csv": ""}
+    records = [columns, *zip(*(values for values, _ in columns.values())), ["too many"] * 8]
+    files = {"a/any.csv.gz": "\n".join(map(",".join, records))}
+    files |= {"b.csv": '"only, header"', "c.csv": ""}
     *inferred, header_only = sorted(infer_types(spark, write(tmp_path, files), 16).collect())
     assert header_only == ("b.csv", 1, "only, header", None, 0, 0, None, None, None, None)
     assert [(row.path, row.column_name, row.row_count) for row in inferred] == [
@@ -141,7 +146,10 @@ def test_all_values_of_a_column_decide_its_type(spark, tmp_path):
 
 
 def test_any_csv_table_can_be_scanned_with_inferred_or_given_types(spark, tmp_path):
-    files = {"a.csv": 'zip,geo.lat,note\n01046,-23.5456,"a\n""b"""\n', "b.csv": "note,zip\n12x,3000000000"}
+    files = {
+        "a.csv": 'zip,geo.lat,note\n01046,-23.5456,"a\n""b"""\n',
+        "b.csv": "note,zip\n12x,3000000000",
+    }
     folder = write(tmp_path, files)
     scanned = csv_scan(spark, folder).select("row_pos", "zip", "`geo.lat`", "note")
     assert [kind for _, kind in scanned.dtypes] == ["bigint", "bigint", "double", "string"]

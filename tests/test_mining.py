@@ -69,10 +69,11 @@ def test_results_do_not_depend_on_which_orders_count_as_bulk(spark, dirty_dir, b
 
 def test_two_orders_of_the_same_huge_catalogue_give_exact_neighbours_without_pairs(spark):
     size = 100_000
-    both = spark.range(2 * size).selectExpr("string(id % 2) order_id", "string(id DIV 2) product_id")
+    both = spark.range(2 * size).selectExpr("string(id % 2)", "string(id DIV 2)")
     own = table(spark, "order_id string, product_id string", ("0", "a"), ("1", "b"), ("1", "c"))
-    ranked = copurchase_rank(Baskets.of(both.union(own)), iterations=1)
-    assert dict(ranked.groupBy("neighbours").count().collect()) == {size: 1, size + 1: 2, size + 2: size}
+    ranked = copurchase_rank(Baskets.of(own.union(both)), iterations=1)
+    products = dict(ranked.groupBy("neighbours").count().collect())
+    assert products == {size: 1, size + 1: 2, size + 2: size}
 
 
 def test_an_order_of_the_whole_catalogue_needs_no_pairs(spark):

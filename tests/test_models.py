@@ -209,6 +209,7 @@ def test_orders_from_the_first_forecast_day_on_do_not_reach_the_forecast(spark):
             for day in range(-70, 10)
         ]
         columns = "customer_state string, purchase_date date, orders long"
-        return rows(forecast_daily_orders(table(spark, columns, *daily), start).drop("actual_orders"))
+        result = forecast_daily_orders(table(spark, columns, *daily), start)
+        return rows(result.drop("actual_orders"))
 
     assert_same_rows(forecast(1), forecast(5_000))

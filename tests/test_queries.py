@@ -12,7 +12,8 @@ from tests.support import assert_as_defined, final_plan
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
 RESULT_TYPES = dict(
-    line.split(" ", 1) for line in Path(__file__).with_name("result_types.txt").read_text().splitlines()
+    line.split(" ", 1)
+    for line in Path(__file__).with_name("result_types.txt").read_text().splitlines()
 )
 CORE = ["fato_sales", "fato_payments", "sales_cube", "sales_by_payment_type", "warehouse_bulk_load"]
 

@@ -61,7 +61,7 @@ def test_a_key_that_is_hot_on_the_right_of_a_left_join_is_salted(spark, hot):
 
 
 def test_a_key_gets_as_many_shards_as_its_size_needs(spark):
-    keys = spark.range(ROWS).selectExpr("id", "id % 7 AS kind", "if(id < 2000, 'warm', 'hot') AS key")
+    keys = spark.range(ROWS).selectExpr("id % 7 AS kind", "if(id < 2000, 'warm', 'hot') AS key")
     with settings(spark, AS_IF_LARGE):
         found, of_distinct_rows = find_hot_keys((keys, "key"), (keys, "key", "kind"))
     assert 4 <= found.shards["warm"] <= 16 and 256 <= found.shards["hot"] <= 1024

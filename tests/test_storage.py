@@ -116,7 +116,7 @@ def test_append_refusal_and_overwrite(spark, warehouse, tiny_tables):
     assert snapshot.count() == 4
 
 
-def test_sql_users_see_all_tables_switch_in_one_statement(spark, warehouse, tiny_tables, monkeypatch):
+def test_sql_users_see_all_tables_switch_at_once(spark, warehouse, tiny_tables, monkeypatch):
     def sizes() -> tuple[int, ...]:
         names = "dim_customers", "fato_sales"
         return tuple(spark.table(f"{warehouse.database}.{name}").count() for name in names)
@@ -208,7 +208,7 @@ def test_awkward_text_changes_only_the_columns_and_keys_that_need_it(spark, data
                 if isinstance(kind, VarcharType) and f"{name}.{column}" not in widened:
                     assert int(widths[column.upper()]) == kind.length
             key = listed(schema.getPrimaryKeys(None, None, name.upper()), "COLUMN_NAME")
-            lengths = [f"{part}_length" for part in table.primary_key if f"{name}.{part}" in measured]
+            lengths = [f"{c}_length" for c in table.primary_key if f"{name}.{c}" in measured]
             assert {part.lower() for part, in key} == {*table.primary_key, *lengths}
     with pytest.raises(Py4JJavaError, match="check constraint"):
         database.execute([f"UPDATE dim_customers SET customer_city = '{'x' * 51}'"])

@@ -118,7 +118,8 @@ def test_keyless_payments_enter_no_state(spark, tmp_path):
     payments = [{"order_id": "o", "payment_type": "voucher"}, *[{"order_id": "o"}] * 5]
     pq.write_table(arrow_table("payments", payments), tmp_path / "payments.parquet")
     job = PaymentTotals(spark, str(tmp_path / "target"))
-    query = job.start(stream_parquet(spark, str(tmp_path / "payments.parquet"), SCHEMAS["payments"]))
+    stream = stream_parquet(spark, str(tmp_path / "payments.parquet"), SCHEMAS["payments"])
+    query = job.start(stream)
     query.awaitTermination()
     assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 1
     assert job.quarantine.read().count() == 5
@@ -135,7 +136,7 @@ def test_streamed_sales_equal_a_full_build_after_every_arrival(spark, tmp_path,
         "order_items": [shop["order_items"][6] | {"price": 99}],
     }
     # The late files have the lower ids, so their rows become the first of their keys.
-    bodies = [(source, as_csv(source, records)) for source, records in [*late.items(), *shop.items()]]
+    bodies = [(source, as_csv(source, part[source])) for part in (late, shop) for source in part]
     files = as_csv_files([*bodies, ("orders", "not,the,header")])
     inbox.mkdir()
 
@@ -169,7 +170,8 @@ def test_streamed_sales_equal_a_full_build_after_every_arrival(spark, tmp_path,
     job = run()
     after = current_rows(job)
     assert before["fato_sales"][:4] == after["fato_sales"][:4]
-    assert "o5" in {row[1] for row in after["fato_sales"]} - {row[1] for row in before["fato_sales"]}
+    sold_before, sold_after = ({row[1] for row in state["fato_sales"]} for state in (before, after))
+    assert sold_after - sold_before == {"o5"}
     assert rows(job.quarantine.read().select("reason")) == [("unexpected header",)]
 
 
