@@ -194,7 +194,7 @@ class Decoder:
             return encoded.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in encoded.to_pylist())
-            return pa.array([_STRAY_BYTE.sub("�", text) for text in escaped], pa.string())
+            return pa.array([_STRAY_BYTE.sub("\ufffd", text) for text in escaped], pa.string())
 
 
 class _UnigramGrammar:

@@ -81,7 +81,7 @@ def remove_repeats(
     spans = spare_name(docs, "spans")
 
     def whole_characters(piece: Column) -> Column:
-        trimmed = F.btrim(F.make_valid_utf8(piece), F.lit("�"))
+        trimmed = F.btrim(F.make_valid_utf8(piece), F.lit("\ufffd"))
         return F.when(F.is_valid_utf8(piece), piece).otherwise(trimmed)
 
     untouched = F.size(spans) == 0

@@ -43,7 +43,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two WORDS",
-    "É é \x85\x1c \x00 😀😀 日本語のテキスト",
+    "É\u00a0é\u2003\x85\x1c \x00 😀😀 日本語のテキスト",
     "a" * 3_000,
     "again " * 400,
     prose(0, 30_000),

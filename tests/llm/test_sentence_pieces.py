@@ -103,4 +103,4 @@ def test_odd_ids_decode_as_documented(spark):
     id_lists = [None, [], [1, the, the, 2], [the, None, 99_999], [3 + 0xE2, 3 + 0x41]]
     encoded = spark.createDataFrame(enumerate(id_lists), "doc_id long, piece_ids array<int>")
     texts = [text for _, text in rows(decode_pieces(encoded, FILE))]
-    assert texts == ["", "", "the the", "the ⁇  ⁇ ", "�A"]
+    assert texts == ["", "", "the the", "the ⁇  ⁇ ", "\ufffdA"]
