@@ -77,11 +77,11 @@ def test_repeats_are_told_from_conflicting_versions(spark, tmp_path):
 
 
 def test_accented_letters_of_any_language_meet_their_decomposed_forms(spark, tmp_path):
-    cities = ["peña", "peña", "peña", "crème", "crème", "CRÈME ", "creme"]
+    cities = ["peña", "peña", "pen\u0303a", "crème", "crème", "CRE\u0300ME ", "creme"]
     shop = {"customers": [{"customer_city": city} for city in cities]}
     found = all_queries()["source_spelling_variants"](spark, write_shop(tmp_path, shop))
     assert dict(found.select("variant", "usual_spelling").collect()) == {
-        "peña": "peña",
-        "CRÈME ": "crème",
+        "pen\u0303a": "peña",
+        "CRE\u0300ME ": "crème",
         "creme": "crème",
     }

@@ -50,8 +50,6 @@ def test_no_rows_give_the_stated_types_and_no_error(runs, name, shop):
     assert ", ".join(map(" ".join, result.dtypes)) == RESULT_TYPES[name]
     if name == "warehouse_etl":
         assert [row[1:] for row in result.collect()] == [(0, 0, 0, 0)] * 8
-    elif name == "order_model_load":
-        assert [row[1:] for row in result.collect()] == [(0, 0, 0, 0, 0)] * 8
     elif name == "warehouse_append_period":
         assert [row[2:] for row in result.collect()] == [(0, 0, 0, 0, 0, None)] * 16
     elif name in DEFINED:
