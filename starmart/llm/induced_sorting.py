@@ -10,17 +10,19 @@ Queues and arrays overflow to disk. Unlike in the paper, a tuple does not carry
 precede it: they are read from the mapped text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from starmart.llm.external_queue import ExternalQueue, Workspace, blocks, merged
+from starmart.llm.batches import ranges
+from starmart.llm.external_queue import BLOCK, ExternalQueue, Workspace, blocks, merged
 
 MAX_SYMBOLS = 2**31
 MAX_PREFIX = 2**15 - 2
 
 # A tuple's key is (symbol, given beforehand, arrival) and its payload is (place, common prefix).
 _SYMBOL_SHIFT, _GIVEN_SHIFT, _PLACE_SHIFT = 33, 32, 16
+_ARRIVAL = 2**_GIVEN_SHIFT - 1
 _TOP_SYMBOL = 2**30 - 1
 
 Suffixes = tuple[np.ndarray, np.ndarray]
@@ -55,11 +57,11 @@ class _Level:
             rises = np.append(here[changes] < following[changes], self.marked[block.stop] & 1)
             run_lengths = np.diff(changes, prepend=-1, append=len(here) - 1)
             self.marked[block] = 2 * here + np.repeat(rises, run_lengths)
+        self.run_starts = self._all_places(self._run_starts_among)
 
     def sorted_seeds(self, max_prefix: int) -> Suffixes:
         """The seeds in suffix order, with their common prefixes."""
-        everywhere = (np.arange(block.start, block.stop) for block in blocks(len(self.text)))
-        seeds = self.workspace.concatenate(map(self._seeds_among, everywhere), np.int32)
+        seeds = self._all_places(self._seeds_among)
         order, names = self._name_stretches(seeds)
         shared = self.workspace.zeros(np.int16, len(seeds))
         if names[order[-1]] < len(seeds) - 1:
@@ -82,6 +84,14 @@ class _Level:
         downwards = self._sweep(large, True, max_prefix)
         return self._reversed((places, shared) for places, shared, _ in downwards)
 
+    def _all_places(self, among: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        everywhere = (np.arange(block.start, block.stop) for block in blocks(len(self.text)))
+        return self.workspace.concatenate(map(among, everywhere), np.int32)
+
+    def _run_starts_among(self, places: np.ndarray) -> np.ndarray:
+        doubled = places[self.text[places] == self.text.take(places + 1, mode="wrap")]
+        return doubled[self.text[doubled] != self.text[doubled - 1]]
+
     def _seeds_among(self, places: np.ndarray) -> np.ndarray:
         return places[self.marked[places] & 1 > self.marked[places - 1] & 1]
 
@@ -120,32 +130,73 @@ class _Level:
         prefixes = _InducedPrefixes(self.alphabet, max_prefix, self.workspace)
         popped, count, last = 0, 0, np.full((2, 1), -1)
         while (batch := queue.peek(2 * count + 256)).size:
-            places = batch[1] >> _PLACE_SHIFT
-            preceding = self.marked[places - 1]
-            sources = (preceding & 1 == downwards).nonzero()[0]
-            symbols = preceding[sources].astype(np.int64) >> 1
-            keys = (symbols ^ flip) << _SYMBOL_SHIFT | sources
-
-            # The batch ends where the least of the tuples that it pushes belongs.
-            count = batch[0].searchsorted(keys.min() + popped) if len(keys) else len(places)
+            sources, keys, count = self._pushes(batch[0], batch[1] >> _PLACE_SHIFT, downwards)
+            if unrolled := self._unroll_runs(batch, sources, keys, downwards, max_prefix):
+                batch, keys, count = unrolled
+            else:
+                batch, keys = batch[:, :count], keys[: sources.searchsorted(count)]
             queue.pop(count)
-            batch, places = batch[:, :count], places[:count]
-            keys = np.sort(keys[: sources.searchsorted(count)])
-            sources = keys & (1 << _GIVEN_SHIFT) - 1
+            places, keys = batch[1] >> _PLACE_SHIFT, np.sort(keys)
+            sources = keys & _ARRIVAL
             # The text is read as a ring, so the first suffix pushes the final 0.
             payloads = places[sources] - 1
             payloads[payloads < 0] = len(self.text) - 1
             payloads <<= _PLACE_SHIFT
 
-            shared = batch[1].astype(np.int16)
+            shared = np.minimum(batch[1].astype(np.int16), max_prefix)
             if max_prefix:
                 self._mend_seams(np.concatenate([last, batch], axis=1), shared, max_prefix)
                 symbols = keys >> _SYMBOL_SHIFT ^ flip
                 payloads |= prefixes.of_pushes(shared, popped, sources, symbols)
             queue.push(np.array([keys + popped, payloads]))
-            popped, last = popped + count, batch[:, -1:]
+            popped, last = popped + len(places), batch[:, -1:]
             yield places, shared, batch[0] & 1 << _GIVEN_SHIFT == 0
 
+    def _pushes(self, popped_keys: np.ndarray, places: np.ndarray, downwards: bool) -> tuple:
+        """Which of the places push, with what keys, and how many tuples precede all of those."""
+        preceding = self.marked[places - 1]
+        sources = (preceding & 1 == downwards).nonzero()[0]
+        symbols = preceding[sources].astype(np.int64) >> 1
+        keys = (symbols ^ _TOP_SYMBOL * downwards) << _SYMBOL_SHIFT | sources
+        if not len(keys):
+            return sources, keys, len(places)
+        return sources, keys, popped_keys.searchsorted(keys.min() | _ARRIVAL)
+
+    def _unroll_runs(self, batch, sources, keys, downwards: bool, max_prefix: int) -> tuple | None:
+        """Pop whole runs of one symbol at once, instead of passing each suffix through the queue.
+
+        Within a symbol, the suffixes are ordered by their depth in their run and then like the
+        runs' ends. That needs all the symbol's tuples, so the last symbol of a batch has to wait.
+        Returns the enlarged batch, the keys that it pushes, and the number of tuples that it used.
+        """
+        in_runs = sources[(keys ^ batch[0, sources]) >> _SYMBOL_SHIFT == 0]
+        if not len(in_runs):
+            return None
+        places, groups = batch[1] >> _PLACE_SHIFT, batch[0] >> _GIVEN_SHIFT
+        starts = places.copy()
+        runs = self.run_starts.searchsorted(places[in_runs].astype(np.int32)) - 1
+        starts[in_runs] = self.run_starts[runs]
+        count = groups.searchsorted(groups[self._pushes(batch[0], starts, downwards)[2] - 1])
+        lengths = (places - starts + 1)[:count]
+        if not count < lengths.sum() <= BLOCK:
+            return None
+
+        ends, depths = np.repeat(np.arange(count), lengths), ranges(np.zeros_like(lengths), lengths)
+        order = (groups[ends] << _GIVEN_SHIFT | depths).argsort(kind="stable")
+        ends, depths = ends[order], depths[order]
+        members = places[ends] - depths
+        shared = batch[1, ends].astype(np.int16)
+        # At one depth, two suffixes share that much and what the ends of their runs do.
+        deep = depths.nonzero()[0]
+        of_ends = np.minimum.reduceat(batch[1, : count + 1].astype(np.int16), ends + 1)[deep - 1]
+        known = depths[deep] + of_ends * (ends[deep] > ends[deep - 1])
+        shared[deep] = self._match(members[deep - 1], members[deep], known, max_prefix)
+        payloads = members << _PLACE_SHIFT | shared
+
+        sources, keys, _ = self._pushes(batch[0], starts[ends], downwards)
+        at_start = (depths == lengths[ends] - 1)[sources]
+        return np.array([batch[0, ends], payloads]), keys[at_start], count
+
     def _mend_seams(self, tuples: np.ndarray, shared: np.ndarray, max_prefix: int) -> None:
         """Compare directly where a symbol's induced suffixes end and its given ones begin."""
         groups = tuples[0] >> _GIVEN_SHIFT

@@ -53,6 +53,14 @@ def test_suffixes_and_common_prefixes(symbols, repeats, max_prefix):
     assert tuple(part.tolist() for part in result) == sorted_plainly(text, max_prefix)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(st.lists(st.integers(1, 6), max_size=3), st.integers(1, 9))))
+def test_runs_and_periodic_stretches(stretches):
+    text = [*(symbol for period, repeats in stretches for symbol in period * repeats), 0]
+    result = suffix_array(np.array(text), 7, Workspace())
+    assert tuple(part.tolist() for part in result) == sorted_plainly(text, 7)
+
+
 def test_a_shard_far_larger_than_its_memory_is_sorted_on_disk(tmp_path, monkeypatch):
     monkeypatch.setattr(external_queue, "BLOCK", 97)
     spill, spills = ExternalQueue._spill, []
