@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+that the stage before it kept. All but the last return the columns of the documents, extra ones of
+any name included. Texts are always read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +16,47 @@ from starmart.storage.scratch import release, stage
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learnt from the folder's labels finds toxic."""
-    model = train_toxicity_model(docs, production.training_labels(spark, sf_dir, "toxic"))
+    """Drop the documents that a model learnt from the folder's labelled ones finds toxic.
+
+    Only the text decides, so repeated rows stay or go together. Null and empty texts stay, and a
+    score exactly at the threshold goes.
+    """
+    labels = production.training_labels(spark, sf_dir, "toxic")
+    model = train_toxicity_model(production.read_table(spark, sf_dir), labels)
     return drop_toxic(docs, model, production.TOXIC_FROM)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    A null id comes last and a repeated row stays once. All texts without a word form one group.
+    """
     return drop_near_duplicates(docs, production.SHINGLE_WORDS, production.MAX_BIT_DISTANCE)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur twice, and drop the documents of which nothing is left."""
+    """Cut out the passages that occur twice, and drop the documents of which nothing is left.
+
+    Every copy of a passage goes, also among repeated rows. Null and empty texts stay as they are.
+    """
     return remove_repeats(docs, production.MIN_REPEAT_BYTES)
 
 
 def mixed_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out, or repeat them, until every source has its target number of words."""
+    """Leave documents out, or repeat them, until every source has its target number of words.
+
+    A null source is a source of its own, a repeated row counts once, and a text without a word is
+    never taken. Ties between sources go to the first by code point.
+    """
     return production.standard_mix(docs).apply(docs)
 
 
 def as_sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document, and confirm by decoding that its text is kept."""
+    """Encode every document, and confirm by decoding that its text is kept.
+
+    Each row gives one row, repeated ones and those without an id too. Null and empty texts have no
+    pieces.
+    """
     return encode_pieces(docs, production.tokenizer_file(production.SENTENCE_PIECE_FILE))
 
 
