@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import rows
 
 FILE = tokenizer_file(BYTE_BPE_FILE)
-FRAGMENTS = [*" '\n\t.!a1é\u00a0\x85\x1c", "  ", "'s", "'ll", "'re", "'T", "the", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" '\n\t.!a1é\u00a0\x85\x1c", "  ", *"'s 'll 're 'T the <|endoftext|> <|".split()]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
