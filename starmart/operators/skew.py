@@ -60,11 +60,25 @@ class HotKeys:
         return counts
 
 
+def _planned_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _planner_settings(df: DataFrame):
+    return df.sparkSession._jsparkSession.sessionState().conf()
+
+
 def fits_one_task(df: DataFrame) -> bool:
     """Whether the planner puts all of ``df`` within the size that it aims at for a partition."""
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= settings.filesMaxPartitionBytes()
+    return _planned_bytes(df) <= _planner_settings(df).filesMaxPartitionBytes()
+
+
+def find_hot_join_keys(*probes: Probe) -> list[HotKeys]:
+    """``find_hot_keys`` for the right sides of joins, unless Spark will broadcast them all."""
+    limit = _planner_settings(probes[0][0]).autoBroadcastJoinThreshold()
+    if all(_planned_bytes(df) <= limit for df, *_ in probes):
+        return [HotKeys() for _ in probes]
+    return find_hot_keys(*probes)
 
 
 def find_hot_keys(*probes: Probe) -> list[HotKeys]:

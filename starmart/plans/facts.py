@@ -14,7 +14,7 @@ from starmart.functions.nulls import any_null
 from starmart.operators.groups import collapse_groups, dedupe_first, distinct_rows, group_totals
 from starmart.operators.joins import left_join
 from starmart.operators.ordering import dense_id, split_with_dense_ids
-from starmart.operators.skew import find_hot_keys
+from starmart.operators.skew import find_hot_join_keys
 from starmart.schemas import FATO_PAYMENTS, FATO_SALES, PAYMENTS_NULL, POSITION, SALES_NULL, Table
 from starmart.sources.exports import Exports
 
@@ -110,7 +110,7 @@ def sale_candidates(exports: Exports) -> Candidates:
     The joins go to the raw exports, not to the dimensions, so a repeated review, product or
     customer row repeats the sale. A missing partner leaves nulls, which reject it.
     """
-    hot_reviewed, hot_customers, hot_baskets, hot_products = find_hot_keys(
+    hot_reviewed, hot_customers, hot_baskets, hot_products = find_hot_join_keys(
         (exports.reviews, "order_id"),
         (exports.customers, "customer_id"),
         (exports.order_items, "order_id", "product_id"),
@@ -135,7 +135,7 @@ def payment_candidates(exports: Exports) -> Candidates:
 
     Repeated order, customer and item rows are absorbed; a repeated product row repeats the payment.
     """
-    hot_orders, hot_customers, hot_baskets, hot_products = find_hot_keys(
+    hot_orders, hot_customers, hot_baskets, hot_products = find_hot_join_keys(
         (exports.orders, "order_id", "customer_id"),
         (exports.customers, "customer_id", "customer_unique_id"),
         (exports.order_items, "order_id", "product_id"),

@@ -91,6 +91,9 @@ EXPORT_COLUMNS: dict[str, dict[str, DataType]] = {
 # A table of unparsed CSV files, one file per row.
 CSV_FILE_COLUMNS = {"file_id": LONG, "source_name": TEXT, "received_at": TIME, "body": TEXT}
 
+# A row that a load set aside: where it belongs, why it was not stored, and its values as JSON.
+QUARANTINE_COLUMNS = {"table_name": TEXT, "reason": TEXT, "row": TEXT}
+
 # A review with this score or less counts as a bad one.
 LOW_SCORE = 2
 
