@@ -49,7 +49,7 @@ class Sharding:
 
     shard_bytes: int = 8 * 2**20
     #: Each of a task's arrays and queues goes to disk beyond this size.
-    memory_bytes: int = 16 * 2**20
+    memory_bytes: int = 4 * 2**20
     #: An anchor with more distinct segments than this is split by longer anchors.
     max_anchor_segments: int = 1_000
 
@@ -302,6 +302,8 @@ def _repeats_in_shard(
     text = workspace.concatenate(symbols(), np.uint16)
     if not keys:
         return
+    # A reused worker still holds the buffers of earlier batches, and the sort needs the room.
+    pa.default_memory_pool().release_unused()
     suffixes, shared = suffix_array(text, window, workspace)
     has_twin = workspace.zeros(bool, len(text))
     for block in blocks(len(text)):
