@@ -1,5 +1,8 @@
 """Running numpy code on Arrow batches of whole texts, a bounded number of bytes at a time."""
 
+import ctypes
+import gc
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -47,8 +50,22 @@ def chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Slices whose last column holds about ``chunk_bytes`` of text. No text is ever cut."""
     for batch in batches:
+        return_free_memory()
         for first, end in slices_of(byte_lengths(batch.columns[-1]), chunk_bytes):
             yield batch.slice(first, end - first)
+    return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers are reused, and Arrow and numpy each keep what they once needed. Without this, the
+    peaks of all operators that ever ran in a worker would add up.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def slices_of(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:

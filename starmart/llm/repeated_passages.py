@@ -302,8 +302,6 @@ def _repeats_in_shard(
     text = workspace.concatenate(symbols(), np.uint16)
     if not keys:
         return
-    # A reused worker still holds the buffers of earlier batches, and the sort needs the room.
-    pa.default_memory_pool().release_unused()
     suffixes, shared = suffix_array(text, window, workspace)
     has_twin = workspace.zeros(bool, len(text))
     for block in blocks(len(text)):

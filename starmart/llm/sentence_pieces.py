@@ -27,7 +27,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         ids = encoder.encode(texts)
         return ids, pc.equal(decoder.decode(ids), texts)
 
-    return map_texts(docs, encode, "piece_ids array<int>, round_trip boolean")
+    columns = "piece_ids array<int>, round_trip boolean"
+    return map_texts(docs, encode, columns, chunk_bytes=CHUNK_BYTES // 2)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
