@@ -47,7 +47,7 @@ _SPAN_BYTES = 96
 class Sharding:
     """How the work is divided. No result depends on it."""
 
-    shard_bytes: int = 8 * 2**20
+    shard_bytes: int = 2 * 2**20
     #: Each of a task's arrays and queues goes to disk beyond this size.
     memory_bytes: int = 4 * 2**20
     #: An anchor with more distinct segments than this is split by longer anchors.
