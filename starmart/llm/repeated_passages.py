@@ -7,8 +7,9 @@ by anchor therefore brings all copies of any window into one shard, and no match
 1. Cut every text into segments, and keep those whose anchor occurs again.
 2. Collapse identical segments into one with a count. An anchor whose segments all count above 1
    has nothing left to decide; the segments of every other anchor are fetched.
-3. Build each shard's suffix array by external induced sorting. A window is repeated if a
-   neighbouring suffix shares all of it, or if its segment's count is above 1.
+3. Build each shard's suffix array by external induced sorting, without the windows that hold a
+   substring found nowhere else. A window is repeated if a neighbouring suffix shares all of it, or
+   if its segment's count is above 1.
 4. Hand the findings back to every occurrence, and merge them per document.
 
 An anchor with very many different segments, as at the edge of a ubiquitous passage, is not sent to
@@ -297,20 +298,14 @@ def _repeats_in_shard(
             lengths.append(byte_lengths(chunk["data"]) + 1)
             data, offsets = flat_bytes(chunk["data"])
             yield np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEGMENT_END)
-        yield np.zeros(1, np.uint16)
 
     text = workspace.concatenate(symbols(), np.uint16)
     if not keys:
         return
-    suffixes, shared = suffix_array(text, window, workspace)
-    has_twin = workspace.zeros(bool, len(text))
-    for block in blocks(len(text)):
-        twins = np.flatnonzero(shared[block] == window) + block.start
-        has_twin[suffixes[twins]] = has_twin[suffixes[twins - 1]] = True
-
+    has_twin = windows_with_twins(text, window, workspace)
     all_keys, counts = pa.concat_arrays(keys), np.concatenate(copies)
     offsets = offsets_of(np.concatenate(lengths))
-    for block in blocks(len(text) - 1):
+    for block in blocks(len(text)):
         places = np.arange(block.start, block.stop)
         rows = offsets.searchsorted(places, "right") - 1
         repeated = (has_twin[block] | (counts[rows] > 1)) & (places + window < offsets[rows + 1])
@@ -324,3 +319,52 @@ def _repeats_in_shard(
                 "end": (edges[1::2] + shifts + window - 1).astype(np.int32),
             }
         )
+
+
+def windows_with_twins(text: np.ndarray, window: int, workspace: Workspace) -> np.ndarray:
+    """Whether the window at each place of a shard also starts at another.
+
+    Every segment of ``text`` is followed by the symbol 1. Windows that hold it have no set answer.
+    """
+    suspect = _suspect_windows(text, window, workspace)
+
+    def in_or_just_after_suspects(block: slice) -> np.ndarray:
+        places = np.arange(max(block.start - window, 0), block.stop)
+        latest = np.maximum.accumulate(np.where(suspect[places], places, -window - 1))
+        return places[(places - latest <= window) & (places >= block.start)]
+
+    origins = workspace.concatenate(map(in_or_just_after_suspects, blocks(len(text))), np.int32)
+    # Each kept stretch ends like a segment, so no match runs over a gap.
+    pruned = workspace.zeros(np.uint16, len(origins) + 1)
+    for block in blocks(len(origins)):
+        places = origins[block]
+        following = origins.take(np.arange(block.start, block.stop) + 1, mode="clip")
+        pruned[block] = np.where(following == places + 1, text[places], _SEGMENT_END)
+
+    suffixes, shared = suffix_array(pruned, window, workspace)
+    has_twin = workspace.zeros(bool, len(text))
+    for block in blocks(len(pruned)):
+        twins = np.flatnonzero(shared[block] == window) + block.start
+        places = origins[suffixes[np.concatenate([twins - 1, twins])]]
+        has_twin[places] = suspect[places]
+    return has_twin
+
+
+def _suspect_windows(text: np.ndarray, window: int, workspace: Workspace) -> np.ndarray:
+    """Whether all half-length substrings of each window seem to recur, as a repeated one's must.
+
+    Substrings are counted by hash. A collision can add a suspect, but never clear one.
+    """
+    hasher, bits = _AnchorHasher(window, ceil(window / 2)), len(text).bit_length()
+
+    def slots(block: slice, reach: int) -> np.ndarray:
+        return hasher.hashes(text[block.start : block.stop + reach - 1]) >> 64 - bits & 2**bits - 1
+
+    uses = workspace.zeros(np.uint8, 2**bits)
+    for block in blocks(len(text) - hasher.anchor_size + 1):
+        used, counts = np.unique(slots(block, hasher.anchor_size), return_counts=True)
+        uses[used] = np.minimum(uses[used] + counts, 2)
+    suspect = workspace.zeros(bool, len(text))
+    for block in blocks(len(text) - window + 1):
+        suspect[block] = hasher.anchors(uses[slots(block, window)]) > 1
+    return suspect

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 from itertools import groupby, pairwise
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
@@ -13,7 +14,12 @@ from hypothesis import strategies as st
 from starmart.llm import external_queue
 from starmart.llm.external_queue import ExternalQueue, Workspace
 from starmart.llm.induced_sorting import suffix_array
-from starmart.llm.repeated_passages import Sharding, find_repeats, remove_repeats
+from starmart.llm.repeated_passages import (
+    Sharding,
+    find_repeats,
+    remove_repeats,
+    windows_with_twins,
+)
 from starmart.operators import joins
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows
@@ -61,6 +67,27 @@ def test_runs_and_periodic_stretches(stretches):
     assert tuple(part.tolist() for part in result) == sorted_plainly(text, 7)
 
 
+@settings(max_examples=400, deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.integers(2, 4), min_size=1, max_size=12), min_size=1, max_size=4),
+    st.lists(st.lists(st.integers(0, 60), min_size=1, max_size=8), min_size=1, max_size=6),
+    st.integers(1, 14),
+    st.sampled_from([5, 23, 1_000]),
+)
+def test_leaving_out_unique_stretches_neither_loses_nor_invents_twins(phrases, picks, size, block):
+    text = []
+    for segment in picks:
+        for pick in segment:
+            text += phrases[pick % len(phrases)] if pick < 40 else range(pick, 2 * pick - 39)
+        text.append(1)
+    windows = {at: tuple(text[at : at + size]) for at in range(len(text))}
+    seen = Counter(windows.values())
+    with patch.object(external_queue, "BLOCK", block):
+        has_twin = windows_with_twins(np.array(text, np.uint16), size, Workspace())
+    expected = {at: seen[symbols] > 1 for at, symbols in windows.items() if 1 not in symbols}
+    assert {at: has_twin[at] for at in expected} == expected
+
+
 def test_a_shard_far_larger_than_its_memory_is_sorted_on_disk(tmp_path, monkeypatch):
     monkeypatch.setattr(external_queue, "BLOCK", 97)
     spill, spills = ExternalQueue._spill, []
