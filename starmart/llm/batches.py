@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,17 @@ from starmart.functions.sql_text import identifier
 from starmart.llm.documents import spare_name, whole_text
 
 CHUNK_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, let Spark hand Python about one chunk at a time, unless the session has a size.
+
+    By default a batch has up to 10,000 whole texts, and every task holds several copies of it
+    outside the JVM's heap. The setting stays, because it is read only when a result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
 
 
 def map_texts(
@@ -49,8 +60,8 @@ def chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Slices whose last column holds about ``chunk_bytes`` of text. No text is ever cut."""
+    return_free_memory()
     for batch in batches:
-        return_free_memory()
         for first, end in slices_of(byte_lengths(batch.columns[-1]), chunk_bytes):
             yield batch.slice(first, end - first)
     return_free_memory()

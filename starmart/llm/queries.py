@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import production
+from starmart.llm.batches import prefer_small_batches
 from starmart.llm.documents import in_fold
 from starmart.llm.language_model import score_documents, train_language_model
 from starmart.llm.production import read_table, tokenizer_file, training_labels
@@ -84,6 +85,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated passages, and a digest of what is left."""
+    prefer_small_batches(spark)
     repeats = find_repeats(read_table(spark, data_dir), production.MIN_REPEAT_BYTES)
     return repeats.selectExpr(
         "doc_id",

@@ -4,7 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm.batches import chunks, cut_bytes, flat_bytes, flat_code_points, split_words
+from starmart.llm.batches import (
+    BATCH_BYTES_SETTING,
+    CHUNK_BYTES,
+    chunks,
+    cut_bytes,
+    flat_bytes,
+    flat_code_points,
+    prefer_small_batches,
+    split_words,
+)
 from tests.llm.corpus import ODD_TEXTS, words
 
 TEXTS = [text or "" for text in ODD_TEXTS]
@@ -22,3 +31,22 @@ def test_every_chunk_of_a_batch_gives_its_own_texts(kind):
         distinct, places, offsets = split_words(piece)
         by_text = [distinct.take(part).to_pylist() for part in np.split(places, offsets[1:-1])]
         assert by_text == list(map(words, texts))
+
+
+def test_small_batches_hold_about_a_chunk_and_every_text_whole(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [len(flat_bytes(batch["text"])[0])]}) for batch in batches)
+
+    session = spark.newSession()
+    prefer_small_batches(session)
+    texts = session.range(0, 200, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    seen = [row.size for row in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(seen) == 20_000_000
+    assert max(seen) <= CHUNK_BYTES + 100_000
+
+
+def test_a_batch_size_that_the_session_chose_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1000")
+    prefer_small_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "1000"
