@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import key_parts
 from starmart.loads.reporting import Tables, load_report, rows_of, with_rows_built
 from starmart.loads.sales import split_orders_at
 from starmart.operators.columns import stack, stack_labelled
+from starmart.operators.filters import split_on_null
 from starmart.operators.joins import semi_join, skew_join
+from starmart.operators.packing import pack_ids, packed, unpack_ids
 from starmart.plans.star import build_tables
 from starmart.quality.integrity import screen
 from starmart.schemas import STAR, TABLES
@@ -87,8 +88,8 @@ def reload_differences(exports: Exports, warehouse: Warehouse) -> DataFrame:
     rows = stack(
         tables[name].select(
             F.lit(name).alias("table_name"),
-            F.col(subject).alias("key_value"),
-            key_parts(TABLES[name].data_columns).alias("values"),
+            packed(subject).alias("key_value"),
+            F.array(*(packed(n) for n in TABLES[name].data_columns if n != subject)).alias("values"),
             F.lit(tables is rebuilt).alias("is_new"),
         )
         for tables in (warehouse.tables(), rebuilt)
@@ -105,6 +106,7 @@ def reload_differences(exports: Exports, warehouse: Warehouse) -> DataFrame:
             F.expr("sum(greatest(after - before, 0)) AS rows_added"),
         )
         .where("rows_removed + rows_added > 0")
+        .transform(unpack_ids, ["key_value"])
     )
 
 

@@ -69,14 +69,16 @@ def collapse_groups(
     sums: Mapping[str, str] | None = None,
     counts: Mapping[str, str] | None = None,
     order: str = POSITION,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key: its first position, that row's ``firsts``, and totals as ``group_totals``.
 
     A key that holds a null keeps its row, but its totals are null: they would belong to no one.
+    Rows that differ in the columns ``per`` stay apart too, but a null there does no harm.
     """
     known = ~any_null(keys)
     totals = _totals(sums or {}, counts or {})
-    return df.groupBy(*keys).agg(
+    return df.groupBy(*per, *keys).agg(
         F.min(order).alias(order),
         *(F.min_by(name, order).alias(name) for name in firsts),
         *(F.when(known, total).alias(out) for out, total in totals.items()),

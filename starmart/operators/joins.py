@@ -1,12 +1,12 @@
 """Equi-joins that hold up when one key has a large share of the rows.
 
-Spark broadcasts a side whose size allows it and shuffles otherwise. Only ``sized_join`` gives a
-broadcast hint, and only for a side that the caller has measured.
+Spark broadcasts a side whose size allows it and shuffles otherwise. A broadcast hint is given only
+for a side that the caller has measured.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sql_text import identifier
@@ -53,6 +53,21 @@ def sized_join(
     return skew_join(left, right, key, how)
 
 
+def gathering(key: str) -> str:
+    """The name of the column that ``gather`` adds."""
+    return f"_gathered_{key}"
+
+
+def gather(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle once by a text or binary key without hot values, for all later steps on that key.
+
+    The added column ``gathering(key)`` tells keys apart as ``key`` does, but is never null. Neither
+    an aggregation that also groups by it nor a ``left_join`` of two such tables shuffles again.
+    """
+    never_null = F.expr(f"coalesce(concat(binary({identifier(key)}), X'00'), X'')")
+    return df.withColumn(gathering(key), never_null).repartition(gathering(key))
+
+
 def left_join(
     left: DataFrame, right: DataFrame, key: str, hot_on_right: HotKeys | None = None
 ) -> DataFrame:
@@ -62,6 +77,9 @@ def left_join(
     right rows are dealt out over as many shards as the key needs, and their left rows visit each.
     If ``right`` is costly to probe, pass the hot keys of a cheaper table with the same keys.
     """
+    if gathering(key) in left.columns and gathering(key) in right.columns:
+        return left.join(right.drop(key), gathering(key), "left")
+
     hot = find_hot_keys((right, key))[0] if hot_on_right is None else hot_on_right
     if not hot:
         return skew_join(left, right, key, "left", match_nulls=True)
@@ -78,6 +96,19 @@ def left_join(
     return joined.where(F.col("_found") | ~hot.include(key)).drop("_shard", "_found")
 
 
+def with_keyless(df: DataFrame, unmatched: Column, lookup: DataFrame, key: str) -> DataFrame:
+    """Fill the ``unmatched`` rows' columns of ``lookup`` from each of its rows with a null key.
+
+    If ``lookup`` was joined to the right side before a ``left_join``, this gives the rows of
+    joining it afterwards, when a row without a partner looks up a null. Null must not be a hot key.
+    """
+    twins = {name: f"_keyless_{name}" for name in lookup.columns if name != key}
+    keyless = lookup.where(F.isnull(key)).withColumnsRenamed(twins | {key: "_keyless"})
+    joined = df.join(F.broadcast(keyless), unmatched == F.isnull("_keyless"), "left")
+    filled = {name: F.coalesce(name, twin) for name, twin in twins.items()}
+    return joined.withColumns(filled).drop("_keyless", *twins.values())
+
+
 def semi_join(df: DataFrame, wanted: DataFrame, key: str, match_nulls: bool = False) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``wanted``, each once."""
     return skew_join(df, wanted.select(key).distinct(), key, "left_semi", match_nulls)

@@ -24,11 +24,11 @@ _SLOT = "_slot"
 _SIDE = "_side"
 
 
-def _sorted_ranges(df: DataFrame, order: Order) -> DataFrame:
+def _sorted_ranges(df: DataFrame, order: Order, drop: Sequence[str] = ()) -> DataFrame:
     """Stage ``df`` with each row's range, and a slot number that is consecutive inside it."""
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {_RANGE: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()}
-    return stage(ranges.withColumns(places), "sorted")
+    return stage(ranges.withColumns(places).drop(*drop), "sorted")
 
 
 def _of_range(values: Mapping[int, object], kind: DataType) -> Column:
@@ -52,18 +52,18 @@ def _numbered(ranges: DataFrame, spans: Sequence[Row], out: str) -> DataFrame:
     return ranges.withColumn(out, F.col(_SLOT) + _of_range(shifts, LONG)).drop(_RANGE, _SLOT)
 
 
-def dense_id(df: DataFrame, out: str, order: Order) -> DataFrame:
-    """Number the rows 1..N in ``order``, without gaps."""
-    ranges = _sorted_ranges(df, order)
+def dense_id(df: DataFrame, out: str, order: Order, drop: Sequence[str] = ()) -> DataFrame:
+    """Number the rows 1..N in ``order``, without gaps. The columns ``drop`` go once sorted."""
+    ranges = _sorted_ranges(df, order, drop)
     return _numbered(ranges, _slot_spans(ranges), out)
 
 
 def split_with_dense_ids(
-    df: DataFrame, rejected: Column, out: str, order: Order
+    df: DataFrame, rejected: Column, out: str, order: Order, drop: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The kept and the ``rejected`` rows, each numbered from 1 in ``order``, from a single sort."""
     sides = df.withColumn(_SIDE, F.coalesce(rejected, F.lit(False)))
-    ranges = _sorted_ranges(sides, [_SIDE, *order])
+    ranges = _sorted_ranges(sides, [_SIDE, *order], drop)
     spans = _slot_spans(ranges, _SIDE)
 
     def side(is_rejected: bool) -> DataFrame:

@@ -1,7 +1,10 @@
 """The sales and payment facts and their reject tables.
 
-Items and payments are reduced to their grain before any join. The joins at order grain come first,
-while rows are few, and no two consecutive joins share a key, so each can be split around hot keys.
+Persons and categories are looked up while rows are narrow, with ids packed. All parts of an order
+then meet in one shuffle, which also serves their totals.
+
+If a key is hot, items and payments are instead reduced to their grain before any join, and no two
+consecutive joins share a key, so each can be split around hot keys.
 """
 
 from dataclasses import dataclass
@@ -12,18 +15,23 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import or_zero
 from starmart.functions.nulls import any_null
 from starmart.operators.groups import collapse_groups, dedupe_first, distinct_rows, group_totals
-from starmart.operators.joins import left_join
+from starmart.operators.joins import gather, gathering, left_join, with_keyless
 from starmart.operators.ordering import dense_id, split_with_dense_ids
-from starmart.operators.skew import find_hot_join_keys
+from starmart.operators.packing import NATURAL_IDS, unpack_ids
+from starmart.operators.skew import HotKeys, find_hot_join_keys
 from starmart.schemas import FATO_PAYMENTS, FATO_SALES, PAYMENTS_NULL, POSITION, SALES_NULL, Table
 from starmart.sources.exports import Exports
 
+_ORDER = gathering("order_id")
+_CATEGORY = ("product_pos", "product_category_name")
+
 
 @dataclass(frozen=True)
 class Candidates:
     """Every row offered to a fact. Complete rows enter it, and the others its reject table.
 
-    ``order`` lists the position columns by which both tables are numbered.
+    ``order`` lists the position columns by which both tables are numbered. Ids may be packed in
+    ``rows``; the tables have them as text.
     """
 
     rows: DataFrame
@@ -41,17 +49,18 @@ class Candidates:
 
     def tables(self) -> dict[str, DataFrame]:
         """Both tables by name, from one run of the joins and one sort."""
-        sides = split_with_dense_ids(self.rows, self._incomplete(), "_id", self.order)
+        sides = split_with_dense_ids(self.rows, self._incomplete(), "_id", self.order, self.order)
         return {
             table.name: side.withColumnRenamed("_id", table.surrogate_id).select(*table.columns)
-            for table, side in zip((self.fact_table, self.reject_table), sides)
+            for table, side in zip((self.fact_table, self.reject_table), map(unpack_ids, sides))
         }
 
     def unnumbered(self) -> dict[str, DataFrame]:
         """Both tables by name without their surrogate ids, which spares the sort."""
+        sides = (self.rows.where(self._incomplete() == rejected) for rejected in (False, True))
         return {
-            table.name: self.rows.where(self._incomplete() == rejected).select(*table.data_columns)
-            for table, rejected in ((self.fact_table, False), (self.reject_table, True))
+            table.name: unpack_ids(side).select(*table.data_columns)
+            for table, side in zip((self.fact_table, self.reject_table), sides)
         }
 
     def _incomplete(self) -> Column:
@@ -59,10 +68,11 @@ class Candidates:
 
     def _numbered(self, side: DataFrame, table: Table) -> DataFrame:
         rows = side.select(*table.data_columns, *self.order)
-        return dense_id(rows, table.surrogate_id, self.order).select(*table.columns)
+        numbered = dense_id(rows, table.surrogate_id, self.order, drop=self.order)
+        return unpack_ids(numbered).select(*table.columns)
 
 
-def order_lines(items: DataFrame) -> DataFrame:
+def order_lines(items: DataFrame, *per: str) -> DataFrame:
     """One row per order and product: the first unit's price and freight, totals and unit count."""
     return collapse_groups(
         items,
@@ -70,10 +80,11 @@ def order_lines(items: DataFrame) -> DataFrame:
         firsts=["price", "freight_value"],
         sums={"price_total": "price", "freight_total": "freight_value"},
         counts={"itens_per_order": "product_id"},
+        per=per,
     )
 
 
-def payments_by_type(payments: DataFrame) -> DataFrame:
+def payments_by_type(payments: DataFrame, *per: str) -> DataFrame:
     """One row per order and payment type: total, count and the first payment's installments."""
     return collapse_groups(
         payments,
@@ -81,6 +92,7 @@ def payments_by_type(payments: DataFrame) -> DataFrame:
         firsts=["payment_installments"],
         sums={"value_type_payment": "payment_value"},
         counts={"payment_sequential_per_type": "payment_sequential"},
+        per=per,
     )
 
 
@@ -89,19 +101,27 @@ def _part(df: DataFrame, position: str, *columns: str) -> DataFrame:
     return df.select(F.col(POSITION).alias(position), *columns)
 
 
-def _distinct_part(df: DataFrame, position: str, *columns: str) -> DataFrame:
-    return distinct_rows(_part(df, position, *columns), position)
+def _first_order_rows(exports: Exports) -> DataFrame:
+    orders = _part(exports.orders, "order_pos", "order_id", "customer_id")
+    return dedupe_first(orders, ["order_id"], "order_pos")
+
+
+def _with_amount_paid(orders: DataFrame, payments: DataFrame, key: str) -> DataFrame:
+    paid = group_totals(payments, [key], sums={"paid_value": "payment_value"})
+    amount = F.when(F.isnotnull("order_id"), or_zero("paid_value"))
+    return orders.join(paid, key, "left").withColumn("paid_value", amount)
 
 
 def orders_with_amount_paid(exports: Exports) -> DataFrame:
     """Each order's first row with the sum of its payments, which is 0 for an unpaid order."""
-    orders = _part(exports.orders, "order_pos", "order_id", "customer_id")
-    paid = group_totals(exports.payments, ["order_id"], sums={"paid_value": "payment_value"})
-    return (
-        dedupe_first(orders, ["order_id"], "order_pos")
-        .join(paid, "order_id", "left")
-        .withColumn("paid_value", F.when(F.isnotnull("order_id"), or_zero("paid_value")))
-    )
+    return _with_amount_paid(_first_order_rows(exports), exports.payments, "order_id")
+
+
+def _probed(exports: Exports, *probes: tuple[str, ...]) -> tuple[Exports, list[HotKeys]]:
+    """The packed exports and each probe's hot keys. A column with hot keys stays text."""
+    hot = find_hot_join_keys(*((exports[source], *columns) for source, *columns in probes))
+    skewed = {probe[1] for probe, keys in zip(probes, hot) if keys}
+    return exports.packed(NATURAL_IDS - skewed), hot
 
 
 def sale_candidates(exports: Exports) -> Candidates:
@@ -110,22 +130,36 @@ def sale_candidates(exports: Exports) -> Candidates:
     The joins go to the raw exports, not to the dimensions, so a repeated review, product or
     customer row repeats the sale. A missing partner leaves nulls, which reject it.
     """
-    hot_reviewed, hot_customers, hot_baskets, hot_products = find_hot_join_keys(
-        (exports.reviews, "order_id"),
-        (exports.customers, "customer_id"),
-        (exports.order_items, "order_id", "product_id"),
-        (exports.products, "product_id"),
+    exports, hot = _probed(
+        exports,
+        ("reviews", "order_id"),
+        ("customers", "customer_id"),
+        ("order_items", "order_id", "product_id"),
+        ("products", "product_id"),
+        ("order_items", "order_id"),
+        ("payments", "order_id"),
     )
+    hot_reviewed, hot_customers, hot_baskets, hot_products, *_ = hot
     reviews = _part(exports.reviews, "review_pos", "order_id", "review_id", "review_score")
     persons = _part(exports.customers, "customer_pos", "customer_id", "customer_unique_id")
-    lines = order_lines(exports.order_items).withColumnRenamed(POSITION, "item_pos")
     categories = _part(exports.products, "product_pos", "product_id", "product_category_name")
 
-    rows = orders_with_amount_paid(exports)
-    rows = left_join(rows, reviews, "order_id", hot_reviewed)
-    rows = left_join(rows, persons, "customer_id", hot_customers)
-    rows = left_join(rows, lines, "order_id", hot_baskets)
-    rows = left_join(rows, categories, "product_id", hot_products)
+    if any(hot):
+        lines = order_lines(exports.order_items).withColumnRenamed(POSITION, "item_pos")
+        rows = orders_with_amount_paid(exports)
+        rows = left_join(rows, reviews, "order_id", hot_reviewed)
+        rows = left_join(rows, persons, "customer_id", hot_customers)
+        rows = left_join(rows, lines, "order_id", hot_baskets)
+        rows = left_join(rows, categories, "product_id", hot_products)
+    else:
+        buyers = left_join(_first_order_rows(exports), persons, "customer_id", hot_customers)
+        units = left_join(exports.order_items, categories, "product_id", hot_products)
+        lines = order_lines(gather(units, "order_id"), _ORDER, *_CATEGORY)
+        payments = gather(exports.payments, "order_id")
+        rows = _with_amount_paid(gather(buyers, "order_id"), payments, _ORDER)
+        rows = left_join(rows, gather(reviews, "order_id"), "order_id")
+        rows = left_join(rows, lines.withColumnRenamed(POSITION, "item_pos"), "order_id")
+        rows = with_keyless(rows, F.isnull("item_pos"), categories, "product_id").drop(_ORDER)
     order = ("order_pos", "item_pos", "review_pos", "product_pos", "customer_pos")
     return Candidates(rows, order, FATO_SALES, SALES_NULL)
 
@@ -135,21 +169,39 @@ def payment_candidates(exports: Exports) -> Candidates:
 
     Repeated order, customer and item rows are absorbed; a repeated product row repeats the payment.
     """
-    hot_orders, hot_customers, hot_baskets, hot_products = find_hot_join_keys(
-        (exports.orders, "order_id", "customer_id"),
-        (exports.customers, "customer_id", "customer_unique_id"),
-        (exports.order_items, "order_id", "product_id"),
-        (exports.products, "product_id"),
+    exports, hot = _probed(
+        exports,
+        ("orders", "order_id", "customer_id"),
+        ("customers", "customer_id", "customer_unique_id"),
+        ("order_items", "order_id", "product_id"),
+        ("products", "product_id"),
+        ("order_items", "order_id"),
+        ("payments", "order_id"),
+        ("orders", "order_id"),
+        ("customers", "customer_id"),
     )
-    records = _distinct_part(exports.orders, "order_pos", "order_id", "customer_id")
-    persons = _distinct_part(exports.customers, "customer_pos", "customer_id", "customer_unique_id")
-    baskets = _distinct_part(exports.order_items, "item_pos", "order_id", "product_id")
+    hot_orders, hot_customers, hot_baskets, hot_products, *_ = hot
+    orders = _part(exports.orders, "order_pos", "order_id", "customer_id")
+    customers = _part(exports.customers, "customer_pos", "customer_id", "customer_unique_id")
+    persons = distinct_rows(customers, "customer_pos")
+    units = _part(exports.order_items, "item_pos", "order_id", "product_id")
     categories = _part(exports.products, "product_pos", "product_id", "product_category_name")
 
-    rows = payments_by_type(exports.payments).withColumnRenamed(POSITION, "payment_pos")
-    rows = left_join(rows, records, "order_id", hot_orders)
-    rows = left_join(rows, persons, "customer_id", hot_customers)
-    rows = left_join(rows, baskets, "order_id", hot_baskets)
-    rows = left_join(rows, categories, "product_id", hot_products)
+    if any(hot):
+        rows = payments_by_type(exports.payments)
+        rows = left_join(rows, distinct_rows(orders, "order_pos"), "order_id", hot_orders)
+        rows = left_join(rows, persons, "customer_id", hot_customers)
+        rows = left_join(rows, distinct_rows(units, "item_pos"), "order_id", hot_baskets)
+        rows = left_join(rows, categories, "product_id", hot_products)
+    else:
+        buyers = gather(left_join(orders, customers, "customer_id", hot_customers), "order_id")
+        buyers = distinct_rows(distinct_rows(buyers, "customer_pos"), "order_pos")
+        units = left_join(units, categories, "product_id", hot_products)
+        rows = payments_by_type(gather(exports.payments, "order_id"), _ORDER)
+        rows = left_join(rows, buyers, "order_id")
+        rows = left_join(rows, distinct_rows(gather(units, "order_id"), "item_pos"), "order_id")
+        rows = with_keyless(rows, F.isnull("order_pos"), persons, "customer_id")
+        rows = with_keyless(rows, F.isnull("item_pos"), categories, "product_id").drop(_ORDER)
+    rows = rows.withColumnRenamed(POSITION, "payment_pos")
     order = ("payment_pos", "order_pos", "customer_pos", "item_pos", "product_pos")
     return Candidates(rows, order, FATO_PAYMENTS, PAYMENTS_NULL)

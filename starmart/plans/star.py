@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.operators.joins import star_join
+from starmart.operators.packing import pack_ids, unpack_ids
 from starmart.plans import dimensions
 from starmart.plans.facts import payment_candidates, sale_candidates
 from starmart.schemas import ADDRESS, POSITION
@@ -13,6 +14,25 @@ from starmart.session import side_by_side
 from starmart.sources.exports import Exports
 from starmart.storage.scratch import stage
 
+# What no warehouse table depends on. Customers and products are judged by all their columns.
+_UNUSED_COLUMNS = (
+    "order_status",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+    "order_item_id",
+    "seller_id",
+    "shipping_limit_date",
+    "review_comment_title",
+    "review_comment_message",
+)
+
+
+def warehouse_columns(exports: Exports) -> Exports:
+    """All rows of the exports, without columns that a load would stage only to ignore them."""
+    return Exports(lambda source: exports[source].drop(*_UNUSED_COLUMNS))
+
 
 def dimension_tables(exports: Exports) -> dict[str, DataFrame]:
     """The three dimensions by name."""

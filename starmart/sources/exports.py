@@ -1,10 +1,11 @@
 """The six typed exports that everything else is built from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.packing import NATURAL_IDS, pack_ids
 from starmart.schemas import CSV_FILE_COLUMNS, EXPORT_COLUMNS, export_schema, struct_of
 
 # The exports whose rows each belong to one order.
@@ -42,6 +43,10 @@ class Exports:
             raise KeyError(f"no such exports: {', '.join(unknown)}")
         return Exports(lambda source: frames[source] if source in frames else self[source])
 
+    def packed(self, columns: Collection[str] = NATURAL_IDS) -> "Exports":
+        """These exports with their ids packed. ``unpack_ids`` restores them in any result."""
+        return Exports(lambda source: pack_ids(self[source], columns))
+
     @property
     def customers(self) -> DataFrame:
         """One customer record per order; ``customer_unique_id`` is the person behind it."""
