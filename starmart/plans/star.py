@@ -50,14 +50,14 @@ def build_tables(exports: Exports) -> dict[str, DataFrame]:
     """
 
     def staged(name: str, df: DataFrame) -> dict[str, DataFrame]:
-        return {name: stage(df, name)}
+        return {name: unpack_ids(stage(df, name))}
 
     built = side_by_side(
         exports.orders.sparkSession,
         lambda: sale_candidates(exports).tables(),
         lambda: payment_candidates(exports).tables(),
         lambda: {"products_null": dimensions.products_null(exports.products)},
-        *(partial(staged, name, df) for name, df in dimension_tables(exports).items()),
+        *(partial(staged, name, df) for name, df in dimension_tables(exports.packed()).items()),
     )
     return {name: df for tables in built for name, df in tables.items()}
 

@@ -98,3 +98,8 @@ def at_most(spark, tmp_path):
 def test_comparing_a_rebuild(at_most, exports, warehouse):
     with at_most(3_500):
         assert periods.reload_differences(exports, warehouse).collect() == []
+
+
+def test_building_all_tables(at_most, exports):
+    with at_most(2_000):
+        assert star.build_tables(exports)["fato_payments"].count() == 2 * ORDERS
