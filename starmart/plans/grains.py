@@ -17,7 +17,8 @@ from starmart.functions.dates import day_of, month_of
 from starmart.operators.filters import drop_nulls
 from starmart.operators.groups import dedupe_first
 from starmart.operators.joins import semi_join, skew_join
-from starmart.operators.skew import find_hot_keys, fits_one_task
+from starmart.operators.packing import unpack_ids
+from starmart.operators.skew import Probe, find_hot_keys, fits_one_task
 from starmart.plans.dimensions import purchase_times
 from starmart.plans.facts import order_lines, payments_by_type
 from starmart.plans.star import dimension_tables
@@ -65,12 +66,21 @@ class Sales:
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> "Sales":
         """The parts of built or stored warehouse tables."""
         fact = tables["fato_sales"].withColumn("review_score", F.col("review_score").cast(INTEGER))
-        installments = payments_from_tables(tables).groupBy("order_id").agg(*_installment_totals())
-        orders = order_scores(fact, "customer_id", "paid_value")
+        payments = tables["fato_payments"]
+        probes = [(unpack_ids(fact), key) for key in (*_PERSON, "order_id", "product_id")]
+        probes.append((unpack_ids(payments), "order_id"))
+        even_keys, by_order = _without_hot_values(probes), fact
+        if "order_id" in even_keys:
+            # One shuffle each then serves the removal of repeats, the totals and the join.
+            by_order, payments = fact.repartition("order_id"), payments.repartition("order_id")
+        payments = payments_from_tables({"fato_payments": payments})
+        installments = payments.groupBy("order_id").agg(*_installment_totals())
+        orders = order_scores(by_order, "customer_id", "paid_value")
         return cls(
             orders.join(installments, "order_id", "left"),
             fact.select(*_PERSON).distinct(),
             fact.select(*_LINE).distinct(),
+            even_keys,
         )
 
     def with_dimensions(self, tables: Mapping[str, DataFrame]) -> "Sales":
@@ -112,6 +122,10 @@ def _even_keys(exports: Exports) -> frozenset[str]:
     }
     large = [source for source in joined_on if not fits_one_task(exports[source])]
     probes = [(exports[source], *columns) for source in large for columns in joined_on[source]]
+    return _without_hot_values(probes)
+
+
+def _without_hot_values(probes: list[Probe]) -> frozenset[str]:
     found = find_hot_keys(*probes) if probes else []
     hot = {probe[1] for probe, values in zip(probes, found) if values}
     return frozenset({*_PERSON, "order_id", "product_id"} - hot)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import money_sum, ratio
+from starmart.operators.packing import pack_ids, unpack_ids
 from starmart.plans.grains import Sales, payments_from_tables
 
 # The perspectives that belong to an order's lines. All others belong to its buyer.
@@ -88,9 +89,10 @@ def sales_by_payment_type(sales: Sales, payments: DataFrame) -> DataFrame:
 
 def warehouse_sales_by(tables: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
     """All metrics of a loaded warehouse by some ``PERSPECTIVES``; payment type stands alone."""
+    tables = {name: pack_ids(df) for name, df in tables.items()}
     sales = Sales.from_tables(tables)
     if "payment_type" not in by:
-        return sales_by(sales.with_dimensions(tables), by)
+        return unpack_ids(sales_by(sales.with_dimensions(tables), by))
     if len(by) > 1:
         raise ValueError("payment_type cannot be combined with other perspectives")
     return sales_by_payment_type(sales, payments_from_tables(tables))

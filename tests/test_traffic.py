@@ -103,3 +103,9 @@ def test_comparing_a_rebuild(at_most, exports, warehouse):
 def test_building_all_tables(at_most, exports):
     with at_most(2_000):
         assert star.build_tables(exports)["fato_payments"].count() == 2 * ORDERS
+
+
+def test_reporting_from_stored_tables(at_most, warehouse):
+    with at_most(550):
+        (state,) = warehouse_sales_by(warehouse.tables(), ["customer_state"]).collect()
+    assert (state.orders, state.paid_value) == (ORDERS, 12 * ORDERS)
