@@ -109,3 +109,9 @@ def test_reporting_from_stored_tables(at_most, warehouse):
     with at_most(550):
         (state,) = warehouse_sales_by(warehouse.tables(), ["customer_state"]).collect()
     assert (state.orders, state.paid_value) == (ORDERS, 12 * ORDERS)
+
+
+def test_finding_keys_that_are_already_stored(at_most, built, warehouse):
+    with at_most(430), pytest.raises(KeysAlreadyStored) as refusal:
+        warehouse.load(built)
+    assert refusal.value.clashes["fato_sales"] == 2 * ORDERS
