@@ -61,7 +61,7 @@ class BatchTable:
             writer = df.select(*self.columns).write
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             attempt = f"{self.path}/{BATCH}={batch}/attempt=a{uuid4().hex}"
-            writer.parquet(attempt, partitionBy=self._partition_by)
+            writer.parquet(attempt, partitionBy=self._partition_by, compression=files.STORED_CODEC)
 
     def read_batches(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows, with their ``batch_no``, of all stored batches or of those listed.

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import side_by_side
 
+# For tables that are kept. It halves hex ids, which Parquet's default codec leaves as they are.
+STORED_CODEC = "zstd"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that system takes it."""

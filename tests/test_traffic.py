@@ -115,3 +115,8 @@ def test_finding_keys_that_are_already_stored(at_most, built, warehouse):
     with at_most(430), pytest.raises(KeysAlreadyStored) as refusal:
         warehouse.load(built)
     assert refusal.value.clashes["fato_sales"] == 2 * ORDERS
+
+
+def test_storing_all_tables(at_most, spark, built):
+    with at_most(270):
+        Warehouse.new(spark).load(built)
