@@ -120,3 +120,8 @@ def test_finding_keys_that_are_already_stored(at_most, built, warehouse):
 def test_storing_all_tables(at_most, spark, built):
     with at_most(270):
         Warehouse.new(spark).load(built)
+
+
+def test_checking_foreign_keys(at_most, built):
+    with at_most(300):
+        assert integrity.foreign_key_violations(built).collect() == []
