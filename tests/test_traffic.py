@@ -125,3 +125,8 @@ def test_storing_all_tables(at_most, spark, built):
 def test_checking_foreign_keys(at_most, built):
     with at_most(300):
         assert integrity.foreign_key_violations(built).collect() == []
+
+
+def test_checking_primary_keys(at_most, built):
+    with at_most(120):
+        assert integrity.primary_key_violations(built).collect() == []
