@@ -7,7 +7,7 @@ from starmart.operators.filters import exclude_values, key_lookup, split_by_valu
 from starmart.operators.groups import duplicate_rows
 from starmart.plans import dimensions, extracts, facts, order_model, star
 from starmart.sources.exports import read_export, read_exports
-from starmart.storage.files import write_outputs
+from starmart.storage.files import STORED_CODEC, write_outputs
 from starmart.storage.scratch import new_output_folder, stage
 
 
@@ -54,10 +54,10 @@ def payments_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the sales fact joined to its dimensions as one wide table for dashboards."""
     exports = read_exports(spark, data_dir)
-    tables = {**star.dimension_tables(exports), "fato_sales": facts.sale_candidates(exports).fact()}
-    wide = star.wide_sales(tables)
+    fact = facts.sale_candidates(exports).fact()
+    wide = star.wide_sales({**star.dimension_tables(exports.packed()), "fato_sales": fact})
     target = target or new_output_folder(spark, "sales_star")
-    wide.write.parquet(target)
+    wide.write.parquet(target, compression=STORED_CODEC)
     return spark.read.schema(wide.schema).parquet(target)
 
 

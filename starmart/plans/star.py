@@ -80,11 +80,13 @@ def unnumbered_tables(exports: Exports) -> dict[str, DataFrame]:
 
 def wide_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each sale that all three dimensions know, once, with address, category and purchase time."""
+    tables = {name: pack_ids(df) for name, df in tables.items()}
     fact = tables["fato_sales"]
+    # Products come last: until then an order's rows stay together, and compress well.
     by_key = {
-        "product_id": tables["dim_products"],
         "customer_id": dimensions.purchase_times(tables["dim_orders"]),
         "customer_unique_id": tables["dim_customers"],
+        "product_id": tables["dim_products"],
     }
     attributes = [*ADDRESS, "product_category_name", "order_purchase_timestamp"]
-    return star_join(fact, by_key).select(*fact.columns, *attributes)
+    return unpack_ids(star_join(fact, by_key)).select(*fact.columns, *attributes)

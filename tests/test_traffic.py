@@ -130,3 +130,8 @@ def test_checking_foreign_keys(at_most, built):
 def test_checking_primary_keys(at_most, built):
     with at_most(120):
         assert integrity.primary_key_violations(built).collect() == []
+
+
+def test_joining_the_dimensions(at_most, built):
+    with at_most(650):
+        assert len(star.wide_sales(built).collect()) == 2 * ORDERS
