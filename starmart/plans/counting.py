@@ -6,7 +6,7 @@ nulls and its number of ``copies``. Joining those parts multiplies counts instea
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from starmart.functions.nulls import any_null
 from starmart.operators.columns import stack, with_costly_columns
 from starmart.operators.constraints import limit_breaches
 from starmart.operators.joins import skew_join
+from starmart.operators.packing import pack_ids, unpack_ids
 from starmart.plans.facts import order_lines, orders_with_amount_paid, payments_by_type
 from starmart.plans.star import unjoined_tables
 from starmart.schemas import (
@@ -41,8 +42,9 @@ def null_patterns(exports: Exports) -> dict[str, DataFrame]:
 def oversized_rows(exports: Exports) -> dict[str, DataFrame]:
     """The eight tables, with the joined ones as summaries that keep all values over a limit."""
     spark = exports.orders.sparkSession
-    joined = side_by_side(spark, *(fact.oversized for fact in _facts(exports)))
-    return reduce(dict.__or__, joined, unjoined_tables(exports))
+    joined = side_by_side(spark, *(fact.oversized for fact in _facts(exports.packed())))
+    unjoined = {name: unpack_ids(df) for name, df in unjoined_tables(exports.packed()).items()}
+    return reduce(dict.__or__, joined, unjoined)
 
 
 def _counted(df: DataFrame, *columns: str) -> DataFrame:
@@ -52,7 +54,7 @@ def _counted(df: DataFrame, *columns: str) -> DataFrame:
 def _reduced(df: DataFrame, *kept: str) -> DataFrame:
     """Replace every other value by a 0, which breaks no limit, and merge the rows that agree."""
     values = [
-        name if name in kept else f"if({name} IS NULL, null, CAST(0 AS {kind})) AS {name}"
+        name if name in kept else f"if({name} IS NULL, null, CAST('0' AS {kind})) AS {name}"
         for name, kind in df.dtypes
         if name != COPIES
     ]
@@ -80,6 +82,11 @@ class _Branch:
     def per_order(self) -> DataFrame:
         return _reduced(self.looked_up(self.rows), "order_id")
 
+    def staged(self) -> tuple["_Branch", DataFrame]:
+        """This branch and its ``per_order``, each computed once for all their uses."""
+        branch = replace(self, rows=stage(self.rows, "branch"))
+        return branch, stage(branch.per_order(), "per-order")
+
     def covering(self, orders: DataFrame) -> "_Branch":
         """This branch with one row of nulls for each of the orders that it lacks."""
         present = self.rows.select("order_id").distinct()
@@ -109,9 +116,10 @@ class _Fact:
 
     def oversized(self) -> dict[str, DataFrame]:
         spark = self._branches[0].rows.sparkSession
-        jobs = (partial(stage, branch.per_order(), "per-order") for branch in self._branches)
-        per_order = side_by_side(spark, *jobs)
-        tables = self.sides(stage(stack(self._oversized_parts(per_order)), "oversized"))
+        prepared = side_by_side(spark, *(branch.staged for branch in self._branches))
+        branches, per_order = map(list, zip(*prepared))
+        oversized = stage(stack(self._oversized_parts(branches, per_order)), "oversized")
+        tables = self.sides(unpack_ids(oversized))
 
         # Ids count from 1, so those that are too long follow from the size of the fact alone.
         first_long_id = 10 ** self._fact.columns[self._fact.surrogate_id].length
@@ -122,22 +130,26 @@ class _Fact:
             tables[self._fact.name] = tables[self._fact.name].unionByName(_counted(ids), True)
         return tables
 
-    def _oversized_parts(self, per_order: list[DataFrame]) -> Iterator[DataFrame]:
+    def _oversized_parts(
+        self, branches: list[_Branch], per_order: list[DataFrame]
+    ) -> Iterator[DataFrame]:
         """The combinations of each part's oversized rows, where only that part has its values."""
-        for number, branch in enumerate(self._branches):
-            others = _combined(per_order[:number] + per_order[number + 1 :])
+        for number, branch in enumerate(branches):
+            others = per_order[:number] + per_order[number + 1 :]
             own = [name for name in branch.rows.columns if number == 0 or name != "order_id"]
             rows = branch.looked_up(self._over_limit(branch.rows, own))
-            yield _reduced(_times(rows, others, how="inner"), *own)
+            yield _reduced(_combined([rows, *others]), *own)
             if branch.key:
                 own = [name for name in branch.lookup.columns if name != branch.key]
-                uses = _reduced(_times(branch.rows, others, how="inner"), branch.key)
-                rows = _times(self._over_limit(branch.lookup, own), uses, branch.key, "inner")
-                yield _reduced(rows, *own)
+                found = stage(self._over_limit(branch.lookup, own), "oversized-lookups")
+                users = skew_join(branch.rows, found, branch.key, "left_semi", match_nulls=True)
+                uses = _reduced(_combined([users, *others]), branch.key)
+                yield _reduced(_times(found, uses, branch.key, "inner"), *own)
 
     def _over_limit(self, df: DataFrame, columns: list[str]) -> DataFrame:
         breaches = [*limit_breaches(self._fact).items(), *limit_breaches(self._rejects).items()]
-        return df.where(" OR ".join(over for name, over in breaches if name in columns))
+        over_limit = " OR ".join(over for name, over in breaches if name in columns)
+        return pack_ids(unpack_ids(df).where(over_limit))
 
 
 def _combined(per_order: list[DataFrame]) -> DataFrame:

@@ -135,3 +135,8 @@ def test_checking_primary_keys(at_most, built):
 def test_joining_the_dimensions(at_most, built):
     with at_most(650):
         assert len(star.wide_sales(built).collect()) == 2 * ORDERS
+
+
+def test_checking_limits(at_most, exports):
+    with at_most(2_400):
+        assert integrity.limit_violations(counting.oversized_rows(exports)).collect() == []
