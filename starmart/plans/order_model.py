@@ -10,6 +10,8 @@ from starmart.operators.columns import rename_columns
 from starmart.operators.filters import drop_nulls
 from starmart.operators.groups import dedupe_first, group_totals
 from starmart.operators.joins import skew_join
+from starmart.operators.packing import pack_ids, unpack_ids
+from starmart.operators.skew import find_hot_keys
 from starmart.plans.dimensions import dim_products
 from starmart.plans.facts import sale_candidates
 from starmart.schemas import ADDRESS
@@ -67,17 +69,22 @@ def dim_order_customers(customers: DataFrame) -> DataFrame:
     return dedupe_first(drop_nulls(customers, key), key).select(*key, *ADDRESS)
 
 
-def fato_orders(sales: DataFrame, payments: DataFrame) -> DataFrame:
+def fato_orders(sales: DataFrame, payments: DataFrame, hot_orders: bool = True) -> DataFrame:
     """The sales fact's totals per order, customer, review and product.
 
     ``payment_installments`` is the highest among the order's payments, null if there is none.
+    Without ``hot_orders``, one shuffle serves both the removal of repeats and the join.
     """
     key = ["order_id", "customer_id", "review_id", "product_id"]
     totals = ["price_total", "freight_total", "paid_value"]
     installments = payments.groupBy("order_id").agg(
         F.max("payment_installments").alias("payment_installments")
     )
-    rows = skew_join(sales.select(*key, *totals).distinct(), installments, "order_id", "left")
+    rows = sales.select(*key, *totals)
+    if hot_orders:
+        rows = skew_join(rows.distinct(), installments, "order_id", "left")
+    else:
+        rows = rows.repartition("order_id").distinct().join(installments, "order_id", "left")
     return rows.select(*key, "payment_installments", *totals)
 
 
@@ -96,7 +103,8 @@ def fato_itens_orders(sales: DataFrame) -> DataFrame:
 
 def build_order_model(exports: Exports) -> dict[str, DataFrame]:
     """Compute the six dimensions and two facts side by side. They come back staged."""
-    sales = stage(sale_candidates(exports).unnumbered()["fato_sales"], "sales")
+    sales = stage(pack_ids(sale_candidates(exports).unnumbered()["fato_sales"]), "sales")
+    exports, hot_orders = exports.packed(), any(find_hot_keys((unpack_ids(sales), "order_id")))
     tables = {
         "dim_payments": dim_payments(exports.payments),
         "dim_order_customers": dim_order_customers(exports.customers),
@@ -104,8 +112,8 @@ def build_order_model(exports: Exports) -> dict[str, DataFrame]:
         "dim_products": dim_products(exports.products),
         "dim_order_times": dim_order_times(exports.orders),
         "dim_calendar_hour": dim_calendar_hour(exports.orders),
-        "fato_orders": fato_orders(sales, exports.payments),
+        "fato_orders": fato_orders(sales, exports.payments, hot_orders),
         "fato_itens_orders": fato_itens_orders(sales),
     }
     jobs = (partial(stage, df, name) for name, df in tables.items())
-    return dict(zip(tables, side_by_side(sales.sparkSession, *jobs)))
+    return dict(zip(tables, map(unpack_ids, side_by_side(sales.sparkSession, *jobs))))

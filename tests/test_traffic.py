@@ -140,3 +140,8 @@ def test_joining_the_dimensions(at_most, built):
 def test_checking_limits(at_most, exports):
     with at_most(2_400):
         assert integrity.limit_violations(counting.oversized_rows(exports)).collect() == []
+
+
+def test_building_the_order_model(at_most, exports):
+    with at_most(1_800):
+        assert order_model.build_order_model(exports)["fato_orders"].count() == 2 * ORDERS
