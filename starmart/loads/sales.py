@@ -10,6 +10,7 @@ from starmart.functions.dates import midnight
 from starmart.operators.columns import stack_labelled
 from starmart.operators.groups import dedupe_first
 from starmart.operators.joins import skew_join
+from starmart.operators.packing import pack_ids, unpack_ids
 from starmart.plans.facts import sale_candidates
 from starmart.schemas import FATO_SALES, INTEGER, SALES_NULL, TEXT, Table
 from starmart.session import side_by_side
@@ -89,10 +90,11 @@ class RevisableSales:
         that numbers each ``revision`` itself, from 1, may repeat one with the same input.
         """
         order_ids = stage(orders.select("order_id").distinct(), "revised-orders")
+        whole, wanted = exports.packed(), pack_ids(order_ids)
 
         def affected(source: str) -> DataFrame:
-            rows = skew_join(exports[source], order_ids, "order_id", "left_semi", match_nulls=True)
-            return stage(rows, f"revised-{source}")
+            rows = skew_join(whole[source], wanted, "order_id", "left_semi", match_nulls=True)
+            return unpack_ids(stage(rows, f"revised-{source}"))
 
         parts = side_by_side(self._spark, *(partial(affected, source) for source in ORDER_SOURCES))
         revised = exports.replace(**dict(zip(ORDER_SOURCES, parts)))
@@ -125,7 +127,7 @@ class RevisableSales:
 def rows_per_order(orders: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """For each ``order_id`` in ``orders``, its number of rows in each table, under that name."""
     keys = {name: df.select("order_id") for name, df in {**tables, "wanted": orders}.items()}
-    counts = stack_labelled(keys, "table").groupBy("order_id").agg(
+    counts = pack_ids(stack_labelled(keys, "table")).groupBy("order_id").agg(
         *(F.count_if(F.col("table") == name).alias(name) for name in keys)
     )
-    return counts.where(F.col("wanted") > 0).drop("wanted")
+    return unpack_ids(counts.where(F.col("wanted") > 0).drop("wanted"))

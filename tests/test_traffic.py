@@ -145,3 +145,10 @@ def test_checking_limits(at_most, exports):
 def test_building_the_order_model(at_most, exports):
     with at_most(1_800):
         assert order_model.build_order_model(exports)["fato_orders"].count() == 2 * ORDERS
+
+
+def test_replacing_orders(at_most, spark, exports, tmp_path):
+    stored = sales.RevisableSales(spark, str(tmp_path / "sales"))
+    with at_most(330):
+        stored.replace_orders(exports, exports.reviews.where("row_pos <= 100"))
+    assert stored.tables()["fato_sales"].count() == 200
