@@ -35,20 +35,30 @@ def split_exports_at(exports: Exports, day: date) -> tuple[Exports, Exports]:
 
     The earlier ones hold only the customers and products that they name; the later ones hold all.
     """
-    order_ids = stage(split_orders_at(exports.orders, day)[0].select("order_id"), "earlier-orders")
-
-    def part(how: str) -> Exports:
-        rows = {s: skew_join(exports[s], order_ids, "order_id", how) for s in ORDER_SOURCES}
-        return exports.replace(**rows)
-
-    earlier = part("left_semi")
-    named = {name: earlier[name] for name in ORDER_SOURCES} | {
-        "customers": semi_join(exports.customers, earlier.orders, "customer_id"),
-        "products": semi_join(exports.products, earlier.order_items, "product_id"),
-    }
-    jobs = (partial(stage, rows, f"earlier-{name}") for name, rows in named.items())
-    staged = dict(zip(named, side_by_side(order_ids.sparkSession, *jobs)))
-    return exports.replace(**staged), part("left_anti")
+    spark, whole = exports.orders.sparkSession, exports.packed()
+    first_rows = pack_ids(split_orders_at(exports.orders, day)[0])
+    order_ids = stage(first_rows.selectExpr("order_id", "true AS _earlier"), "earlier-orders")
+
+    def marked(source: str) -> DataFrame:
+        return stage(skew_join(whole[source], order_ids, "order_id", "left"), f"marked-{source}")
+
+    def named(source: str, by: str, key: str) -> DataFrame:
+        return stage(semi_join(whole[source], earlier[by], key), f"earlier-{source}")
+
+    def as_exports(parts: Tables) -> Exports:
+        return exports.replace(**{source: unpack_ids(rows) for source, rows in parts.items()})
+
+    earlier, later = {}, {}
+    jobs = (partial(marked, source) for source in ORDER_SOURCES)
+    for source, rows in zip(ORDER_SOURCES, side_by_side(spark, *jobs)):
+        sides = split_on_null(rows, "_earlier")
+        earlier[source], later[source] = (side.drop("_earlier") for side in sides)
+    earlier["customers"], earlier["products"] = side_by_side(
+        spark,
+        partial(named, "customers", "orders", "customer_id"),
+        partial(named, "products", "order_items", "product_id"),
+    )
+    return as_exports(earlier), as_exports(later)
 
 
 def append_period(exports: Exports, warehouse: Warehouse, period: str) -> DataFrame | None:

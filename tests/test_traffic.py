@@ -105,6 +105,13 @@ def test_building_all_tables(at_most, exports):
         assert star.build_tables(exports)["fato_payments"].count() == 2 * ORDERS
 
 
+def test_a_period_is_split_off_once_however_often_it_is_read(at_most, exports):
+    with at_most(650):
+        _, later = periods.split_exports_at(exports, SECOND_PERIOD)
+        for _ in range(3):
+            assert sum(later[source].count() for source in ORDER_SOURCES) == 5 * ORDERS // 2
+
+
 def test_reporting_from_stored_tables(at_most, warehouse):
     with at_most(550):
         (state,) = warehouse_sales_by(warehouse.tables(), ["customer_state"]).collect()
