@@ -29,7 +29,7 @@ def _continue_ids(rows: DataFrame, stored: BatchTable, table: Table) -> DataFram
 
 def split_orders_at(orders: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """Each order's first row: those purchased before the day, and all others, undated included."""
-    first_rows = dedupe_first(orders, ["order_id"])
+    first_rows = unpack_ids(dedupe_first(pack_ids(orders), ["order_id"]))
     earlier = F.coalesce(F.col("order_purchase_timestamp") < midnight(day), F.lit(False))
     return first_rows.where(earlier), first_rows.where(~earlier)
 

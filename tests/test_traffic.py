@@ -154,6 +154,12 @@ def test_building_the_order_model(at_most, exports):
         assert order_model.build_order_model(exports)["fato_orders"].count() == 2 * ORDERS
 
 
+def test_building_the_sales_of_one_period(at_most, exports):
+    with at_most(700):
+        earlier, _ = sales.split_orders_at(exports.orders, SECOND_PERIOD)
+        assert facts.sale_candidates(exports.replace(orders=earlier)).fact().count() == ORDERS
+
+
 def test_replacing_orders(at_most, spark, exports, tmp_path):
     stored = sales.RevisableSales(spark, str(tmp_path / "sales"))
     with at_most(330):
