@@ -47,6 +47,8 @@ def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
     Every job is waited for, and the first failure is then raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        inheriting = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
+        # Spark keeps a running query's id in the thread's properties, so each job needs its own
+        # copy of them. One is made for every call of inheritable_thread_target.
+        inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]
